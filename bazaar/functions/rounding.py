@@ -50,3 +50,8 @@ def half_up_ratio(num: Column, den: Column, factor: int = 100, places: int = 2)
 def half_up_mean(total: Column, count: Column, places: int = 2) -> Column:
     """total / count rounded to `places`, halves away from zero; NULL for no values."""
     return half_up_ratio(total, count, factor=1, places=places)
+
+
+def zero_money() -> Column:
+    """Exact money zero, for filling sums over no rows."""
+    return F.lit(0).cast("decimal(38,9)")
