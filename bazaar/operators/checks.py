@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, ratio_sql, with_star
 from bazaar.functions.rounding import half_up_mean, half_up_ratio, round_money
 from bazaar.plans.dimensions import valid_orders
 from bazaar.plans.rules import UNKNOWN_CATEGORY, is_realized
@@ -181,3 +182,45 @@ def reconciliation_report(star) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# DuckDB statements of the same checks, for tests.
+
+EXCLUDED_ORDERS_SQL = with_star(f"""
+SELECT excluded_orders, total_orders, {ratio_sql('excluded_orders', 'total_orders')} AS excluded_pct FROM (
+  SELECT CAST(count(*) FILTER (WHERE NOT is_valid_order) AS BIGINT) AS excluded_orders,
+         CAST(count(*) AS BIGINT) AS total_orders FROM stg_orders)""")
+
+FANOUT_SQL = with_star("""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM fact_sales) AS fact_sales_rows,
+       (SELECT CAST(count(*) AS BIGINT) FROM stg_order_items i JOIN valid_orders o ON i.order_id = o.order_id)
+         AS expected_item_rows""")
+
+REVENUE_RECONCILIATION_SQL = with_star("""
+SELECT CAST((SELECT sum(price) FROM fact_sales) AS DOUBLE) AS fact_revenue_all_valid,
+       CAST((SELECT sum(i.price) FROM stg_order_items i JOIN valid_orders o ON i.order_id = o.order_id) AS DOUBLE)
+         AS raw_revenue_valid""")
+
+REVENUE_SPLIT_SQL = with_star(f"""
+SELECT {money_out('d')} AS revenue_delivered, {money_out('p')} AS revenue_in_progress FROM (
+  SELECT sum(CASE WHEN order_status = 'delivered' THEN price ELSE 0 END) AS d,
+         sum(CASE WHEN order_status = 'delivered' THEN 0 ELSE price END) AS p FROM fact_sales)""")
+
+CATEGORY_COVERAGE_SQL = with_star(f"""
+SELECT unknown_products, total_products, {ratio_sql('unknown_products', 'total_products')} AS unknown_pct FROM (
+  SELECT CAST(count(*) FILTER (WHERE product_category = 'unknown') AS BIGINT) AS unknown_products,
+         CAST(count(*) AS BIGINT) AS total_products FROM dim_product)""")
+
+REVIEW_DEDUPE_SQL = with_star("""
+SELECT CAST(max(n) AS BIGINT) AS max_reviews_per_order FROM (SELECT count(*) AS n FROM stg_reviews GROUP BY order_id)""")
+
+DELIVERY_COVERAGE_SQL = with_star(f"""
+SELECT delivered_with_date, valid_orders, {ratio_sql('delivered_with_date', 'valid_orders')} AS delivered_pct FROM (
+  SELECT CAST(count(delivery_days) AS BIGINT) AS delivered_with_date, CAST(count(*) AS BIGINT) AS valid_orders
+  FROM fact_reviews)""")
+
+HEADLINE_KPIS_SQL = with_star(f"""
+SELECT {money_out("(SELECT sum(price) FROM fact_sales WHERE order_status = 'delivered')")} AS revenue_realized_brl,
+       (SELECT CAST(count(DISTINCT order_id) AS BIGINT) FROM fact_sales) AS orders,
+       (SELECT CAST(count(DISTINCT customer_key) AS BIGINT) FROM fact_sales) AS customers,
+       (SELECT {ratio_sql('sum(review_score)', 'count(review_score)', factor=1)} FROM fact_reviews) AS avg_review_score""")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, ratio_sql, with_star
 from bazaar.functions.rounding import zero_money
 
 from bazaar.functions.dates import month_index
@@ -175,3 +176,63 @@ def rolling_28d_revenue(fact_sales: DataFrame, dim_date: DataFrame, days: int =
             round_money(_z("r28")).alias("revenue_28d"),
         )
     )
+
+
+# DuckDB statements of the same series, for tests.
+
+REVENUE_BY_DAY_SQL = with_star(f"""
+SELECT d.date_key, {money_out("coalesce(s.r, 0)")} AS revenue_delivered,
+       {money_out("coalesce(s.p, 0)")} AS revenue_in_progress, CAST(coalesce(s.o, 0) AS BIGINT) AS orders
+FROM dim_date d LEFT JOIN (
+  SELECT date_key, sum(price) FILTER (WHERE order_status = 'delivered') AS r,
+         sum(price) FILTER (WHERE order_status <> 'delivered') AS p, count(DISTINCT order_id) AS o
+  FROM fact_sales GROUP BY date_key) s ON d.date_key = s.date_key""")
+
+REVENUE_BY_MONTH_SQL = with_star(f"""
+SELECT coalesce(m.year_month, s.ym) AS year_month, {money_out("coalesce(s.r, 0)")} AS revenue_delivered,
+       {money_out("coalesce(s.p, 0)")} AS revenue_in_progress, {money_out("coalesce(s.f, 0)")} AS freight
+FROM (SELECT DISTINCT year_month FROM dim_date) m FULL JOIN (
+  SELECT strftime(date_key, '%Y-%m') AS ym, sum(price) FILTER (WHERE order_status = 'delivered') AS r,
+         sum(price) FILTER (WHERE order_status <> 'delivered') AS p, sum(freight_value) AS f
+  FROM fact_sales GROUP BY 1) s ON m.year_month = s.ym""")
+
+_MONTHLY_REALIZED = """
+monthly AS (
+  SELECT d.year_month, d.year, d.month, coalesce(sum(s.r), 0) AS revenue
+  FROM dim_date d LEFT JOIN (SELECT date_key, sum(price) AS r FROM fact_sales
+                             WHERE order_status = 'delivered' GROUP BY date_key) s ON d.date_key = s.date_key
+  GROUP BY 1, 2, 3)"""
+
+REVENUE_MOM_GROWTH_SQL = with_star(extra=_MONTHLY_REALIZED, select=f"""
+SELECT a.year_month, {money_out('a.revenue')} AS revenue, {money_out('b.revenue')} AS prior_revenue,
+       {ratio_sql('a.revenue - b.revenue', 'b.revenue')} AS mom_pct
+FROM monthly a LEFT JOIN monthly b ON a.year * 12 + a.month - 1 = b.year * 12 + b.month""")
+
+REVENUE_YTD_CUMULATIVE_SQL = with_star(extra=_MONTHLY_REALIZED, select=f"""
+SELECT year_month, {money_out('revenue')} AS revenue_month,
+       {money_out('sum(revenue) OVER (PARTITION BY year ORDER BY month)')} AS revenue_ytd
+FROM monthly""")
+
+ROLLING_28D_REVENUE_SQL = with_star(extra="""
+daily AS (SELECT d.date_key, coalesce(s.r, 0) AS r FROM dim_date d LEFT JOIN (
+    SELECT date_key, sum(price) AS r FROM fact_sales WHERE order_status = 'delivered' GROUP BY date_key) s
+  ON d.date_key = s.date_key)""", select=f"""
+SELECT a.date_key, {money_out('any_value(a.r)')} AS revenue_day, {money_out('sum(b.r)')} AS revenue_28d
+FROM daily a JOIN daily b ON b.date_key BETWEEN a.date_key - 27 AND a.date_key
+GROUP BY a.date_key""")
+
+REVENUE_YOY_SQL = with_star(extra="""
+days AS (SELECT date_key, year, month * 100 + day AS mmdd FROM dim_date),
+spans AS (SELECT year, min(mmdd) AS lo, max(mmdd) AS hi FROM days GROUP BY year),
+pairs AS (SELECT a.year, greatest(a.lo, b.lo) AS f, least(a.hi, b.hi) AS t
+          FROM spans a JOIN spans b ON b.year = a.year - 1 WHERE greatest(a.lo, b.lo) <= least(a.hi, b.hi)),
+daily AS (SELECT d.year, d.mmdd, s.r FROM days d JOIN (
+    SELECT date_key, sum(price) AS r FROM fact_sales WHERE order_status = 'delivered' GROUP BY date_key) s
+  ON d.date_key = s.date_key),
+sums AS (SELECT p.year, p.f, p.t,
+    coalesce((SELECT sum(r) FROM daily x WHERE x.year = p.year AND x.mmdd BETWEEN p.f AND p.t), 0) AS rev,
+    coalesce((SELECT sum(r) FROM daily x WHERE x.year = p.year - 1 AND x.mmdd BETWEEN p.f AND p.t), 0) AS prv
+  FROM pairs p)""", select=f"""
+SELECT CAST(year AS BIGINT) AS year, CAST(f AS BIGINT) AS from_mmdd, CAST(t AS BIGINT) AS to_mmdd,
+       {money_out('rev')} AS revenue, {money_out('prv')} AS prior_revenue, {ratio_sql('rev - prv', 'prv')} AS yoy_pct
+FROM sums""")

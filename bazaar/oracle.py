@@ -1,6 +1,47 @@
-"""DuckDB SQL stating what some jobs return, used to test the Spark jobs.
+"""DuckDB SQL stating what jobs return, keyed by job name; used to test the Spark jobs.
 
-The raw tables are registered in DuckDB as views under their own names.
+Each statement reads the raw tables registered in DuckDB as views under their
+own names. Jobs whose result is approximate, learned or written elsewhere
+have no entry.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from bazaar.operators import checks, revenue
+from bazaar.plans.star_sql import relation_sql
+
+_RELATIONS = (
+    "stg_orders",
+    "stg_order_items",
+    "stg_customers",
+    "stg_products",
+    "stg_sellers",
+    "stg_reviews",
+    "dim_date",
+    "dim_customer",
+    "dim_product",
+    "dim_seller",
+    "dim_order",
+    "fact_sales",
+    "fact_reviews",
+)
+
+ORACLE_SQL: dict[str, str] = {name: relation_sql(name) for name in _RELATIONS}
+ORACLE_SQL.update(
+    {
+        "check_excluded_orders": checks.EXCLUDED_ORDERS_SQL,
+        "check_fanout": checks.FANOUT_SQL,
+        "check_revenue_reconciliation": checks.REVENUE_RECONCILIATION_SQL,
+        "check_revenue_split": checks.REVENUE_SPLIT_SQL,
+        "check_category_coverage": checks.CATEGORY_COVERAGE_SQL,
+        "check_review_dedupe": checks.REVIEW_DEDUPE_SQL,
+        "check_delivery_coverage": checks.DELIVERY_COVERAGE_SQL,
+        "headline_kpis": checks.HEADLINE_KPIS_SQL,
+        "revenue_by_day": revenue.REVENUE_BY_DAY_SQL,
+        "revenue_by_month": revenue.REVENUE_BY_MONTH_SQL,
+        "revenue_mom_growth": revenue.REVENUE_MOM_GROWTH_SQL,
+        "revenue_ytd_cumulative": revenue.REVENUE_YTD_CUMULATIVE_SQL,
+        "rolling_28d_revenue": revenue.ROLLING_28D_REVENUE_SQL,
+        "revenue_yoy": revenue.REVENUE_YOY_SQL,
+    }
+)
