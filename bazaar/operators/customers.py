@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
+
 from bazaar.functions.rounding import zero_money
 
 from bazaar.functions.dates import month_index, year_month
@@ -186,3 +188,62 @@ def days_between_orders(fact_sales: DataFrame) -> DataFrame:
         half_up_mean(F.col("total"), F.col("gaps")).alias("avg_gap_days"),
         F.col("median_gap_days").cast("double").alias("median_gap_days"),
     )
+
+
+# DuckDB statements of the same results, for tests; rank scores by brute force.
+
+REPEAT_RATE_SQL = with_star(f"""
+SELECT customers, repeat_customers, {ratio_sql('repeat_customers', 'customers')} AS repeat_pct FROM (
+  SELECT CAST(count(*) AS BIGINT) AS customers, CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeat_customers
+  FROM (SELECT customer_key, count(DISTINCT order_id) AS n FROM fact_sales GROUP BY 1))""")
+
+NEW_VS_RETURNING_SQL = with_star("""
+SELECT strftime(date_key, '%Y-%m') AS year_month,
+       CAST(count(*) FILTER (WHERE rk = 1) AS BIGINT) AS new_orders,
+       CAST(count(*) FILTER (WHERE rk > 1) AS BIGINT) AS returning_orders,
+       CAST(count(DISTINCT customer_key) FILTER (WHERE rk > 1) AS BIGINT) AS returning_customers
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY date_key NULLS LAST, order_id) AS rk
+      FROM (SELECT DISTINCT customer_key, order_id, date_key FROM fact_sales))
+GROUP BY 1""")
+
+COHORT_RETENTION_SQL = with_star(f"""
+SELECT cohort, CAST(month_offset AS BIGINT) AS month_offset, CAST(cohort_size AS BIGINT) AS cohort_size,
+       CAST(active AS BIGINT) AS active_customers, {ratio_sql('active', 'cohort_size')} AS retention_pct
+FROM (SELECT strftime(c.first_month, '%Y-%m') AS cohort,
+             date_diff('month', c.first_month, a.m) AS month_offset,
+             count(DISTINCT a.customer_key) AS active, any_value(z.n) AS cohort_size
+      FROM (SELECT DISTINCT customer_key, date_trunc('month', date_key) AS m FROM fact_sales WHERE date_key IS NOT NULL) a
+      JOIN (SELECT customer_key, min(date_trunc('month', date_key)) AS first_month FROM fact_sales
+            WHERE date_key IS NOT NULL GROUP BY 1) c ON a.customer_key = c.customer_key
+      JOIN (SELECT first_month, count(*) AS n FROM (SELECT customer_key, min(date_trunc('month', date_key)) AS first_month
+            FROM fact_sales WHERE date_key IS NOT NULL GROUP BY 1) GROUP BY 1) z ON z.first_month = c.first_month
+      GROUP BY 1, 2)""")
+
+CUSTOMER_LIFETIME_SQL = with_star(f"""
+SELECT customer_key, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS items,
+       {money_out("coalesce(sum(price) FILTER (WHERE order_status = 'delivered'), 0)")} AS revenue_delivered,
+       min(date_key) AS first_purchase, max(date_key) AS last_purchase
+FROM fact_sales GROUP BY 1""")
+
+CUSTOMER_RFM_SQL = with_star("""
+SELECT customer_key, recency_days, frequency, CAST(round(monetary, 2) AS DOUBLE) AS monetary,
+       CASE WHEN recency_days IS NOT NULL THEN CAST(1 + (5 * (r_rank - 1)) // count(recency_days) OVER () AS BIGINT) END AS r_score,
+       CAST(1 + (5 * (f_rank - 1)) // count(*) OVER () AS BIGINT) AS f_score,
+       CAST(1 + (5 * (m_rank - 1)) // count(*) OVER () AS BIGINT) AS m_score
+FROM (SELECT *, CASE WHEN recency_days IS NOT NULL THEN rank() OVER (ORDER BY recency_days DESC NULLS LAST) END AS r_rank,
+             rank() OVER (ORDER BY frequency) AS f_rank, rank() OVER (ORDER BY monetary) AS m_rank
+      FROM (SELECT customer_key,
+                   CAST((SELECT max(date_key) FROM fact_sales) - max(date_key) AS BIGINT) AS recency_days,
+                   CAST(count(DISTINCT order_id) AS BIGINT) AS frequency, coalesce(sum(price), 0) AS monetary
+            FROM fact_sales WHERE order_status = 'delivered' GROUP BY 1))""")
+
+DAYS_BETWEEN_ORDERS_SQL = with_star(extra="""
+seq AS (SELECT customer_key, date_key,
+                 date_key - lag(date_key) OVER (PARTITION BY customer_key ORDER BY date_key, order_id) AS gap
+          FROM (SELECT DISTINCT customer_key, order_id, date_key FROM fact_sales WHERE date_key IS NOT NULL))""",
+select=f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM (SELECT customer_key FROM seq GROUP BY 1 HAVING count(*) >= 2))
+         AS repeat_customers,
+       CAST(count(gap) AS BIGINT) AS gaps, {ratio_sql('sum(gap)', 'count(gap)', factor=1)} AS avg_gap_days,
+       CAST(median(gap) AS DOUBLE) AS median_gap_days
+FROM seq""")

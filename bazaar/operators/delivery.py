@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
+
 from bazaar.functions.dates import seconds_between, year_month
 from bazaar.functions.rounding import half_up_mean, half_up_ratio
 from bazaar.plans.dimensions import valid_orders
@@ -186,3 +188,58 @@ def order_lifecycle_lags(stg_orders: DataFrame) -> DataFrame:
         half_up_ratio(F.col("c_s"), F.col("c_n") * 86400, factor=1).alias("avg_carrier_days"),
         half_up_ratio(F.col("t_s"), F.col("t_n") * 86400, factor=1).alias("avg_transit_days"),
     )
+
+
+# DuckDB statements of the same results, for tests.
+
+DELIVERY_PERFORMANCE_SQL = with_star(f"""
+SELECT c.customer_state, CAST(count(*) AS BIGINT) AS delivered_orders,
+       CAST(count(f.is_on_time) AS BIGINT) AS measured_orders,
+       {ratio_sql('count(*) FILTER (WHERE f.is_on_time)', 'count(f.is_on_time)')} AS on_time_pct,
+       {ratio_sql('sum(f.delivery_days)', 'count(f.delivery_days)', factor=1)} AS avg_delivery_days
+FROM fact_reviews f LEFT JOIN dim_customer c ON c.customer_unique_id = f.customer_key
+WHERE f.order_status = 'delivered' GROUP BY 1""")
+
+DELIVERY_SATISFACTION_SQL = with_star(f"""
+SELECT CASE WHEN is_on_time THEN 'on_time' WHEN NOT is_on_time THEN 'late' ELSE 'unknown' END AS delivery_outcome,
+       CAST(count(*) AS BIGINT) AS orders, CAST(count(review_score) AS BIGINT) AS reviewed_orders,
+       {ratio_sql('sum(review_score)', 'count(review_score)', factor=1)} AS avg_review_score
+FROM fact_reviews WHERE order_status = 'delivered' GROUP BY 1""")
+
+_DELIVERED_DELAY = """
+delayed AS (SELECT DISTINCT order_id,
+    CAST(CAST(order_delivered_customer_date AS DATE) - CAST(order_estimated_delivery_date AS DATE) AS BIGINT) AS delay_days
+  FROM stg_orders WHERE order_status = 'delivered' AND order_delivered_customer_date IS NOT NULL
+    AND order_estimated_delivery_date IS NOT NULL)"""
+
+DELIVERY_DELAY_HISTOGRAM_SQL = with_star(
+    extra=_DELIVERED_DELAY, select="SELECT delay_days, CAST(count(*) AS BIGINT) AS orders FROM delayed GROUP BY 1"
+)
+
+REVIEW_BY_DELAY_SQL = with_star(extra=_DELIVERED_DELAY, select=f"""
+SELECT CASE WHEN delay_days <= 0 THEN 'early_or_on_day' WHEN delay_days <= 3 THEN '1-3' WHEN delay_days <= 7 THEN '4-7'
+            WHEN delay_days <= 14 THEN '8-14' ELSE '15+' END AS delay_bucket,
+       CAST(count(*) AS BIGINT) AS orders, {ratio_sql('sum(r.review_score)', 'count(*)', factor=1)} AS avg_review_score
+FROM delayed d JOIN stg_reviews r ON r.order_id = d.order_id WHERE r.review_score IS NOT NULL GROUP BY 1""")
+
+ROUTE_DELIVERY_SQL = with_star(f"""
+SELECT s.seller_state, c.customer_state, CAST(count(*) AS BIGINT) AS shipments,
+       {ratio_sql('sum(r.delivery_days)', 'count(r.delivery_days)', factor=1)} AS avg_delivery_days,
+       {ratio_sql('count(*) FILTER (WHERE r.is_on_time)', 'count(r.is_on_time)')} AS on_time_pct
+FROM (SELECT DISTINCT order_id, seller_key, customer_key FROM fact_sales WHERE order_status = 'delivered') sh
+LEFT JOIN dim_seller s ON s.seller_id = sh.seller_key
+LEFT JOIN dim_customer c ON c.customer_unique_id = sh.customer_key
+LEFT JOIN (SELECT DISTINCT order_id, delivery_days, is_on_time FROM fact_reviews) r ON r.order_id = sh.order_id
+GROUP BY 1, 2""")
+
+ORDER_LIFECYCLE_LAGS_SQL = with_star(f"""
+SELECT year_month, CAST(count(*) AS BIGINT) AS orders,
+       {ratio_sql('sum(a)', 'count(a) * 3600', factor=1)} AS avg_approval_hours,
+       {ratio_sql('sum(c)', 'count(c) * 86400', factor=1)} AS avg_carrier_days,
+       {ratio_sql('sum(t)', 'count(t) * 86400', factor=1)} AS avg_transit_days
+FROM (SELECT DISTINCT order_id, strftime(order_purchase_timestamp, '%Y-%m') AS year_month,
+        epoch(order_approved_at) - epoch(order_purchase_timestamp) AS a,
+        epoch(order_delivered_carrier_date) - epoch(order_approved_at) AS c,
+        epoch(order_delivered_customer_date) - epoch(order_delivered_carrier_date) AS t
+      FROM valid_orders)
+GROUP BY 1""")

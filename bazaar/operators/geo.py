@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
+
 from bazaar.functions.geo import haversine_km
 from bazaar.plans.rules import REALIZED_STATUS
 
@@ -73,3 +75,28 @@ def seller_distance(
         F.sum("n").cast("bigint").alias("items"),
         F.round(F.sum(F.col("km") * F.col("n")) / F.sum("n"), 2).alias("avg_distance_km"),
     )
+
+
+# DuckDB statements of the same results, for tests.
+
+ZIP_CENTROIDS_SQL = """
+SELECT zip_prefix, CAST(count(*) AS BIGINT) AS points, avg(CAST(lat AS DOUBLE)) AS lat, avg(CAST(lng AS DOUBLE)) AS lng
+FROM geolocation GROUP BY 1"""
+
+GEOLOCATION_OUTLIERS_SQL = """
+SELECT zip_prefix, CAST(lat AS DOUBLE) AS lat, CAST(lng AS DOUBLE) AS lng, state FROM geolocation
+WHERE NOT coalesce(lat BETWEEN -33.75 AND 5.27 AND lng BETWEEN -73.99 AND -34.79, false)"""
+
+SELLER_DISTANCE_SQL = with_star("""
+SELECT customer_state, CAST(count(*) AS BIGINT) AS items, round(avg(km), 2) AS avg_distance_km FROM (
+  SELECT c.customer_state,
+         2 * 6371.0 * asin(sqrt(pow(sin(radians(sg.lat - cg.lat) / 2), 2)
+           + cos(radians(cg.lat)) * cos(radians(sg.lat)) * pow(sin(radians(sg.lng - cg.lng) / 2), 2))) AS km
+  FROM stg_order_items i JOIN stg_orders o ON o.order_id = i.order_id AND o.order_status = 'delivered'
+  JOIN order_customers c ON c.customer_id = o.customer_id
+  JOIN sellers s ON s.seller_id = i.seller_id
+  JOIN (SELECT zip_prefix, avg(lat) AS lat, avg(lng) AS lng FROM geolocation GROUP BY 1) cg
+    ON cg.zip_prefix = c.customer_zip_code_prefix
+  JOIN (SELECT zip_prefix, avg(lat) AS lat, avg(lng) AS lng FROM geolocation GROUP BY 1) sg
+    ON sg.zip_prefix = s.seller_zip_code_prefix)
+GROUP BY 1""")

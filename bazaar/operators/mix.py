@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
+
 from bazaar.functions.rounding import zero_money
 
 from bazaar.functions.dates import year_month
@@ -212,3 +214,74 @@ def same_state_share(fact_sales: DataFrame, dim_seller: DataFrame, dim_customer:
         "same_state_items",
         half_up_ratio(F.col("same_state_items"), F.col("items")).alias("same_state_pct"),
     )
+
+
+# DuckDB statements of the same results, for tests.
+
+CATEGORY_MIX_SQL = with_star(f"""
+SELECT product_category, CAST(items AS BIGINT) AS items, {money_out('rev')} AS revenue,
+       {ratio_sql('rev', 'sum(rev) OVER ()')} AS revenue_pct
+FROM (SELECT p.product_category, count(*) AS items, sum(f.price) AS rev
+      FROM fact_sales f LEFT JOIN dim_product p ON p.product_id = f.product_key
+      WHERE f.order_status = 'delivered' GROUP BY 1)""")
+
+STATE_MIX_SQL = with_star(f"""
+SELECT customer_state, CAST(orders AS BIGINT) AS orders, CAST(customers AS BIGINT) AS customers,
+       {money_out('rev')} AS revenue, {ratio_sql('rev', 'sum(rev) OVER ()')} AS revenue_pct
+FROM (SELECT c.customer_state, count(DISTINCT f.order_id) AS orders, count(DISTINCT f.customer_key) AS customers,
+             sum(f.price) AS rev
+      FROM fact_sales f LEFT JOIN dim_customer c ON c.customer_unique_id = f.customer_key
+      WHERE f.order_status = 'delivered' GROUP BY 1)""")
+
+CATEGORY_BY_MONTH_SQL = with_star(f"""
+SELECT strftime(f.date_key, '%Y-%m') AS year_month, p.product_category, CAST(count(*) AS BIGINT) AS items,
+       {money_out('sum(f.price)')} AS revenue
+FROM fact_sales f LEFT JOIN dim_product p ON p.product_id = f.product_key
+WHERE f.order_status = 'delivered' GROUP BY 1, 2""")
+
+STATE_BY_MONTH_SQL = with_star(f"""
+SELECT strftime(f.date_key, '%Y-%m') AS year_month, c.customer_state,
+       CAST(count(DISTINCT f.order_id) AS BIGINT) AS orders, CAST(count(DISTINCT f.customer_key) AS BIGINT) AS customers,
+       {money_out('sum(f.price)')} AS revenue
+FROM fact_sales f LEFT JOIN dim_customer c ON c.customer_unique_id = f.customer_key
+WHERE f.order_status = 'delivered' GROUP BY 1, 2""")
+
+PRICE_BAND_MIX_SQL = with_star(f"""
+SELECT CASE WHEN price IS NULL THEN NULL WHEN price < 50 THEN '0-50' WHEN price < 100 THEN '50-100'
+            WHEN price < 200 THEN '100-200' WHEN price < 500 THEN '200-500' WHEN price < 1000 THEN '500-1000'
+            ELSE '1000+' END AS price_band,
+       CAST(count(*) AS BIGINT) AS items, {money_out('sum(price)')} AS revenue
+FROM fact_sales WHERE order_status = 'delivered' GROUP BY 1""")
+
+TOP_PRODUCTS_BY_REVENUE_SQL = with_star(f"""
+SELECT CAST(rank AS BIGINT) AS rank, t.product_key, p.product_category, CAST(items AS BIGINT) AS items,
+       {money_out('rev')} AS revenue
+FROM (SELECT product_key, count(*) AS items, coalesce(sum(price), 0) AS rev,
+             row_number() OVER (ORDER BY coalesce(sum(price), 0) DESC, product_key) AS rank
+      FROM fact_sales WHERE order_status = 'delivered' GROUP BY product_key) t
+LEFT JOIN dim_product p ON p.product_id = t.product_key WHERE rank <= 10""")
+
+TOP_SELLERS_BY_STATE_SQL = with_star(f"""
+SELECT seller_state, CAST(rank AS BIGINT) AS rank, seller_key, CAST(items AS BIGINT) AS items,
+       {money_out('rev')} AS revenue
+FROM (SELECT s.seller_state, t.seller_key, t.items, t.rev,
+             row_number() OVER (PARTITION BY s.seller_state ORDER BY t.rev DESC, t.seller_key) AS rank
+      FROM (SELECT seller_key, count(*) AS items, coalesce(sum(price), 0) AS rev
+            FROM fact_sales WHERE order_status = 'delivered' GROUP BY seller_key) t
+      LEFT JOIN dim_seller s ON s.seller_id = t.seller_key)
+WHERE rank <= 3""")
+
+FREIGHT_RATIO_BY_STATE_SQL = with_star(f"""
+SELECT c.customer_state, CAST(count(*) AS BIGINT) AS items, {money_out('sum(f.price)')} AS price_total,
+       {money_out('sum(f.freight_value)')} AS freight_total,
+       {ratio_sql('sum(f.freight_value)', 'sum(f.price)')} AS freight_ratio_pct
+FROM fact_sales f LEFT JOIN dim_customer c ON c.customer_unique_id = f.customer_key
+WHERE f.price IS NOT NULL AND f.freight_value IS NOT NULL GROUP BY 1""")
+
+SAME_STATE_SHARE_SQL = with_star(f"""
+SELECT customer_state, CAST(items AS BIGINT) AS items, CAST(same AS BIGINT) AS same_state_items,
+       {ratio_sql('same', 'items')} AS same_state_pct
+FROM (SELECT c.customer_state, count(*) AS items, count(*) FILTER (WHERE s.seller_state = c.customer_state) AS same
+      FROM fact_sales f JOIN dim_seller s ON s.seller_id = f.seller_key
+      JOIN dim_customer c ON c.customer_unique_id = f.customer_key
+      WHERE f.order_status = 'delivered' AND c.customer_state IS NOT NULL GROUP BY 1)""")

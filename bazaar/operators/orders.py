@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
+
 from bazaar.functions.rounding import half_up_ratio
 from bazaar.plans.dimensions import valid_orders
 
@@ -44,3 +46,22 @@ def sales_by_weekday_hour(stg_orders: DataFrame) -> DataFrame:
     return o.groupBy(
         F.dayofweek(ts).cast("bigint").alias("day_of_week"), F.hour(ts).cast("bigint").alias("hour")
     ).agg(F.count_distinct("order_id").cast("bigint").alias("orders"))
+
+
+# DuckDB statements of the same results, for tests.
+
+BASKET_SIZE_SQL = with_star(f"""
+SELECT items, CAST(orders AS BIGINT) AS orders, {ratio_sql('orders', 'sum(orders) OVER ()')} AS orders_pct
+FROM (SELECT items, count(*) AS orders FROM (SELECT order_id, CAST(count(*) AS BIGINT) AS items FROM fact_sales GROUP BY 1)
+      GROUP BY 1)""")
+
+MULTI_SELLER_ORDERS_SQL = with_star(f"""
+SELECT orders, ms AS multi_seller_orders, mp AS multi_product_orders, {ratio_sql('ms', 'orders')} AS multi_seller_pct
+FROM (SELECT CAST(count(*) AS BIGINT) AS orders, CAST(count(*) FILTER (WHERE s >= 2) AS BIGINT) AS ms,
+             CAST(count(*) FILTER (WHERE p >= 2) AS BIGINT) AS mp
+      FROM (SELECT order_id, count(DISTINCT seller_key) AS s, count(DISTINCT product_key) AS p FROM fact_sales GROUP BY 1))""")
+
+SALES_BY_WEEKDAY_HOUR_SQL = with_star("""
+SELECT CAST(dayofweek(order_purchase_timestamp) + 1 AS BIGINT) AS day_of_week,
+       CAST(hour(order_purchase_timestamp) AS BIGINT) AS hour, CAST(count(DISTINCT order_id) AS BIGINT) AS orders
+FROM valid_orders WHERE order_purchase_timestamp IS NOT NULL GROUP BY 1, 2""")

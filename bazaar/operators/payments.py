@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
+
 from bazaar.functions.rounding import zero_money
 
 from bazaar.functions.dates import year_month
@@ -109,3 +111,40 @@ def payment_item_mismatch(order_payments: DataFrame, order_items: DataFrame) ->
         F.col("item").cast("double").alias("item_total"),
         (F.col("pay") - F.col("item")).cast("double").alias("difference"),
     )
+
+
+# DuckDB statements of the same results, for tests.
+
+_DISTINCT_PAYMENTS = f"""
+pay AS (SELECT *, {money_sql('payment_value')} AS value FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_id, payment_sequential) AS k FROM order_payments) WHERE k = 1)"""
+
+PAYMENT_MIX_SQL = with_star(f"""
+SELECT payment_type, CAST(payments AS BIGINT) AS payments, CAST(orders AS BIGINT) AS orders,
+       {money_out('v')} AS payment_value, {ratio_sql('v', 'sum(v) OVER ()')} AS value_pct
+FROM (SELECT payment_type, count(*) AS payments, count(DISTINCT order_id) AS orders,
+             sum({money_sql('payment_value')}) AS v
+      FROM order_payments WHERE order_id IN (SELECT order_id FROM dim_order) GROUP BY 1)""")
+
+INSTALLMENTS_PROFILE_SQL = with_star(extra=_DISTINCT_PAYMENTS, select=f"""
+SELECT CAST(payment_installments AS BIGINT) AS payment_installments, CAST(count(*) AS BIGINT) AS payments,
+       {ratio_sql('sum(value)', 'count(value)', factor=1)} AS avg_value, {money_out('sum(value)')} AS total_value
+FROM pay WHERE payment_type = 'credit_card' GROUP BY 1""")
+
+VOUCHER_USAGE_SQL = with_star(extra=_DISTINCT_PAYMENTS, select=f"""
+SELECT strftime(o.purchase_date, '%Y-%m') AS year_month, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(v.order_id) AS BIGINT) AS voucher_orders, {money_out('coalesce(sum(v.vv), 0)')} AS voucher_value,
+       {ratio_sql('count(v.order_id)', 'count(*)')} AS voucher_pct
+FROM (SELECT DISTINCT order_id, purchase_date FROM dim_order) o
+LEFT JOIN (SELECT order_id, sum(value) AS vv FROM pay WHERE payment_type = 'voucher' GROUP BY 1) v
+  ON v.order_id = o.order_id
+GROUP BY 1""")
+
+PAYMENT_ITEM_MISMATCH_SQL = with_star(extra=_DISTINCT_PAYMENTS, select=f"""
+SELECT p.order_id, CAST(p.t AS DOUBLE) AS payment_total, CAST(i.t AS DOUBLE) AS item_total,
+       CAST(p.t - i.t AS DOUBLE) AS difference
+FROM (SELECT order_id, round(coalesce(sum(value), 0), 2) AS t FROM pay GROUP BY 1) p
+JOIN (SELECT order_id, round(coalesce(sum({money_sql('price')}), 0) + coalesce(sum({money_sql('freight_value')}), 0), 2) AS t
+      FROM (SELECT *, row_number() OVER (PARTITION BY order_id, order_item_id) AS k FROM order_items) WHERE k = 1
+      GROUP BY 1) i ON i.order_id = p.order_id
+WHERE p.t <> i.t""")

@@ -12,6 +12,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, ts_sql, with_star
 from pyspark.sql import types as T
 
 from bazaar.functions.parse import money_fails, timestamp_fails
@@ -284,3 +286,82 @@ def grain_uniqueness(star) -> DataFrame:
             )
         )
     return _union(parts)
+
+
+# DuckDB statements of the same results, for tests.
+
+STATUS_PROFILE_SQL = """
+SELECT order_status, lower(order_status) AS normalized_status,
+       NOT (lower(order_status) IN ('canceled', 'unavailable')) AS is_valid_order, CAST(count(*) AS BIGINT) AS rows
+FROM order_header GROUP BY 1"""
+
+CUSTOMER_MULTI_STATE_SQL = """
+SELECT customer_unique_id, CAST(count(DISTINCT customer_state) AS BIGINT) AS states, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS orders
+FROM order_customers GROUP BY 1 HAVING count(DISTINCT customer_state) >= 2"""
+
+ORPHAN_ITEMS_SQL = """
+SELECT * FROM (
+  SELECT i.order_id, TRY_CAST(i.order_item_id AS BIGINT) AS order_item_id, i.product_id, i.seller_id,
+         NOT EXISTS (SELECT 1 FROM order_header o WHERE o.order_id = i.order_id) AS missing_order,
+         NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = i.product_id) AS missing_product,
+         NOT EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = i.seller_id) AS missing_seller
+  FROM order_items i)
+WHERE missing_order OR missing_product OR missing_seller"""
+
+CATEGORY_TRANSLATION_GAPS_SQL = """
+SELECT p.product_category_name, CAST(count(*) AS BIGINT) AS products, CAST(coalesce(sum(n.n), 0) AS BIGINT) AS items
+FROM products p LEFT JOIN (SELECT product_id, count(*) AS n FROM order_items GROUP BY 1) n ON n.product_id = p.product_id
+WHERE p.product_category_name IS NULL
+   OR p.product_category_name NOT IN (SELECT product_category_name FROM category_translation)
+GROUP BY 1"""
+
+DUPLICATE_RAW_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows,
+       CAST((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS duplicate_rows,
+       CAST((SELECT count(DISTINCT {k}) FROM {t}) AS BIGINT) AS distinct_keys,
+       CAST((SELECT count(*) FROM (SELECT {k} FROM {t} WHERE {k} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+         AS BIGINT) AS repeated_keys"""
+    for t, k in (
+        ("order_header", "order_id"),
+        ("order_customers", "customer_id"),
+        ("order_items", "order_id"),
+        ("order_payments", "order_id"),
+        ("order_reviews", "review_id"),
+        ("products", "product_id"),
+        ("sellers", "seller_id"),
+        ("geolocation", "zip_prefix"),
+        ("category_translation", "product_category_name"),
+    )
+)
+
+
+def _checked_sql(table: str, col: str, rule: str) -> str:
+    parsed = ts_sql(col) if rule == "timestamp" else money_sql(col)
+    return f"({col} IS NOT NULL AND {parsed} IS NULL)"
+
+
+QUARANTINE_BAD_ROWS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS row_key, '{c}' AS column_name, "
+    f"CAST({c} AS VARCHAR) AS raw_value FROM {t} WHERE {_checked_sql(t, c, rule)}"
+    for t, k in (("order_header", "order_id"), ("order_items", "order_id"), ("order_payments", "order_id"),
+                 ("order_reviews", "review_id"))
+    for c, rule in CHECKED_COLUMNS[t].items()
+)
+
+GRAIN_UNIQUENESS_SQL = with_star(" UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST((SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {t})) AS BIGINT) AS distinct_grain, "
+    f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM {t})) AS BIGINT) AS excess_rows "
+    f"FROM {t}"
+    for t, cols in GRAINS
+))
+
+FACT_KEY_RESOLUTION_SQL = with_star(" UNION ALL ".join(
+    f"SELECT '{f}' AS fact_name, '{c}' AS key_column, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_keys, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {dk} FROM {d} WHERE {dk} IS NOT NULL)) "
+    f"AS BIGINT) AS unresolved FROM {f}"
+    for f, c, d, dk in FACT_KEYS
+))

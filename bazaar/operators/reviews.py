@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, ts_sql, with_star
+
 from bazaar.functions.dates import seconds_between
 from bazaar.functions.parse import parse_timestamp
 from bazaar.functions.rounding import half_up_mean, half_up_ratio
@@ -84,3 +86,37 @@ def review_score_by_category(fact_sales: DataFrame, fact_reviews: DataFrame, dim
         "reviewed_orders",
         half_up_mean(F.col("s"), F.col("reviewed_orders")).alias("avg_review_score"),
     )
+
+
+# DuckDB statements of the same results, for tests.
+
+_DISTINCT_REVIEWS = """
+rv AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id, order_id) AS k FROM order_reviews) WHERE k = 1)"""
+
+REVIEW_RESPONSE_TIME_SQL = with_star(extra=_DISTINCT_REVIEWS, select=f"""
+SELECT review_score, CAST(count(*) AS BIGINT) AS reviews,
+       {ratio_sql('sum(s)', 'count(*) * 3600', factor=1)} AS avg_response_hours,
+       {ratio_sql('max(s)', '3600', factor=1)} AS max_response_hours
+FROM (SELECT TRY_CAST(review_score AS BIGINT) AS review_score,
+             epoch({ts_sql('review_answer_timestamp')}) - epoch({ts_sql('review_creation_date')}) AS s FROM rv)
+WHERE s IS NOT NULL GROUP BY 1""")
+
+REVIEW_SCORE_BY_CATEGORY_SQL = with_star(f"""
+SELECT product_category, CAST(count(*) AS BIGINT) AS orders, CAST(count(review_score) AS BIGINT) AS reviewed_orders,
+       {ratio_sql('sum(review_score)', 'count(review_score)', factor=1)} AS avg_review_score
+FROM (SELECT DISTINCT f.order_id, p.product_category FROM fact_sales f
+      LEFT JOIN dim_product p ON p.product_id = f.product_key) oc
+LEFT JOIN (SELECT DISTINCT order_id, review_score FROM fact_reviews) r ON r.order_id = oc.order_id
+GROUP BY 1""")
+
+# White space as Unicode defines it, spelled out for DuckDB's regular expressions.
+_SPACE_CLASS = r"\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+
+REVIEW_COMMENT_RATE_SQL = with_star(extra=_DISTINCT_REVIEWS, select=f"""
+SELECT review_score, CAST(count(*) AS BIGINT) AS reviews, CAST(count(*) FILTER (WHERE has) AS BIGINT) AS with_comment,
+       {ratio_sql('count(*) FILTER (WHERE has)', 'count(*)')} AS comment_pct,
+       {ratio_sql('sum(length(review_comment)) FILTER (WHERE has)', 'count(*) FILTER (WHERE has)', factor=1)}
+         AS avg_comment_chars
+FROM (SELECT TRY_CAST(review_score AS BIGINT) AS review_score, review_comment,
+             coalesce(regexp_matches(review_comment, '[^{_SPACE_CLASS}]'), false) AS has FROM rv)
+GROUP BY 1""")

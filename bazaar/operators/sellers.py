@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
+
 from bazaar.functions.rounding import zero_money
 
 from bazaar.functions.dates import month_index
@@ -69,3 +71,24 @@ def seller_activity_months(fact_sales: DataFrame) -> DataFrame:
         return F.format_string("%04d-%02d", (F.col(c) / 12).cast("int"), (F.col(c) % 12 + 1).cast("int"))
 
     return agg.select("seller_key", label("lo").alias("first_month"), label("hi").alias("last_month"), "active_months")
+
+
+# DuckDB statements of the same results, for tests.
+
+SELLER_SCORECARD_SQL = with_star(f"""
+SELECT a.seller_key, CAST(a.orders AS BIGINT) AS orders, CAST(a.items AS BIGINT) AS items,
+       {money_out('a.rev')} AS revenue_delivered, {money_out('a.fr')} AS freight,
+       {ratio_sql('q.ot', 'q.measured')} AS on_time_pct, {ratio_sql('q.ss', 'q.sn', factor=1)} AS avg_review_score
+FROM (SELECT seller_key, count(DISTINCT order_id) AS orders, count(*) AS items,
+             coalesce(sum(price) FILTER (WHERE order_status = 'delivered'), 0) AS rev, sum(freight_value) AS fr
+      FROM fact_sales GROUP BY 1) a
+LEFT JOIN (SELECT d.seller_key, count(*) FILTER (WHERE r.is_on_time) AS ot, count(r.is_on_time) AS measured,
+                  sum(r.review_score) AS ss, count(r.review_score) AS sn
+           FROM (SELECT DISTINCT seller_key, order_id FROM fact_sales WHERE order_status = 'delivered') d
+           LEFT JOIN (SELECT DISTINCT order_id, is_on_time, review_score FROM fact_reviews) r ON r.order_id = d.order_id
+           GROUP BY 1) q ON q.seller_key = a.seller_key""")
+
+SELLER_ACTIVITY_MONTHS_SQL = with_star("""
+SELECT seller_key, strftime(min(date_key), '%Y-%m') AS first_month, strftime(max(date_key), '%Y-%m') AS last_month,
+       CAST(count(DISTINCT strftime(date_key, '%Y-%m')) AS BIGINT) AS active_months
+FROM fact_sales WHERE date_key IS NOT NULL GROUP BY 1""")

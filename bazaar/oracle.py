@@ -7,7 +7,7 @@ have no entry.
 
 from __future__ import annotations
 
-from bazaar.operators import checks, revenue
+from bazaar.operators import checks, customers, delivery, geo, mix, orders, payments, quality, revenue, reviews, sellers
 from bazaar.plans.star_sql import relation_sql
 
 _RELATIONS = (
@@ -43,5 +43,49 @@ ORACLE_SQL.update(
         "revenue_ytd_cumulative": revenue.REVENUE_YTD_CUMULATIVE_SQL,
         "rolling_28d_revenue": revenue.ROLLING_28D_REVENUE_SQL,
         "revenue_yoy": revenue.REVENUE_YOY_SQL,
+        "category_mix": mix.CATEGORY_MIX_SQL,
+        "state_mix": mix.STATE_MIX_SQL,
+        "category_by_month": mix.CATEGORY_BY_MONTH_SQL,
+        "state_by_month": mix.STATE_BY_MONTH_SQL,
+        "price_band_mix": mix.PRICE_BAND_MIX_SQL,
+        "top_products_by_revenue": mix.TOP_PRODUCTS_BY_REVENUE_SQL,
+        "top_sellers_by_state": mix.TOP_SELLERS_BY_STATE_SQL,
+        "freight_ratio_by_state": mix.FREIGHT_RATIO_BY_STATE_SQL,
+        "same_state_share": mix.SAME_STATE_SHARE_SQL,
+        "repeat_rate": customers.REPEAT_RATE_SQL,
+        "new_vs_returning": customers.NEW_VS_RETURNING_SQL,
+        "cohort_retention": customers.COHORT_RETENTION_SQL,
+        "customer_lifetime": customers.CUSTOMER_LIFETIME_SQL,
+        "customer_rfm": customers.CUSTOMER_RFM_SQL,
+        "days_between_orders": customers.DAYS_BETWEEN_ORDERS_SQL,
+        "delivery_performance": delivery.DELIVERY_PERFORMANCE_SQL,
+        "delivery_satisfaction": delivery.DELIVERY_SATISFACTION_SQL,
+        "delivery_delay_histogram": delivery.DELIVERY_DELAY_HISTOGRAM_SQL,
+        "review_by_delay": delivery.REVIEW_BY_DELAY_SQL,
+        "route_delivery": delivery.ROUTE_DELIVERY_SQL,
+        "order_lifecycle_lags": delivery.ORDER_LIFECYCLE_LAGS_SQL,
+        "review_response_time": reviews.REVIEW_RESPONSE_TIME_SQL,
+        "review_comment_rate": reviews.REVIEW_COMMENT_RATE_SQL,
+        "review_score_by_category": reviews.REVIEW_SCORE_BY_CATEGORY_SQL,
+        "payment_mix": payments.PAYMENT_MIX_SQL,
+        "installments_profile": payments.INSTALLMENTS_PROFILE_SQL,
+        "voucher_usage": payments.VOUCHER_USAGE_SQL,
+        "payment_item_mismatch": payments.PAYMENT_ITEM_MISMATCH_SQL,
+        "seller_scorecard": sellers.SELLER_SCORECARD_SQL,
+        "seller_activity_months": sellers.SELLER_ACTIVITY_MONTHS_SQL,
+        "zip_centroids": geo.ZIP_CENTROIDS_SQL,
+        "geolocation_outliers": geo.GEOLOCATION_OUTLIERS_SQL,
+        "seller_distance": geo.SELLER_DISTANCE_SQL,
+        "basket_size": orders.BASKET_SIZE_SQL,
+        "multi_seller_orders": orders.MULTI_SELLER_ORDERS_SQL,
+        "sales_by_weekday_hour": orders.SALES_BY_WEEKDAY_HOUR_SQL,
+        "status_profile": quality.STATUS_PROFILE_SQL,
+        "customer_multi_state": quality.CUSTOMER_MULTI_STATE_SQL,
+        "orphan_items": quality.ORPHAN_ITEMS_SQL,
+        "category_translation_gaps": quality.CATEGORY_TRANSLATION_GAPS_SQL,
+        "duplicate_raw_rows": quality.DUPLICATE_RAW_ROWS_SQL,
+        "quarantine_bad_rows": quality.QUARANTINE_BAD_ROWS_SQL,
+        "grain_uniqueness": quality.GRAIN_UNIQUENESS_SQL,
+        "fact_key_resolution": quality.FACT_KEY_RESOLUTION_SQL,
     }
 )
