@@ -125,7 +125,12 @@ def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return checks.reconciliation_report(_star(spark, folder))
+    """The eight checks as named metrics, written as a table that replaces the last run's."""
+    from bazaar.plans.publish import replace_table
+    from bazaar.session import shared_dir
+
+    report = checks.reconciliation_report(_star(spark, folder))
+    return replace_table(spark, report, f"{shared_dir(spark)}/reports", "reconciliation_report")
 
 
 # Revenue over the calendar.
@@ -348,7 +353,12 @@ def geolocation_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_bad_rows(_raw(spark, folder))
+    """Raw values failing their cast, written as the quarantine table that replaces the last run's."""
+    from bazaar.plans.publish import replace_table
+    from bazaar.session import shared_dir
+
+    bad = quality.quarantine_bad_rows(_raw(spark, folder))
+    return replace_table(spark, bad, f"{shared_dir(spark)}/reports", "quarantine_bad_rows")
 
 
 def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,3 +413,23 @@ def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_products(_star(spark, folder).fact_sales)
+
+
+# Jobs that write.
+
+
+def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and publish the star into a fresh folder under the session's shared folder."""
+    from bazaar.plans.build import build_star_schema as build
+    from bazaar.session import fresh_dir
+
+    return build(spark, _raw(spark, folder), fresh_dir(spark, "star"))
+
+
+def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Name the raw tables of `folder` and publish the six staging views over them."""
+    from bazaar.plans.build import publish_staging_views as publish_views
+    from bazaar.plans.build import register_raw_views
+
+    register_raw_views(spark, folder)
+    return publish_views(spark)
