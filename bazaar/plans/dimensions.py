@@ -18,10 +18,13 @@ def dim_date(stg_orders: DataFrame) -> DataFrame:
     generated by exploding a date sequence, so nothing is collected to the
     driver. No valid purchase gives an empty calendar.
     """
-    bounds = valid_orders(stg_orders).agg(
-        F.min(F.to_date("order_purchase_timestamp")).alias("lo"),
-        F.max(F.to_date("order_purchase_timestamp")).alias("hi"),
-    )
+    dates = valid_orders(stg_orders).select(F.to_date("order_purchase_timestamp").alias("d"))
+    return calendar(dates, "d")
+
+
+def calendar(dates: DataFrame, column: str) -> DataFrame:
+    """Every day from the smallest to the largest date in `column`, with calendar attributes."""
+    bounds = dates.agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
     days = bounds.select(F.explode(F.sequence(F.col("lo"), F.col("hi"))).alias("date_key"))
     d = F.col("date_key")
     dow = F.dayofweek(d)
