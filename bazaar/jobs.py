@@ -433,3 +433,23 @@ def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
 
     register_raw_views(spark, folder)
     return publish_views(spark)
+
+
+# Learned models.
+
+
+def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-delivery probability of every delivered example order; the model is saved under the shared folder."""
+    from bazaar.operators import models
+    from bazaar.session import fresh_dir
+
+    s = _star(spark, folder)
+    scored = models.late_delivery_model(s.raw, s.stg_orders, s.fact_reviews, fresh_dir(spark, "late-delivery-model"))
+    return scored.select("order_id", "late_probability")
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Behavioural segment of each buying person from recency, frequency and monetary value."""
+    from bazaar.operators import models
+
+    return models.customer_segments(_star(spark, folder).fact_sales)
