@@ -20,6 +20,7 @@ from bazaar.functions.rounding import zero_money
 from bazaar.functions.dates import month_index, year_month
 from bazaar.functions.rounding import half_up_mean, half_up_ratio, round_money
 from bazaar.operators.ranking import rank_scores
+from bazaar.session import cut_lineage
 from bazaar.plans.rules import is_realized
 
 
@@ -135,10 +136,11 @@ def customer_rfm(fact_sales: DataFrame) -> DataFrame:
 
     Scores are exact rank quintiles: equal values share a score and recent
     buyers score high. See bazaar.operators.ranking for how ranks are found
-    without sorting all people in one task.
+    without sorting all people in one task. The per-person measures feed a
+    quantile sketch pass and the main pass, so they are checkpointed once.
     """
     m = rank_scores(
-        rfm_measures(fact_sales),
+        cut_lineage(rfm_measures(fact_sales)),
         [("recency_days", "r_score", True), ("frequency", "f_score", False), ("monetary_exact", "m_score", False)],
     )
     return m.select(

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from bazaar.functions.parse import money_fails, timestamp_fails
 from bazaar.functions.text import fold_place
 from bazaar.plans.rules import INVALID_STATUSES
-from bazaar.sources.raw import RAW_TABLES, RawTables
+from bazaar.sources.raw import RAW_COLUMNS, RAW_TABLES, RawTables
 
 # Raw text columns that are cast downstream, with the rule that parses them.
 CHECKED_COLUMNS: dict[str, dict[str, str]] = {
@@ -67,50 +67,53 @@ def quarantine_bad_rows(raw: RawTables) -> DataFrame:
     return _union(parts)
 
 
+def _profile_value(f: T.StructField) -> F.Column:
+    """A column's value as text for distinct counting; -0.0 and 0.0 count as one number."""
+    c = F.col(f.name)
+    if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+        c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+    return c.cast("string")
+
+
 def raw_profile(raw: RawTables) -> DataFrame:
     """Per raw column: rows, NULLs, empty strings, values failing their cast and distinct values.
 
-    One aggregation per table computes every column's measures in a single
-    pass; the wide row is then unpivoted to one row per column.
+    All columns of all tables are stacked into one long relation of
+    (table, column, value) and reduced to value counts in a single
+    aggregation, so exact distinct counts of every column cost one shuffle of
+    (partially aggregated) distinct values rather than one pass per column.
     """
     parts = []
     for table in RAW_TABLES:
         df = raw.table(table)
         checked = CHECKED_COLUMNS.get(table, {})
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, f in enumerate(df.schema.fields):
+        cells = []
+        for f in df.schema.fields:
             c = F.col(f.name)
-            is_text = isinstance(f.dataType, T.StringType)
-            aggs += [
-                F.count(F.when(c.isNull(), F.lit(1))).alias(f"n{i}"),
-                (F.count(F.when(c == F.lit(""), F.lit(1))) if is_text else F.lit(0)).alias(f"e{i}"),
-                (
-                    F.count(F.when(_fails(checked[f.name], c.cast("string")), F.lit(1)))
-                    if f.name in checked
-                    else F.lit(0)
-                ).alias(f"u{i}"),
-                F.count_distinct(c).alias(f"d{i}"),
-            ]
-        wide = df.agg(*aggs)
-        per_col = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        F.col(f"n{i}").cast("bigint").alias("nulls"),
-                        F.col(f"e{i}").cast("bigint").alias("empty"),
-                        F.col(f"u{i}").cast("bigint").alias("unparseable"),
-                        F.col(f"d{i}").cast("bigint").alias("distinct_values"),
-                    )
-                    for i, f in enumerate(df.schema.fields)
-                ]
+            text = isinstance(f.dataType, T.StringType)
+            fails = _fails(checked[f.name], c.cast("string")) if f.name in checked else F.lit(False)
+            cells.append(
+                F.struct(
+                    F.lit(f.name).alias("column_name"),
+                    _profile_value(f).alias("v"),
+                    ((c == F.lit("")) if text else F.lit(False)).alias("is_empty"),
+                    fails.alias("fails"),
+                )
             )
-        )
-        parts.append(
-            wide.select(F.lit(table).alias("table_name"), F.col("_rows").cast("bigint").alias("rows"), per_col.alias("c"))
-            .select("table_name", "c.column_name", "rows", "c.nulls", "c.empty", "c.unparseable", "c.distinct_values")
-        )
-    return _union(parts)
+        parts.append(df.select(F.lit(table).alias("table_name"), F.explode(F.array(*cells)).alias("x")))
+    long = reduce(lambda a, b: a.unionByName(b), parts).select(
+        "table_name", "x.column_name", "x.v", "x.is_empty", "x.fails"
+    )
+    per_value = long.groupBy("table_name", "column_name", "v", "is_empty", "fails").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce(F.sum(F.when(F.col("is_empty"), F.col("n"))), F.lit(0)).cast("bigint").alias("empty"),
+        F.coalesce(F.sum(F.when(F.col("fails"), F.col("n"))), F.lit(0)).cast("bigint").alias("unparseable"),
+        F.count_distinct("v").cast("bigint").alias("distinct_values"),
+    )
 
 
 def duplicate_raw_rows(raw: RawTables) -> DataFrame:
@@ -365,3 +368,35 @@ FACT_KEY_RESOLUTION_SQL = with_star(" UNION ALL ".join(
     f"AS BIGINT) AS unresolved FROM {f}"
     for f, c, d, dk in FACT_KEYS
 ))
+
+# Raw columns stored as numbers in the Parquet exports (all others are text).
+NUMERIC_RAW_COLUMNS = {
+    "order_items": ("order_item_id",),
+    "order_payments": ("payment_sequential", "payment_installments"),
+    "order_reviews": ("review_score",),
+    "products": (
+        "product_name_length",
+        "product_description_length",
+        "product_photos_qty",
+        "product_weight_g",
+        "product_length_cm",
+        "product_height_cm",
+        "product_width_cm",
+    ),
+    "geolocation": ("lat", "lng"),
+}
+
+
+def _profile_sql(table: str, col: str) -> str:
+    text = col not in NUMERIC_RAW_COLUMNS.get(table, ())
+    empty = f"count(*) FILTER (WHERE {col} = '')" if text else "0"
+    rule = CHECKED_COLUMNS.get(table, {}).get(col)
+    bad = f"count(*) FILTER (WHERE {_checked_sql(table, col, rule)})" if rule else "0"
+    return (
+        f"SELECT '{table}' AS table_name, '{col}' AS column_name, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(*) FILTER (WHERE {col} IS NULL) AS BIGINT) AS nulls, CAST({empty} AS BIGINT) AS empty, "
+        f"CAST({bad} AS BIGINT) AS unparseable, CAST(count(DISTINCT {col}) AS BIGINT) AS distinct_values FROM {table}"
+    )
+
+
+RAW_PROFILE_SQL = " UNION ALL ".join(_profile_sql(t, c) for t in RAW_TABLES for c in RAW_COLUMNS[t])

@@ -85,6 +85,7 @@ ORACLE_SQL.update(
         "category_translation_gaps": quality.CATEGORY_TRANSLATION_GAPS_SQL,
         "duplicate_raw_rows": quality.DUPLICATE_RAW_ROWS_SQL,
         "quarantine_bad_rows": quality.QUARANTINE_BAD_ROWS_SQL,
+        "raw_profile": quality.RAW_PROFILE_SQL,
         "grain_uniqueness": quality.GRAIN_UNIQUENESS_SQL,
         "fact_key_resolution": quality.FACT_KEY_RESOLUTION_SQL,
     }

@@ -64,3 +64,14 @@ def ensure_parent(path: str) -> None:
     if "://" in path and not path.startswith("file:"):
         return
     os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def cut_lineage(df):
+    """Materialise df in the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where a relation feeds several passes (or a sketch pass and a main
+    pass): the upstream plan runs once, and a lost executor costs a re-read
+    instead of a recomputation from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
