@@ -136,14 +136,14 @@ def late_delivery_model(raw, stg_orders: DataFrame, fact_reviews: DataFrame, mod
     """Train on four fifths of the delivered orders and score every example order.
 
     Returns order_id, late_probability, late and held_out; the fitted model is
-    saved to model_path when given, for scoring new orders.
+    saved to model_path (a new folder) when given, for scoring new orders.
     """
     examples = delivery_examples(fact_reviews).join(purchase_features(raw, stg_orders), on="order_id")
     examples = examples.fillna(-1.0, subset=list(NUMERIC_FEATURES)).fillna("?", subset=list(CATEGORICAL_FEATURES))
     examples = examples.withColumn("held_out", is_held_out(F.col("order_id")))
     model: PipelineModel = _pipeline().fit(examples.where(~F.col("held_out")))
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     scored = model.transform(examples)
     return scored.select(
         "order_id",

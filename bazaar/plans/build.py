@@ -61,29 +61,51 @@ def publish_staging_views(spark: SparkSession) -> DataFrame:
     return _counts({name: spark.table(name) for name in STAGING_SQL}, "view_name")
 
 
-def build_star_schema(spark: SparkSession, raw: RawTables, target: str) -> DataFrame:
+# Facts can be laid out by purchase day so date-bounded reports prune whole folders.
+FACT_PARTITIONS = {"fact_sales": ("date_key",), "fact_reviews": ("date_key",)}
+
+
+def _write_table(df: DataFrame, target: str, table: str, version: str, partitioned: bool) -> None:
+    cols = FACT_PARTITIONS.get(table, ()) if partitioned else ()
+    if cols:
+        # Rebalance lets adaptive execution split a heavy day into several files.
+        df = df.hint("rebalance", *cols)
+    publish.write_version(df, target, table, version, partition_by=cols)
+
+
+def _read_table(spark: SparkSession, target: str, table: str, version: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(publish.version_path(target, table, version)).select(*columns)
+
+
+def build_star_schema(
+    spark: SparkSession, raw: RawTables, target: str, partition_facts_by_day: bool = False
+) -> DataFrame:
     """Full refresh of the star under `target`, then the eight checks on what was written.
 
     Orders staging feeds five of the seven tables, so it is written once first
     and the star is built from it (a lineage cut that also survives lost
     executors). The dimensions, facts and the check report are written as new
-    versions and published together at the end. Returns one row per star
-    table with its row count.
+    versions and published together at the end. With partition_facts_by_day
+    the facts are written in one folder per purchase day. Returns one row per
+    star table with its row count.
     """
     version = publish.new_version()
     star = Star(raw)
     publish.write_version(star.stg_orders, target, "_stg_orders", version)
     star.__dict__["stg_orders"] = spark.read.parquet(publish.version_path(target, "_stg_orders", version))
     for table in STAR_TABLES:
-        publish.write_version(star.relation(table), target, table, version)
-    written = {t: spark.read.parquet(publish.version_path(target, t, version)) for t in STAR_TABLES}
+        _write_table(star.relation(table), target, table, version, partition_facts_by_day)
+    written = {
+        t: _read_table(spark, target, t, version, star.relation(t).columns) for t in STAR_TABLES
+    }
     stored = StoredStar(raw, written)
     stored.__dict__["stg_orders"] = star.stg_orders
     publish.write_version(reconciliation_report(stored), target, "reconciliation_report", version)
     publish.publish(spark, target, {t: version for t in (*STAR_TABLES, "reconciliation_report")})
-    return _counts({t: publish.read_published(spark, target, t) for t in STAR_TABLES}, "table_name")
+    return _counts(written, "table_name")
 
 
 def read_star(spark: SparkSession, raw: RawTables, target: str) -> StoredStar:
     """The star as last published under `target`."""
-    return StoredStar(raw, {t: publish.read_published(spark, target, t) for t in STAR_TABLES})
+    columns = {t: Star(raw).relation(t).columns for t in STAR_TABLES}
+    return StoredStar(raw, {t: publish.read_published(spark, target, t).select(*columns[t]) for t in STAR_TABLES})

@@ -1,10 +1,12 @@
 """Publishing tables so readers never see a half-written one.
 
-Each write goes to a fresh version folder `<root>/<table>/<version>/`. Only
-after every table of a run is written are the tables published, by writing a
-small pointer file `<root>/_current/<table>` naming the version. Readers
-follow the pointer, so they see either the old or the new table, never a
-mix. A rerun after a stop simply writes new versions and re-points.
+Each write goes to a fresh version folder `<root>/<table>/<version>/`, with
+version names that sort by time. Only after every table of a run is written
+are the tables published, by creating an empty marker
+`<root>/_current/<table>/<version>`. Readers take the newest marked version,
+so they see either the old or the new table, never a mix. A rerun after a
+stop simply writes and marks new versions. Nothing is ever overwritten or
+deleted.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def new_version() -> str:
     """A sortable, unique version name for one run."""
-    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v{stamp}-{uuid.uuid4().hex[:8]}"
 
 
@@ -27,37 +29,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file through Hadoop's file system (local, HDFS or object store).
-
-    The file is written under a temporary name and renamed into place, so a
-    reader sees the old or the new content.
-    """
-    fs, final = _fs(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
+def _mark(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (creation is atomic on every Hadoop file system)."""
     fs, p = _fs(spark, path)
+    fs.create(p, False).close()
+
+
+def _marked_versions(spark: SparkSession, folder: str) -> list[str]:
+    fs, p = _fs(spark, folder)
     if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-        return None if line is None else str(line)
-    finally:
-        stream.close()
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
 
 
 def version_path(root: str, table: str, version: str) -> str:
@@ -75,13 +57,20 @@ def write_version(df: DataFrame, root: str, table: str, version: str, partition_
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
-    """Point each table at its version (a mapping of table name to version)."""
+    """Mark each table's version as current (a mapping of table name to version)."""
     for table, version in tables.items():
-        write_text(spark, f"{root.rstrip('/')}/_current/{table}", version)
+        _mark(spark, f"{root.rstrip('/')}/_current/{table}/{version}")
 
 
 def current_version(spark: SparkSession, root: str, table: str) -> str | None:
-    return read_text(spark, f"{root.rstrip('/')}/_current/{table}")
+    """The newest published version of a table, or None."""
+    versions = _marked_versions(spark, f"{root.rstrip('/')}/_current/{table}")
+    return versions[-1] if versions else None
+
+
+def published_versions(spark: SparkSession, root: str, table: str) -> list[str]:
+    """All published versions of a table, oldest first."""
+    return _marked_versions(spark, f"{root.rstrip('/')}/_current/{table}")
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:

@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
-# partition counts from runtime sizes and splits skewed join partitions.
+# partition counts from runtime sizes and splits skewed join partitions;
+# streaming state lives in RocksDB so large deduplication state spills to disk.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -93,3 +93,14 @@ def test_staging_views_read_raw_tables_at_query_time(spark, data_dir):
     build.register_raw_views(spark, f"{data_dir}/sf0.01")
     assert spark.table("stg_orders").count() == Star.from_parquet(spark, f"{data_dir}/sf0.01").stg_orders.count()
     assert spark.table("stg_orders").where(F.col("is_valid_order")).count() > 0
+
+
+def test_build_with_facts_partitioned_by_day(spark, scratch_dir):
+    raw = raw_tables(spark)
+    root = os.path.join(scratch_dir, f"star-{uuid.uuid4().hex}")
+    build.build_star_schema(spark, raw, root, partition_facts_by_day=True).collect()
+    stored = build.read_star(spark, raw, root)
+    star = Star(raw)
+    for t in ("fact_sales", "fact_reviews"):
+        assert stored.relation(t).columns == star.relation(t).columns
+        assert_same_rows(stored.relation(t).collect(), star.relation(t).collect())
