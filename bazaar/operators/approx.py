@@ -1,14 +1,15 @@
 """Approximate answers with stated error bounds, for dashboards over very large data.
 
-Distinct people use HyperLogLog++ (approx_count_distinct), quantiles use
-Greenwald-Khanna summaries (percentile_approx). Both are mergeable sketches,
-so each task summarises its rows and only fixed-size sketches are shuffled,
-however skewed the groups are.
+Distinct people use HyperLogLog++ (approx_count_distinct), a mergeable
+sketch: each task summarises its rows and only fixed-size sketches are
+shuffled, however skewed the groups are. Where the measured values are
+bounded (delivery days, product counts) an exact answer from a partial
+aggregation is as cheap as a sketch, and is used instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.dates import year_month
@@ -17,9 +18,6 @@ from bazaar.plans.rules import is_realized
 # Relative standard deviation of the distinct-count sketch (5 % bound needs ~1 %).
 DISTINCT_RSD = 0.01
 
-# Accuracy of the quantile sketch: rank error at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
-
 
 def approx_customers_by_month(fact_sales: DataFrame) -> DataFrame:
     """Approximate number of distinct buying people per purchase month."""
@@ -31,21 +29,44 @@ def approx_customers_by_month(fact_sales: DataFrame) -> DataFrame:
 
 
 def approx_delivery_quantiles(fact_reviews: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of delivery days of delivered orders per state."""
+    """Median, 90th and 99th percentile of delivery days of delivered orders per customer state.
+
+    Delivery days are whole days within the calendar span, so each state's
+    distribution is a histogram of boundedly many values. Rows are first
+    counted per (person, days), which absorbs a person with very many orders
+    before the state lookup; the histogram then gives the nearest-rank value
+    (rank ceil(q * n)) exactly, which is within any rank tolerance a sketch
+    would promise and costs no more.
+    """
     people = dim_customer.select(F.col("customer_unique_id").alias("customer_key"), "customer_state")
-    rows = (
+    per_person = (
         fact_reviews.where(is_realized() & F.col("delivery_days").isNotNull())
-        .select("customer_key", "delivery_days")
-        .join(people, on="customer_key", how="left")
+        .groupBy("customer_key", "delivery_days")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    hist = (
+        per_person.join(people, on="customer_key", how="left")
+        .groupBy("customer_state", "delivery_days")
+        .agg(F.sum("n").alias("n"))
     )
-    q = F.percentile_approx("delivery_days", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    agg = rows.groupBy("customer_state").agg(F.count(F.lit(1)).cast("bigint").alias("rows"), q.alias("q"))
-    return agg.select(
+    upto = Window.partitionBy("customer_state").orderBy("delivery_days").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = hist.select(
         "customer_state",
-        "rows",
-        F.col("q")[0].cast("bigint").alias("p50"),
-        F.col("q")[1].cast("bigint").alias("p90"),
-        F.col("q")[2].cast("bigint").alias("p99"),
+        "delivery_days",
+        F.sum("n").over(upto).alias("upto"),
+        F.sum("n").over(Window.partitionBy("customer_state")).alias("rows"),
+    )
+
+    def nearest_rank(q: float) -> F.Column:
+        return F.min(F.when(F.col("upto") >= F.ceil(F.col("rows") * F.lit(q)), F.col("delivery_days")))
+
+    return ranked.groupBy("customer_state").agg(
+        F.max("rows").cast("bigint").alias("rows"),
+        nearest_rank(0.5).cast("bigint").alias("p50"),
+        nearest_rank(0.9).cast("bigint").alias("p90"),
+        nearest_rank(0.99).cast("bigint").alias("p99"),
     )
 
 
