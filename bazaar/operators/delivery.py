@@ -243,3 +243,38 @@ FROM (SELECT DISTINCT order_id, strftime(order_purchase_timestamp, '%Y-%m') AS y
         epoch(order_delivered_customer_date) - epoch(order_delivered_carrier_date) AS t
       FROM valid_orders)
 GROUP BY 1""")
+
+
+def review_score_trend(fact_reviews: DataFrame) -> DataFrame:
+    """Mean review score of delivered orders per purchase month and delivery outcome.
+
+    Separates the effect of late delivery on satisfaction from drifts over
+    time: each month shows on-time, late and unknown deliveries side by side.
+    """
+    return (
+        _delivered(fact_reviews)
+        .groupBy(
+            year_month("date_key").alias("year_month"),
+            delivery_outcome(F.col("is_on_time")).alias("delivery_outcome"),
+        )
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("orders"),
+            F.count("review_score").cast("bigint").alias("reviewed_orders"),
+            F.sum("review_score").alias("s"),
+        )
+        .select(
+            "year_month",
+            "delivery_outcome",
+            "orders",
+            "reviewed_orders",
+            half_up_mean(F.col("s"), F.col("reviewed_orders")).alias("avg_review_score"),
+        )
+    )
+
+
+REVIEW_SCORE_TREND_SQL = with_star(f"""
+SELECT strftime(date_key, '%Y-%m') AS year_month,
+       CASE WHEN is_on_time THEN 'on_time' WHEN NOT is_on_time THEN 'late' ELSE 'unknown' END AS delivery_outcome,
+       CAST(count(*) AS BIGINT) AS orders, CAST(count(review_score) AS BIGINT) AS reviewed_orders,
+       {ratio_sql('sum(review_score)', 'count(review_score)', factor=1)} AS avg_review_score
+FROM fact_reviews WHERE order_status = 'delivered' GROUP BY 1, 2""")

@@ -7,7 +7,7 @@ grouping by seller, so no step gathers a seller's rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
@@ -92,3 +92,49 @@ SELLER_ACTIVITY_MONTHS_SQL = with_star("""
 SELECT seller_key, strftime(min(date_key), '%Y-%m') AS first_month, strftime(max(date_key), '%Y-%m') AS last_month,
        CAST(count(DISTINCT strftime(date_key, '%Y-%m')) AS BIGINT) AS active_months
 FROM fact_sales WHERE date_key IS NOT NULL GROUP BY 1""")
+
+
+# How many of the largest sellers each concentration share covers.
+CONCENTRATION_TOPS = (1, 10, 100)
+
+
+def seller_concentration(fact_sales: DataFrame) -> DataFrame:
+    """Per purchase month: sellers with realized sales, revenue, and the share held by the top 1, 10 and 100.
+
+    Sellers are ranked by the month's realized revenue (ties by seller id).
+    The rank filter keeps at most 100 sellers per month and is applied per
+    partition before the shuffle, so a month with very many sellers never
+    sends them all to one task.
+    """
+    per = (
+        fact_sales.where(is_realized() & F.col("date_key").isNotNull())
+        .groupBy(F.date_format("date_key", "yyyy-MM").alias("year_month"), "seller_key")
+        .agg(F.coalesce(F.sum("price"), zero_money()).alias("revenue"))
+    )
+    totals = per.groupBy("year_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("sellers"), F.sum("revenue").alias("total")
+    )
+    w = Window.partitionBy("year_month").orderBy(F.col("revenue").desc(), F.col("seller_key").asc())
+    top = (
+        per.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= max(CONCENTRATION_TOPS))
+        .groupBy("year_month")
+        .agg(*[F.sum(F.when(F.col("rank") <= k, F.col("revenue"))).alias(f"top{k}") for k in CONCENTRATION_TOPS])
+    )
+    return totals.join(top, on="year_month").select(
+        "year_month",
+        "sellers",
+        round_money(F.col("total")).alias("revenue"),
+        *[half_up_ratio(F.col(f"top{k}"), F.col("total")).alias(f"top{k}_pct") for k in CONCENTRATION_TOPS],
+    )
+
+
+SELLER_CONCENTRATION_SQL = with_star(f"""
+SELECT year_month, CAST(count(*) AS BIGINT) AS sellers, {money_out('sum(revenue)')} AS revenue,
+       {ratio_sql('sum(revenue) FILTER (WHERE rk <= 1)', 'sum(revenue)')} AS top1_pct,
+       {ratio_sql('sum(revenue) FILTER (WHERE rk <= 10)', 'sum(revenue)')} AS top10_pct,
+       {ratio_sql('sum(revenue) FILTER (WHERE rk <= 100)', 'sum(revenue)')} AS top100_pct
+FROM (SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY revenue DESC, seller_key) AS rk
+      FROM (SELECT strftime(date_key, '%Y-%m') AS year_month, seller_key, coalesce(sum(price), 0) AS revenue
+            FROM fact_sales WHERE order_status = 'delivered' AND date_key IS NOT NULL GROUP BY 1, 2))
+GROUP BY 1""")

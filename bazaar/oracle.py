@@ -73,6 +73,8 @@ ORACLE_SQL.update(
         "payment_item_mismatch": payments.PAYMENT_ITEM_MISMATCH_SQL,
         "seller_scorecard": sellers.SELLER_SCORECARD_SQL,
         "seller_activity_months": sellers.SELLER_ACTIVITY_MONTHS_SQL,
+        "seller_concentration": sellers.SELLER_CONCENTRATION_SQL,
+        "review_score_trend": delivery.REVIEW_SCORE_TREND_SQL,
         "zip_centroids": geo.ZIP_CENTROIDS_SQL,
         "geolocation_outliers": geo.GEOLOCATION_OUTLIERS_SQL,
         "seller_distance": geo.SELLER_DISTANCE_SQL,
