@@ -128,7 +128,7 @@ def _pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=list(NUMERIC_FEATURES) + [f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
-    gbt = GBTClassifier(labelCol="late", featuresCol="features", maxIter=40, maxDepth=5, maxBins=64, seed=7)
+    gbt = GBTClassifier(labelCol="late", featuresCol="features", maxIter=20, maxDepth=5, maxBins=64, seed=7)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
