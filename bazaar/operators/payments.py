@@ -30,9 +30,11 @@ def distinct_payments(order_payments: DataFrame) -> DataFrame:
 def payment_mix(order_payments: DataFrame, dim_order: DataFrame) -> DataFrame:
     """Payments, orders and value per payment type for valid orders.
 
-    A semi join keeps each payment once even if its order is duplicated.
+    A semi join keeps each payment once even if its order is duplicated; the
+    order side is reduced to distinct ids first, so heavily copied orders are
+    absorbed by partial aggregation before the join.
     """
-    valid = dim_order.select("order_id")
+    valid = dim_order.select("order_id").distinct()
     pays = order_payments.join(valid, on="order_id", how="left_semi").withColumn(
         "value", parse_money("payment_value")
     )
