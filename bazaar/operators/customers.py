@@ -13,16 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
-
-from bazaar.functions.rounding import zero_money
-
 from bazaar.functions.dates import month_index, year_month
-from bazaar.functions.rounding import half_up_mean, half_up_ratio, round_money
+from bazaar.functions.rounding import half_up_mean, half_up_ratio, round_money, zero_money
 from bazaar.operators.ranking import rank_scores
-from bazaar.session import cut_lineage
 from bazaar.plans.rules import is_realized
-
+from bazaar.plans.star_sql import money_out, ratio_sql, with_star
+from bazaar.session import cut_lineage
 
 
 def person_orders(fact_sales: DataFrame) -> DataFrame:

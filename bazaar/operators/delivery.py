@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
-
 from bazaar.functions.dates import seconds_between, year_month
 from bazaar.functions.rounding import half_up_mean, half_up_ratio
 from bazaar.plans.dimensions import valid_orders
 from bazaar.plans.rules import REALIZED_STATUS, is_realized
+from bazaar.plans.star_sql import ratio_sql, with_star
 
 
 def _delivered(fact_reviews: DataFrame) -> DataFrame:

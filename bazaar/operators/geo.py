@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
-
 from bazaar.functions.geo import haversine_km
 from bazaar.plans.rules import REALIZED_STATUS
+from bazaar.plans.star_sql import with_star
 
 # Bounding box of the country, in degrees, bounds included.
 COUNTRY_BOX = {"lat_min": -33.75, "lat_max": 5.27, "lng_min": -73.99, "lng_max": -34.79}

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
-
 from bazaar.functions.rounding import half_up_ratio
 from bazaar.plans.dimensions import valid_orders
+from bazaar.plans.star_sql import ratio_sql, with_star
 
 
 def basket_size(fact_sales: DataFrame) -> DataFrame:

@@ -10,14 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
-
-from bazaar.functions.rounding import zero_money
-
 from bazaar.functions.dates import year_month
 from bazaar.functions.parse import parse_money
-from bazaar.functions.rounding import half_up_mean, half_up_ratio, round_money
-
+from bazaar.functions.rounding import half_up_mean, half_up_ratio, round_money, zero_money
+from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, with_star
 
 
 def distinct_payments(order_payments: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, ts_sql, with_star
+from bazaar.plans.star_sql import money_sql, ts_sql, with_star
 from pyspark.sql import types as T
 
 from bazaar.functions.parse import money_fails, timestamp_fails

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.plans.star_sql import money_out, money_sql, ratio_sql, ts_sql, with_star
-
 from bazaar.functions.dates import seconds_between
 from bazaar.functions.parse import parse_timestamp
 from bazaar.functions.rounding import half_up_mean, half_up_ratio
+from bazaar.plans.star_sql import ratio_sql, ts_sql, with_star
 
 # A character that is not white space (Unicode-aware, plus the ASCII separators).
 NON_BLANK = r"(?U)[^\s\x1c-\x1f]"
