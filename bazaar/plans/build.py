@@ -51,6 +51,12 @@ def register_raw_views(spark: SparkSession, folder: str) -> None:
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS SELECT * FROM parquet.`{root}/{table}.parquet`")
 
 
+def publish_views(frames: dict[str, DataFrame]) -> None:
+    """Create or replace a named temporary view for each DataFrame."""
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
+
+
 def publish_staging_views(spark: SparkSession) -> DataFrame:
     """Create or replace the six staging views over the raw tables currently named in the session.
 
