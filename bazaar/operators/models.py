@@ -20,6 +20,7 @@ from bazaar.operators.customers import rfm_measures
 from bazaar.operators.geo import zip_centroids
 from bazaar.plans.dimensions import valid_orders
 from bazaar.plans.rules import is_realized
+from bazaar.session import shared_dir
 
 # Share of example orders held out of training, chosen by a hash of the order id.
 HOLDOUT_BUCKETS = 5
@@ -128,7 +129,9 @@ def _pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=list(NUMERIC_FEATURES) + [f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
-    gbt = GBTClassifier(labelCol="late", featuresCol="features", maxIter=20, maxDepth=5, maxBins=64, seed=7)
+    gbt = GBTClassifier(
+        labelCol="late", featuresCol="features", maxIter=20, maxDepth=5, maxBins=64, seed=7, checkpointInterval=10
+    )
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
@@ -138,6 +141,7 @@ def late_delivery_model(raw, stg_orders: DataFrame, fact_reviews: DataFrame, mod
     Returns order_id, late_probability, late and held_out; the fitted model is
     saved to model_path (a new folder) when given, for scoring new orders.
     """
+    shared_dir(fact_reviews.sparkSession)  # boosting cuts its lineage into the checkpoint folder
     examples = delivery_examples(fact_reviews).join(purchase_features(raw, stg_orders), on="order_id")
     examples = examples.fillna(-1.0, subset=list(NUMERIC_FEATURES)).fillna("?", subset=list(CATEGORICAL_FEATURES))
     examples = examples.withColumn("held_out", is_held_out(F.col("order_id")))
