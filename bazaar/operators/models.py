@@ -145,7 +145,12 @@ def late_delivery_model(raw, stg_orders: DataFrame, fact_reviews: DataFrame, mod
     examples = delivery_examples(fact_reviews).join(purchase_features(raw, stg_orders), on="order_id")
     examples = examples.fillna(-1.0, subset=list(NUMERIC_FEATURES)).fillna("?", subset=list(CATEGORICAL_FEATURES))
     examples = examples.withColumn("held_out", is_held_out(F.col("order_id")))
-    model: PipelineModel = _pipeline().fit(examples.where(~F.col("held_out")))
+    training = examples.where(~F.col("held_out"))
+    if training.isEmpty():
+        return examples.select(
+            "order_id", F.lit(None).cast("double").alias("late_probability"), "late", "held_out"
+        ).limit(0)
+    model: PipelineModel = _pipeline().fit(training)
     if model_path:
         model.write().save(model_path)
     scored = model.transform(examples)
@@ -195,6 +200,10 @@ def customer_segments(fact_sales: DataFrame, k: int = 4, seed: int = 11) -> Data
         F.log1p(F.col("frequency").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("mv"),
     )
+    if feats.isEmpty():
+        return feats.select(
+            "customer_key", "recency_days", "frequency", "monetary", F.lit(None).cast("bigint").alias("segment")
+        )
     assembler = VectorAssembler(inputCols=["r", "f", "mv"], outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")

@@ -32,7 +32,8 @@ def _bucket_columns(df: DataFrame, cols: list[str], buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     as_double = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     cuts = as_double.approxQuantile(cols, probs, 1.0 / (10 * buckets))
-    splits = [[float("-inf"), *sorted({x for x in q if x == x}), float("inf")] for q in cuts]
+    # A column without values gets one inner split so the bucket search stays valid.
+    splits = [[float("-inf"), *(sorted({x for x in q if x == x}) or [0.0]), float("inf")] for q in cuts]
     bucketizer = Bucketizer(
         splitsArray=splits,
         inputCols=[f"{c}_d" for c in cols],

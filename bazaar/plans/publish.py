@@ -39,7 +39,8 @@ def _marked_versions(spark: SparkSession, folder: str) -> list[str]:
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
-    return sorted(str(st.getPath().getName()) for st in fs.listStatus(p))
+    names = (str(st.getPath().getName()) for st in fs.listStatus(p))
+    return sorted(n for n in names if not n.startswith((".", "_")))
 
 
 def version_path(root: str, table: str, version: str) -> str:

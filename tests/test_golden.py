@@ -158,3 +158,19 @@ def test_empty_tables(spark):
     assert one(checks.headline_kpis(s.fact_sales, s.fact_reviews)) == (None, 0, 0, None)
     assert one(checks.check_review_dedupe(s.stg_reviews)) == (None,)
     assert one(checks.check_revenue_split(s.fact_sales)) == (None, None)
+
+
+def test_every_job_runs_on_empty_tables(spark, scratch_dir):
+    import os
+    import uuid
+
+    from bazaar import jobs
+    from bazaar.sources.raw import RAW_TABLES
+    from tests.fixture import frames
+
+    folder = os.path.join(scratch_dir, f"empty-{uuid.uuid4().hex}")
+    for table, df in frames(spark, {}).items():
+        df.write.parquet(f"{folder}/{table}.parquet")
+    assert set(RAW_TABLES) <= {n.split(".")[0] for n in os.listdir(folder)}
+    for name in ("customer_rfm", "days_between_orders", "revenue_yoy", "raw_profile", "customer_segments"):
+        assert getattr(jobs, name)(spark, folder).count() >= 0
