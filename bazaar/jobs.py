@@ -343,6 +343,12 @@ def route_delivery(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.route_delivery(s.fact_sales, s.fact_reviews, s.dim_seller, s.dim_customer)
 
 
+def late_delivery_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share and mean delay of delivered shipments per seller-state to customer-state route and month."""
+    s = _star(spark, folder)
+    return delivery.late_delivery_by_route(s.fact_sales, s.fact_reviews, s.stg_orders, s.dim_seller, s.dim_customer)
+
+
 def order_lifecycle_lags(spark: SparkSession, folder: str) -> DataFrame:
     """Mean approval hours, carrier hand-over days and transit days of valid orders per purchase month."""
     return delivery.order_lifecycle_lags(_star(spark, folder).stg_orders)

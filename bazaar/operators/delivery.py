@@ -277,3 +277,67 @@ SELECT strftime(date_key, '%Y-%m') AS year_month,
        CAST(count(*) AS BIGINT) AS orders, CAST(count(review_score) AS BIGINT) AS reviewed_orders,
        {ratio_sql('sum(review_score)', 'count(review_score)', factor=1)} AS avg_review_score
 FROM fact_reviews WHERE order_status = 'delivered' GROUP BY 1, 2""")
+
+
+def late_delivery_by_route(
+    fact_sales: DataFrame, fact_reviews: DataFrame, stg_orders: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame
+) -> DataFrame:
+    """Late share and mean delay of delivered shipments per seller-state to customer-state route and month.
+
+    A shipment is a distinct (order, seller, person) of delivered sales with a
+    purchase date; it is late when its order's is_on_time is false, and its
+    delay is the order's delivery date minus its estimated date. Shipments
+    are counted per (seller, person, month) before the state lookups, so a
+    hot seller or buyer is absorbed by partial aggregation. Shows where
+    delivery estimates are too tight.
+    """
+    shipments = (
+        fact_sales.where(is_realized() & F.col("date_key").isNotNull())
+        .select("order_id", "seller_key", "customer_key", year_month("date_key").alias("year_month"))
+        .distinct()
+    )
+    on_time = fact_reviews.select("order_id", "is_on_time").distinct()
+    delays = _delivered_with_delay(stg_orders)
+    flag = F.col("is_on_time")
+    per = (
+        shipments.join(on_time, on="order_id", how="left")
+        .join(delays, on="order_id", how="left")
+        .groupBy("seller_key", "customer_key", "year_month")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.count(flag).alias("measured"),
+            F.count(F.when(~flag, F.lit(1))).alias("late"),
+            F.sum("delay_days").alias("delay_sum"),
+            F.count("delay_days").alias("delay_n"),
+        )
+    )
+    sellers = dim_seller.select(F.col("seller_id").alias("seller_key"), "seller_state")
+    routes = (
+        per.join(sellers, on="seller_key", how="left")
+        .join(_person_state(dim_customer), on="customer_key", how="left")
+        .groupBy("seller_state", "customer_state", "year_month")
+        .agg(*[F.sum(c).alias(c) for c in ("shipments", "measured", "late", "delay_sum", "delay_n")])
+    )
+    return routes.select(
+        "seller_state",
+        "customer_state",
+        "year_month",
+        F.col("shipments").cast("bigint").alias("shipments"),
+        F.col("late").cast("bigint").alias("late_shipments"),
+        half_up_ratio(F.col("late"), F.col("measured")).alias("late_pct"),
+        half_up_mean(F.col("delay_sum"), F.col("delay_n")).alias("avg_delay_days"),
+    )
+
+
+LATE_DELIVERY_BY_ROUTE_SQL = with_star(extra=_DELIVERED_DELAY, select=f"""
+SELECT s.seller_state, c.customer_state, sh.year_month, CAST(count(*) AS BIGINT) AS shipments,
+       CAST(count(*) FILTER (WHERE NOT r.is_on_time) AS BIGINT) AS late_shipments,
+       {ratio_sql('count(*) FILTER (WHERE NOT r.is_on_time)', 'count(r.is_on_time)')} AS late_pct,
+       {ratio_sql('sum(d.delay_days)', 'count(d.delay_days)', factor=1)} AS avg_delay_days
+FROM (SELECT DISTINCT order_id, seller_key, customer_key, strftime(date_key, '%Y-%m') AS year_month
+      FROM fact_sales WHERE order_status = 'delivered' AND date_key IS NOT NULL) sh
+LEFT JOIN (SELECT DISTINCT order_id, is_on_time FROM fact_reviews) r ON r.order_id = sh.order_id
+LEFT JOIN delayed d ON d.order_id = sh.order_id
+LEFT JOIN dim_seller s ON s.seller_id = sh.seller_key
+LEFT JOIN dim_customer c ON c.customer_unique_id = sh.customer_key
+GROUP BY 1, 2, 3""")

@@ -63,6 +63,7 @@ ORACLE_SQL.update(
         "delivery_delay_histogram": delivery.DELIVERY_DELAY_HISTOGRAM_SQL,
         "review_by_delay": delivery.REVIEW_BY_DELAY_SQL,
         "route_delivery": delivery.ROUTE_DELIVERY_SQL,
+        "late_delivery_by_route": delivery.LATE_DELIVERY_BY_ROUTE_SQL,
         "order_lifecycle_lags": delivery.ORDER_LIFECYCLE_LAGS_SQL,
         "review_response_time": reviews.REVIEW_RESPONSE_TIME_SQL,
         "review_comment_rate": reviews.REVIEW_COMMENT_RATE_SQL,
