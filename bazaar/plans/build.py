@@ -83,8 +83,35 @@ def _read_table(spark: SparkSession, target: str, table: str, version: str, colu
     return spark.read.parquet(publish.version_path(target, table, version)).select(*columns)
 
 
+class StarCheckFailed(RuntimeError):
+    """Raised by a strict build when a conservation check fails; nothing is published."""
+
+
+def failed_conservation_checks(report: DataFrame) -> list[str]:
+    """Names of the conservation checks a written report shows as failed.
+
+    Fan-out: fact rows must equal expected item rows. Revenue: the fact total
+    must equal the staged total. Dedupe: at most one kept review per order.
+    """
+    m = {(r.check_name, r.metric): r.value for r in report.collect()}
+    failed = []
+    if m[("check_fanout", "fact_sales_rows")] != m[("check_fanout", "expected_item_rows")]:
+        failed.append("check_fanout")
+    recon = ("check_revenue_reconciliation", "fact_revenue_all_valid"), ("check_revenue_reconciliation", "raw_revenue_valid")
+    if m[recon[0]] != m[recon[1]]:
+        failed.append("check_revenue_reconciliation")
+    dedupe = m[("check_review_dedupe", "max_reviews_per_order")]
+    if dedupe is not None and dedupe > 1:
+        failed.append("check_review_dedupe")
+    return failed
+
+
 def build_star_schema(
-    spark: SparkSession, raw: RawTables, target: str, partition_facts_by_day: bool = False
+    spark: SparkSession,
+    raw: RawTables,
+    target: str,
+    partition_facts_by_day: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Full refresh of the star under `target`, then the eight checks on what was written.
 
@@ -92,8 +119,10 @@ def build_star_schema(
     and the star is built from it (a lineage cut that also survives lost
     executors). The dimensions, facts and the check report are written as new
     versions and published together at the end. With partition_facts_by_day
-    the facts are written in one folder per purchase day. Returns one row per
-    star table with its row count.
+    the facts are written in one folder per purchase day. A failed check does
+    not stop the build unless `strict` is set: then the build raises
+    StarCheckFailed before publishing anything. Returns one row per star
+    table with its row count.
     """
     version = publish.new_version()
     star = Star(raw)
@@ -107,6 +136,11 @@ def build_star_schema(
     stored = StoredStar(raw, written)
     stored.__dict__["stg_orders"] = star.stg_orders
     publish.write_version(reconciliation_report(stored), target, "reconciliation_report", version)
+    if strict:
+        report = spark.read.parquet(publish.version_path(target, "reconciliation_report", version))
+        failed = failed_conservation_checks(report)
+        if failed:
+            raise StarCheckFailed(f"star version {version} not published: {', '.join(failed)} failed")
     publish.publish(spark, target, {t: version for t in (*STAR_TABLES, "reconciliation_report")})
     return _counts(written, "table_name")
 

@@ -104,3 +104,22 @@ def test_build_with_facts_partitioned_by_day(spark, scratch_dir):
     for t in ("fact_sales", "fact_reviews"):
         assert stored.relation(t).columns == star.relation(t).columns
         assert_same_rows(stored.relation(t).collect(), star.relation(t).collect())
+
+
+def test_strict_build_refuses_to_publish_a_fanned_out_star(spark, scratch_dir):
+    import pytest
+
+    from tests.fixture import ROWS
+
+    rows = {k: list(v) for k, v in ROWS.items()}
+    rows["order_customers"] = rows["order_customers"] + [rows["order_customers"][0]]
+    raw = raw_tables(spark, rows)
+    root = os.path.join(scratch_dir, f"star-{uuid.uuid4().hex}")
+    with pytest.raises(build.StarCheckFailed, match="check_fanout"):
+        build.build_star_schema(spark, raw, root, strict=True)
+    assert publish.current_version(spark, root, "fact_sales") is None
+    relaxed = {r.table_name: r.rows for r in build.build_star_schema(spark, raw, root).collect()}
+    assert relaxed["fact_sales"] == 8
+    strict_ok = os.path.join(scratch_dir, f"star-{uuid.uuid4().hex}")
+    build.build_star_schema(spark, raw_tables(spark), strict_ok, strict=True).collect()
+    assert publish.current_version(spark, strict_ok, "fact_sales") is not None
