@@ -180,7 +180,7 @@ def customer_multi_state(order_customers: DataFrame) -> DataFrame:
 def orphan_items(order_items: DataFrame, order_header: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Items whose order, product or seller is missing from the raw tables.
 
-    Each reference table is reduced to its distinct keys and joined with a
+    Each referenced table is reduced to its distinct keys and joined with a
     presence flag, so duplicated orders cannot multiply items.
     """
 

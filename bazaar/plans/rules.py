@@ -1,4 +1,4 @@
-"""Business rules of the marketplace data contract, each defined once.
+"""Business rules of the marketplace data, each defined once.
 
 - An order is valid unless its lower-cased status is canceled or unavailable;
   a NULL status leaves validity NULL, so such orders are neither kept nor
