@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -162,23 +163,15 @@ def late_delivery_model(raw, stg_orders: DataFrame, fact_reviews: DataFrame, mod
     )
 
 
-def area_under_roc(scored: DataFrame, score: str = "late_probability", label: str = "late") -> DataFrame:
-    """One-row exact area under the ROC curve (ties count one half), from rank sums.
+def area_under_roc(scored: DataFrame, score: str = "late_probability", label: str = "late") -> float:
+    """Area under the ROC curve of `score` against a 0/1 `label` (ties count one half).
 
-    Scores are reduced to (score, positives, negatives) counts first, so the
-    ordered pass runs over distinct scores only.
+    Spark ML's evaluator sorts scores with a distributed sort and integrates
+    the curve over distinct thresholds (down-sampled to at most a thousand
+    points on very large inputs), so no step orders all rows in one task.
     """
-    per = scored.groupBy(score).agg(
-        F.sum(F.col(label)).alias("pos"), F.sum(F.lit(1.0) - F.col(label)).alias("neg")
-    )
-    w = Window.orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = per.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0.0)))
-    agg = ranked.agg(
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / 2)).alias("u"),
-        F.sum("pos").alias("p"),
-        F.sum("neg").alias("n"),
-    )
-    return agg.select((F.col("u") / (F.col("p") * F.col("n"))).alias("auc"))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
+    return evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label)))
 
 
 def customer_segments(fact_sales: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:

@@ -20,7 +20,7 @@ def test_area_under_roc_matches_pairwise_count(spark):
     # Made-up scores with ties across and within classes.
     rows = [(0.9, 1.0), (0.8, 0.0), (0.8, 1.0), (0.3, 0.0), (0.3, 0.0), (0.1, 1.0), (0.5, 0.0), (0.5, 1.0)]
     df = spark.createDataFrame(rows, "late_probability double, late double")
-    got = models.area_under_roc(df).collect()[0].auc
+    got = models.area_under_roc(df)
     pos = [s for s, y in rows if y == 1.0]
     neg = [s for s, y in rows if y == 0.0]
     wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p, n in itertools.product(pos, neg))
@@ -36,7 +36,7 @@ def test_late_delivery_model_beats_chance_on_held_out_orders(spark, star, scratc
     held = scored.where("held_out")
     share = held.count() / scored.count()
     assert 0.15 < share < 0.25
-    auc = models.area_under_roc(held).collect()[0].auc
+    auc = models.area_under_roc(held)
     assert auc >= 0.60
 
 
