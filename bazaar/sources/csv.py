@@ -7,7 +7,9 @@ never with type inference (inference would turn zip '01001' into 1001 and
 money into binary floating point). Casting happens in staging.
 
 Only the reviews file has quoted line breaks; multi-line parsing cannot split
-a file across tasks, so it is switched on for that file alone.
+a file across tasks, so it is switched on for that file alone. A malformed
+line does not stop a load: it is kept, with the fields it lacks as NULL, so
+no row is lost and the quarantine and profile jobs can report it.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ def _reader(spark: SparkSession, multiline: bool):
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multiline)
-        .option("mode", "FAILFAST")
+        .option("mode", "PERMISSIVE")
     )
 
 
