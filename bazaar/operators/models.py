@@ -21,7 +21,7 @@ from bazaar.operators.customers import rfm_measures
 from bazaar.operators.geo import zip_centroids
 from bazaar.plans.dimensions import valid_orders
 from bazaar.plans.rules import is_realized
-from bazaar.session import shared_dir
+from bazaar.session import cut_lineage
 
 # Share of example orders held out of training, chosen by a hash of the order id.
 HOLDOUT_BUCKETS = 5
@@ -142,10 +142,10 @@ def late_delivery_model(raw, stg_orders: DataFrame, fact_reviews: DataFrame, mod
     Returns order_id, late_probability, late and held_out; the fitted model is
     saved to model_path (a new folder) when given, for scoring new orders.
     """
-    shared_dir(fact_reviews.sparkSession)  # boosting cuts its lineage into the checkpoint folder
     examples = delivery_examples(fact_reviews).join(purchase_features(raw, stg_orders), on="order_id")
     examples = examples.fillna(-1.0, subset=list(NUMERIC_FEATURES)).fillna("?", subset=list(CATEGORICAL_FEATURES))
-    examples = examples.withColumn("held_out", is_held_out(F.col("order_id")))
+    # Features feed training and scoring; materialise them once (boosting also checkpoints there).
+    examples = cut_lineage(examples.withColumn("held_out", is_held_out(F.col("order_id"))))
     training = examples.where(~F.col("held_out"))
     if training.isEmpty():
         return examples.select(
@@ -193,6 +193,7 @@ def customer_segments(fact_sales: DataFrame, k: int = 4, seed: int = 11) -> Data
         F.log1p(F.col("frequency").cast("double")).alias("f"),
         F.log1p(F.greatest(F.col("monetary"), F.lit(0.0))).alias("mv"),
     )
+    feats = cut_lineage(feats)
     if feats.isEmpty():
         return feats.select(
             "customer_key", "recency_days", "frequency", "monetary", F.lit(None).cast("bigint").alias("segment")

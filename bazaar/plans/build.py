@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from bazaar.operators.checks import reconciliation_report
 from bazaar.plans import publish
 from bazaar.plans.staging_sql import STAGING_SQL
-from bazaar.plans.star import STAR_TABLES, Star, StoredStar
+from bazaar.plans.star import STAGING_VIEWS, STAR_TABLES, Star, StoredStar
 from bazaar.sources import csv
 from bazaar.sources.raw import RAW_TABLES, RawTables
 
@@ -57,6 +57,11 @@ def publish_views(frames: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def publish_star_views(star: Star) -> None:
+    """Name the staging relations, dimensions and facts of a star as views for SQL users."""
+    publish_views({name: star.relation(name) for name in (*STAGING_VIEWS, *STAR_TABLES)})
+
+
 def publish_staging_views(spark: SparkSession) -> DataFrame:
     """Create or replace the six staging views over the raw tables currently named in the session.
 

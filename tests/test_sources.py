@@ -123,3 +123,10 @@ def test_strict_build_refuses_to_publish_a_fanned_out_star(spark, scratch_dir):
     strict_ok = os.path.join(scratch_dir, f"star-{uuid.uuid4().hex}")
     build.build_star_schema(spark, raw_tables(spark), strict_ok, strict=True).collect()
     assert publish.current_version(spark, strict_ok, "fact_sales") is not None
+
+
+def test_star_views_answer_sql(spark):
+    star = Star(raw_tables(spark))
+    build.publish_star_views(star)
+    got = spark.sql("SELECT count(*) AS n, sum(price) AS p FROM fact_sales WHERE order_status = 'delivered'").collect()[0]
+    assert got.n == 4 and float(got.p) == 370.0
