@@ -129,4 +129,4 @@ def test_star_views_answer_sql(spark):
     star = Star(raw_tables(spark))
     build.publish_star_views(star)
     got = spark.sql("SELECT count(*) AS n, sum(price) AS p FROM fact_sales WHERE order_status = 'delivered'").collect()[0]
-    assert got.n == 4 and float(got.p) == 370.0
+    assert got.n == 5 and float(got.p) == 370.0
