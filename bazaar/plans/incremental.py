@@ -5,14 +5,17 @@ the orders and people they touch:
 
 - affected orders: ids in the new order, item and review rows, plus orders
   whose buyer id appears in the new buyer rows;
-- affected people: person ids of the new buyer rows.
+- affected people: person ids of the new buyer rows;
+- affected products: ids of new product rows, plus products whose category
+  gets a new translation row;
+- affected sellers: ids of new seller rows.
 
 The facts and the order dimension are recomputed for the affected orders
 only, from the raw tables restricted to them by semi joins, and replace
-those orders' rows; dim_customer is recomputed for the affected people; the
-calendar follows the merged order dimension. Products and sellers are not
-touched by these arrivals. The merged star equals a full rebuild over all
-raw rows, while the work done grows with the arrivals, not with history.
+those orders' rows; dim_customer, dim_product and dim_seller are recomputed
+for their affected keys; the calendar follows the merged order dimension.
+The merged star equals a full rebuild over all raw rows, while the work
+done grows with the arrivals, not with history.
 """
 
 from __future__ import annotations
@@ -22,23 +25,46 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.plans import dimensions, publish
+from bazaar.plans import dimensions, publish, staging
 from bazaar.plans.star import STAR_TABLES, Star
 from bazaar.sources.raw import RawTables
 
 # Raw tables whose new rows the merge accepts.
-ARRIVING_TABLES = ("order_header", "order_items", "order_customers", "order_reviews")
+ARRIVING_TABLES = (
+    "order_header",
+    "order_items",
+    "order_customers",
+    "order_reviews",
+    "products",
+    "sellers",
+    "category_translation",
+)
 
 
 def affected_orders(raw_all: RawTables, new: dict[str, DataFrame]) -> DataFrame:
     """Distinct order ids whose star rows may change with the new rows."""
     ids = [new[t].select("order_id") for t in ("order_header", "order_items", "order_reviews") if t in new]
+    if not ids and "order_customers" not in new:
+        return raw_all.order_header.select("order_id").limit(0)
     if "order_customers" in new:
         buyers = new["order_customers"].select("customer_id").distinct()
         ids.append(raw_all.order_header.join(buyers, on="customer_id", how="left_semi").select("order_id"))
     return reduce(lambda a, b: a.unionByName(b), ids).where(F.col("order_id").isNotNull()).distinct()
 
 
+def affected_products(raw_all: RawTables, new: dict[str, DataFrame]) -> DataFrame | None:
+    """Distinct product ids whose dim_product row may change, or None when no product data arrived."""
+    ids = []
+    if "products" in new:
+        ids.append(new["products"].select("product_id"))
+    if "category_translation" in new:
+        cats = new["category_translation"].select("product_category_name").distinct()
+        ids.append(raw_all.products.join(cats, on="product_category_name", how="left_semi").select("product_id"))
+    if not ids:
+        return None
+    return reduce(lambda a, b: a.unionByName(b), ids).where(F.col("product_id").isNotNull()).distinct()
+
+
 def merge_star(
     spark: SparkSession, current: dict[str, DataFrame], raw_all: RawTables, new: dict[str, DataFrame]
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -71,6 +97,21 @@ def merge_star(
         "dim_product": current["dim_product"],
         "dim_seller": current["dim_seller"],
     }
+    products = affected_products(raw_all, new)
+    if products is not None:
+        their_products = raw_all.products.join(products, on="product_id", how="left_semi")
+        merged["dim_product"] = replace(
+            "dim_product",
+            "product_id",
+            products,
+            dimensions.dim_product(staging.stg_products(their_products, raw_all.category_translation)),
+        )
+    if "sellers" in new:
+        seller_ids = new["sellers"].select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
+        their_sellers = raw_all.sellers.join(seller_ids, on="seller_id", how="left_semi")
+        merged["dim_seller"] = replace(
+            "dim_seller", "seller_id", seller_ids, dimensions.dim_seller(staging.stg_sellers(their_sellers))
+        )
     people = (
         new["order_customers"].select("customer_unique_id").where(F.col("customer_unique_id").isNotNull()).distinct()
         if "order_customers" in new
@@ -81,14 +122,19 @@ def merge_star(
         "dim_customer", "customer_unique_id", people, dimensions.dim_customer(Star(RawTables.from_frames({"order_customers": their_rows})).stg_customers)
     )
     merged["dim_date"] = dimensions.calendar(merged["dim_order"].where(F.col("purchase_date").isNotNull()), "purchase_date")
-    return {t: merged[t] for t in STAR_TABLES}, {"orders": orders, "people": people}
+    keys = {"orders": orders, "people": people}
+    if products is not None:
+        keys["products"] = products
+    if "sellers" in new:
+        keys["sellers"] = seller_ids
+    return {t: merged[t] for t in STAR_TABLES}, keys
 
 
 def merge_into_published(spark: SparkSession, raw_all: RawTables, new: dict[str, DataFrame], target: str) -> DataFrame:
     """Merge new raw rows into the star published under `target` and publish the result.
 
     Returns one row per star table: its row count after the merge and the
-    number of keys (orders, people or days) recomputed for it.
+    number of keys (orders, people, products, sellers or days) recomputed for it.
     """
     current = {t: publish.read_published(spark, target, t) for t in STAR_TABLES}
     merged, keys = merge_star(spark, current, raw_all, new)
@@ -96,17 +142,14 @@ def merge_into_published(spark: SparkSession, raw_all: RawTables, new: dict[str,
     for t in STAR_TABLES:
         publish.write_version(merged[t], target, t, version)
     publish.publish(spark, target, {t: version for t in STAR_TABLES})
-    key_counts = {
-        "orders": keys["orders"].agg(F.count(F.lit(1)).alias("n")),
-        "people": keys["people"].agg(F.count(F.lit(1)).alias("n")),
-    }
+    key_counts = {name: df.agg(F.count(F.lit(1)).alias("n")) for name, df in keys.items()}
+    key_of = {"fact_sales": "orders", "fact_reviews": "orders", "dim_order": "orders", "dim_customer": "people",
+              "dim_product": "products", "dim_seller": "sellers"}
     parts = []
     for t in STAR_TABLES:
         rows = publish.read_published(spark, target, t).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        if t in ("fact_sales", "fact_reviews", "dim_order"):
-            merged_keys = key_counts["orders"]
-        elif t == "dim_customer":
-            merged_keys = key_counts["people"]
+        if key_of.get(t) in key_counts:
+            merged_keys = key_counts[key_of[t]]
         elif t == "dim_date":
             merged_keys = rows.select(F.col("rows").alias("n"))
         else:
