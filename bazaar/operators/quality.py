@@ -47,23 +47,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def quarantine_bad_rows(raw: RawTables) -> DataFrame:
     """One row per raw row and column whose text fails its cast, with the raw value.
 
-    NULL never fails; the empty string does. Duplicate raw rows give duplicate
-    output rows, so the quarantine mirrors the input exactly.
+    NULL never fails; the empty string does. Each table is scanned once: its
+    checked columns are unpivoted into (column, value, fails) cells and the
+    failing cells kept. Duplicate raw rows give duplicate output rows, so the
+    quarantine mirrors the input exactly.
     """
     parts = []
     for table, cols in CHECKED_COLUMNS.items():
         df = raw.table(table)
         key = df.columns[0]
-        for col, rule in cols.items():
-            c = F.col(col).cast("string")
-            parts.append(
-                df.where(_fails(rule, c)).select(
-                    F.lit(table).alias("table_name"),
-                    F.col(key).cast("string").alias("row_key"),
-                    F.lit(col).alias("column_name"),
-                    c.alias("raw_value"),
-                )
+        cells = [
+            F.struct(
+                F.lit(col).alias("column_name"),
+                F.col(col).cast("string").alias("raw_value"),
+                _fails(rule, F.col(col).cast("string")).alias("fails"),
             )
+            for col, rule in cols.items()
+        ]
+        parts.append(
+            df.select(F.col(key).cast("string").alias("row_key"), F.explode(F.array(*cells)).alias("c"))
+            .where(F.col("c.fails"))
+            .select(F.lit(table).alias("table_name"), "row_key", "c.column_name", "c.raw_value")
+        )
     return _union(parts)
 
 
