@@ -122,26 +122,33 @@ def raw_profile(raw: RawTables) -> DataFrame:
 
 
 def duplicate_raw_rows(raw: RawTables) -> DataFrame:
-    """Per raw table: rows, distinct rows, exact duplicates, distinct and repeated first-column keys."""
+    """Per raw table: rows, distinct rows, exact duplicates, distinct and repeated first-column keys.
+
+    Each table is grouped once by all its columns (NULLs equal); partial
+    aggregation folds copies map-side. Row and distinct-row counts come from
+    that grouping, and the key statistics from a second, smaller grouping of
+    its result by the first column.
+    """
     parts = []
     for table in RAW_TABLES:
         df = raw.table(table)
         key = df.columns[0]
-        rows = df.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-        distinct_rows = df.distinct().agg(F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        rows = groups.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
+            F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+        )
         keys = (
-            df.where(F.col(key).isNotNull())
+            groups.where(F.col(key).isNotNull())
             .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.sum("n").alias("kn"))
             .agg(
                 F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
-                F.count(F.when(F.col("n") > 1, F.lit(1))).cast("bigint").alias("repeated_keys"),
+                F.count(F.when(F.col("kn") > 1, F.lit(1))).cast("bigint").alias("repeated_keys"),
             )
         )
         parts.append(
-            rows.crossJoin(distinct_rows)
-            .crossJoin(keys)
-            .select(
+            rows.crossJoin(keys).select(
                 F.lit(table).alias("table_name"),
                 "rows",
                 "distinct_rows",
