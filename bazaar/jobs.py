@@ -302,6 +302,12 @@ def seller_activity_months(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.seller_activity_months(_star(spark, folder).fact_sales)
 
 
+def seller_handling_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and purchase month: orders handed to the carrier and the mean and median handling hours."""
+    s = _star(spark, folder)
+    return sellers.seller_handling_time(s.fact_sales, s.stg_orders)
+
+
 def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase month: sellers with realized sales, revenue, and the share held by the top 1, 10 and 100."""
     return sellers.seller_concentration(_star(spark, folder).fact_sales)

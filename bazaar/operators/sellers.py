@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.dates import month_index
+from bazaar.functions.dates import month_index, seconds_between
 from bazaar.functions.rounding import half_up_mean, half_up_ratio, round_money, zero_money
 from bazaar.plans.rules import is_realized
 from bazaar.plans.star_sql import money_out, ratio_sql, with_star
@@ -134,3 +134,57 @@ FROM (SELECT *, row_number() OVER (PARTITION BY year_month ORDER BY revenue DESC
       FROM (SELECT strftime(date_key, '%Y-%m') AS year_month, seller_key, coalesce(sum(price), 0) AS revenue
             FROM fact_sales WHERE order_status = 'delivered' AND date_key IS NOT NULL GROUP BY 1, 2))
 GROUP BY 1""")
+
+
+def seller_handling_time(fact_sales: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: orders handed to the carrier and the mean and median handling hours.
+
+    Handling time is the order's carrier hand-over minus its approval time.
+    The carrier date is kept per order, so every seller of an order shares it;
+    each (seller, order) counts once. The median is exact (the mean of the two
+    middle values for an even count), from whole-second values.
+    """
+    handled = (
+        stg_orders.where(
+            F.col("is_valid_order")
+            & F.col("order_approved_at").isNotNull()
+            & F.col("order_delivered_carrier_date").isNotNull()
+        )
+        .select(
+            "order_id",
+            seconds_between(F.col("order_delivered_carrier_date"), F.col("order_approved_at")).alias("secs"),
+        )
+        .distinct()
+    )
+    pairs = (
+        fact_sales.where(F.col("date_key").isNotNull())
+        .select("seller_key", "order_id", F.date_format("date_key", "yyyy-MM").alias("year_month"))
+        .distinct()
+    )
+    joined = pairs.join(handled, on="order_id")
+    per_value = joined.groupBy("seller_key", "year_month", "secs").agg(F.count(F.lit(1)).alias("n"))
+    agg = per_value.groupBy("seller_key", "year_month").agg(
+        F.sum("n").cast("bigint").alias("orders"),
+        F.sum(F.col("secs").cast("decimal(38,0)") * F.col("n")).alias("total"),
+        F.percentile(F.col("secs"), 0.5, F.col("n")).alias("median_secs"),
+    )
+    return agg.select(
+        "seller_key",
+        "year_month",
+        "orders",
+        half_up_ratio(F.col("total"), F.col("orders") * 3600, factor=1).alias("avg_handling_hours"),
+        half_up_ratio(F.col("median_secs").cast("decimal(38,1)"), F.lit(3600), factor=1).alias("median_handling_hours"),
+    )
+
+
+SELLER_HANDLING_TIME_SQL = with_star(f"""
+SELECT seller_key, year_month, CAST(count(*) AS BIGINT) AS orders,
+       {ratio_sql('sum(secs)', 'count(*) * 3600', factor=1)} AS avg_handling_hours,
+       {ratio_sql('median(secs)', '3600', factor=1)} AS median_handling_hours
+FROM (SELECT DISTINCT p.seller_key, p.year_month, p.order_id, h.secs
+      FROM (SELECT DISTINCT seller_key, order_id, strftime(date_key, '%Y-%m') AS year_month
+            FROM fact_sales WHERE date_key IS NOT NULL) p
+      JOIN (SELECT DISTINCT order_id, epoch(order_delivered_carrier_date) - epoch(order_approved_at) AS secs
+            FROM valid_orders WHERE order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL) h
+        ON h.order_id = p.order_id)
+GROUP BY 1, 2""")

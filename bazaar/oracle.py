@@ -75,6 +75,7 @@ ORACLE_SQL.update(
         "seller_scorecard": sellers.SELLER_SCORECARD_SQL,
         "seller_activity_months": sellers.SELLER_ACTIVITY_MONTHS_SQL,
         "seller_concentration": sellers.SELLER_CONCENTRATION_SQL,
+        "seller_handling_time": sellers.SELLER_HANDLING_TIME_SQL,
         "review_score_trend": delivery.REVIEW_SCORE_TREND_SQL,
         "zip_centroids": geo.ZIP_CENTROIDS_SQL,
         "geolocation_outliers": geo.GEOLOCATION_OUTLIERS_SQL,
