@@ -308,6 +308,12 @@ def seller_handling_time(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.seller_handling_time(s.fact_sales, s.stg_orders)
 
 
+def seller_review_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and purchase month: delivered orders, reviewed orders and their mean latest review score."""
+    s = _star(spark, folder)
+    return sellers.seller_review_trend(s.fact_sales, s.fact_reviews)
+
+
 def seller_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase month: sellers with realized sales, revenue, and the share held by the top 1, 10 and 100."""
     return sellers.seller_concentration(_star(spark, folder).fact_sales)

@@ -188,3 +188,44 @@ FROM (SELECT DISTINCT p.seller_key, p.year_month, p.order_id, h.secs
             FROM valid_orders WHERE order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL) h
         ON h.order_id = p.order_id)
 GROUP BY 1, 2""")
+
+
+def seller_review_trend(fact_sales: DataFrame, fact_reviews: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered orders, reviewed orders and their mean latest review score.
+
+    Each (seller, order) counts once with its order's single score, so an
+    order with many items of one seller is not weighted up; an order with two
+    sellers counts for both. Spots sellers whose satisfaction is slipping.
+    """
+    pairs = (
+        fact_sales.where(is_realized() & F.col("date_key").isNotNull())
+        .select("seller_key", "order_id", F.date_format("date_key", "yyyy-MM").alias("year_month"))
+        .distinct()
+    )
+    scores = fact_reviews.select("order_id", "review_score").distinct()
+    agg = (
+        pairs.join(scores, on="order_id", how="left")
+        .groupBy("seller_key", "year_month")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("orders"),
+            F.count("review_score").cast("bigint").alias("reviewed_orders"),
+            F.sum("review_score").alias("s"),
+        )
+    )
+    return agg.select(
+        "seller_key",
+        "year_month",
+        "orders",
+        "reviewed_orders",
+        half_up_mean(F.col("s"), F.col("reviewed_orders")).alias("avg_review_score"),
+    )
+
+
+SELLER_REVIEW_TREND_SQL = with_star(f"""
+SELECT p.seller_key, p.year_month, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(r.review_score) AS BIGINT) AS reviewed_orders,
+       {ratio_sql('sum(r.review_score)', 'count(r.review_score)', factor=1)} AS avg_review_score
+FROM (SELECT DISTINCT seller_key, order_id, strftime(date_key, '%Y-%m') AS year_month
+      FROM fact_sales WHERE order_status = 'delivered' AND date_key IS NOT NULL) p
+LEFT JOIN (SELECT DISTINCT order_id, review_score FROM fact_reviews) r ON r.order_id = p.order_id
+GROUP BY 1, 2""")

@@ -76,6 +76,7 @@ ORACLE_SQL.update(
         "seller_activity_months": sellers.SELLER_ACTIVITY_MONTHS_SQL,
         "seller_concentration": sellers.SELLER_CONCENTRATION_SQL,
         "seller_handling_time": sellers.SELLER_HANDLING_TIME_SQL,
+        "seller_review_trend": sellers.SELLER_REVIEW_TREND_SQL,
         "review_score_trend": delivery.REVIEW_SCORE_TREND_SQL,
         "zip_centroids": geo.ZIP_CENTROIDS_SQL,
         "geolocation_outliers": geo.GEOLOCATION_OUTLIERS_SQL,

@@ -7,6 +7,7 @@ import pytest
 from bazaar import jobs
 
 SCHEMAS = {
+    "seller_review_trend": "seller_key string, year_month string, orders bigint, reviewed_orders bigint, avg_review_score double",
     "seller_handling_time": "seller_key string, year_month string, orders bigint, avg_handling_hours double, median_handling_hours double",
     "stg_orders": "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz, is_valid_order boolean",
     "stg_order_items": "order_id string, order_item_id bigint, product_id string, seller_id string, price decimal(38,9), freight_value decimal(38,9)",
