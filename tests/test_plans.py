@@ -63,3 +63,26 @@ def test_same_answer_after_repartitioning_inputs(spark, data_dir):
     )
     for name in checks.CHECKS:
         assert_same_rows(checks.run_check(name, plain).collect(), checks.run_check(name, shuffled).collect())
+
+
+def test_items_are_shuffled_once_when_nothing_is_broadcast(spark, data_dir):
+    before = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = _plan(jobs.fact_sales(spark, f"{data_dir}/sf0.001"))
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    lines = plan.splitlines()
+    scans = [i for i, line in enumerate(lines) if "order_items.parquet" in line]
+    assert len(scans) == 1
+    depth = len(lines[scans[0]]) - len(lines[scans[0]].lstrip(" :+-"))
+    above = []
+    for line in reversed(lines[: scans[0]]):
+        d = len(line) - len(line.lstrip(" :+-"))
+        if d < depth:
+            above.append(line.strip(" :+-"))
+            depth = d
+    exchanges = [a for a in above if a.startswith("Exchange")]
+    assert len(exchanges) == 1 and "order_id" in exchanges[0]
