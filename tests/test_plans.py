@@ -30,8 +30,9 @@ def test_items_scan_reads_only_needed_columns(spark, data_dir):
     assert items_scans and all("shipping_limit_date" not in line for line in items_scans)
 
 
-def test_top_sellers_limit_runs_before_the_shuffle(spark, data_dir):
-    plan = _plan(jobs.top_sellers_by_state(spark, f"{data_dir}/sf0.001"))
+@pytest.mark.parametrize("name", ["top_sellers_by_state", "seller_concentration"])
+def test_top_n_limit_runs_before_the_shuffle(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     assert "WindowGroupLimit" in plan
 
 
