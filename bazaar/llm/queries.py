@@ -6,10 +6,12 @@ and labels.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.decontamination import contamination
+from bazaar.llm.html_text import extract_main_text
+from bazaar.llm.language import identify_language, language_profiles
 from bazaar.llm.mixing import mix_sources
 from bazaar.llm.quality import MEASURES, judge_quality
 from bazaar.llm.sharding import shard_of, shuffle_into_shards
@@ -21,6 +23,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(id_col: str, folds: int) -> Column:
+    """A fixed fold from 0 of each row, by the CRC-32 of its id as text."""
+    return F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit(""))) % folds
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a 3:1:2 mix of one and a half times the corpus takes from each document."""
     mixed = mix_sources(_table(spark, folder, "documents"))
@@ -67,3 +74,16 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures of every document and whether the certified rules keep it."""
     judged = judge_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return judged.select("doc_id", *MEASURES, "base_failed", "kept")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text of every web page."""
+    texts = extract_main_text(_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document; one fold of four is kept out of the profiles."""
+    docs = _table(spark, folder, "documents")
+    found = identify_language(docs, language_profiles(docs.filter(_fold("doc_id", 4) != 2)))
+    return found.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
