@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bazaar.llm.decontamination import contamination
 from bazaar.llm.html_text import extract_main_text
 from bazaar.llm.language import identify_language, language_profiles
+from bazaar.llm.licenses import scan_licenses
 from bazaar.llm.mixing import mix_sources
 from bazaar.llm.quality import MEASURES, judge_quality
 from bazaar.llm.sharding import shard_of, shuffle_into_shards
@@ -87,3 +88,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     found = identify_language(docs, language_profiles(docs.filter(_fold("doc_id", 4) != 2)))
     return found.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    found = scan_licenses(_table(spark, folder, "documents"))
+    both = F.array_sort(F.array_distinct(F.concat("phrase_labels", "notice_labels")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(both, ",").alias("labels"),
+        "score",
+    )
