@@ -13,6 +13,7 @@ from bazaar.llm.decontamination import contamination
 from bazaar.llm.html_text import extract_main_text
 from bazaar.llm.language import identify_language, language_profiles
 from bazaar.llm.licenses import scan_licenses
+from bazaar.llm.line_dedup import without_repeated_lines
 from bazaar.llm.mixing import mix_sources
 from bazaar.llm.quality import MEASURES, judge_quality
 from bazaar.llm.sharding import shard_of, shuffle_into_shards
@@ -104,3 +105,8 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(both, ",").alias("labels"),
         "score",
     )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that match an earlier line, and those lines' numbers."""
+    return without_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "removed_lines", "text")
