@@ -15,6 +15,7 @@ from bazaar.llm.language import identify_language, language_profiles
 from bazaar.llm.licenses import scan_licenses
 from bazaar.llm.line_dedup import without_repeated_lines
 from bazaar.llm.mixing import mix_sources
+from bazaar.llm.ngram_lm import score_texts
 from bazaar.llm.quality import MEASURES, judge_quality
 from bazaar.llm.sharding import shard_of, shuffle_into_shards
 from bazaar.llm.simhash import near_duplicates
@@ -110,3 +111,10 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the lines that match an earlier line, and those lines' numbers."""
     return without_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "removed_lines", "text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; one fold of five is kept out of the training."""
+    fold = _fold("doc_id", 5)
+    scored = score_texts(_table(spark, folder, "documents"), fold != 1)
+    return scored.select("doc_id", (fold == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
