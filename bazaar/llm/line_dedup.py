@@ -7,14 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaar.llm.text import broadcast_if_small, lower_ascii, row_key, stored, words
+from bazaar.llm.text import broadcast_if_small, row_key, stored, words
 
 # Words are counted in 2**16 hash buckets; the counts order words by rarity.
 BUCKET_BITS = 16
 # A word's key is its rarity level in the upper 8 bits and its hash in the others.
 HASH_BITS = 56
-# Two similar lines must share so many of their rarest words.
-SHARED = 3
 
 
 def word_rarity(docs: DataFrame, text_col: str = "text") -> list[int]:
@@ -24,7 +22,7 @@ def word_rarity(docs: DataFrame, text_col: str = "text") -> list[int]:
     Any fixed order of words gives the same matches. This one puts rare words
     first, so that few lines share them.
     """
-    stands = docs.select(F.explode(words(lower_ascii(F.col(text_col)))).alias("word"))
+    stands = docs.select(F.explode(words(F.lower(text_col))).alias("word"))
     counts = stands.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
     level = {r["bucket"]: int(4 * math.log2(r["count"] + 1)) for r in counts}
     return [min(level.get(b, 0), 127) for b in range(1 << BUCKET_BITS)]
@@ -34,21 +32,30 @@ def _bucket(token: Column) -> Column:
     return F.shiftrightunsigned(token, 64 - BUCKET_BITS).cast("int")
 
 
-def line_sets(docs: DataFrame, rarity: list[int], least_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every line with at least least_words distinct words: place, set (a hash), tokens (rare first)."""
+def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every line, lower-cased, with its place: (no_id, doc_id, k1, k2, line)."""
+    k1, k2 = row_key(F.col(id_col), F.col(text_col))
+    lines = docs.select(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("doc_id"), k1.alias("k1"), k2.alias("k2"), F.posexplode(F.split(F.lower(text_col), "\n")).alias("line", "text"))
+    return lines.select(F.struct("no_id", "doc_id", "k1", "k2", "line").alias("place"), "text")
+
+
+def line_sets(lines: DataFrame, rarity: list[int], least_words: int) -> DataFrame:
+    """The word sets of lines with at least least_words distinct words: place, set (a hash), tokens (rare first)."""
     levels = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<bigint>")
 
     def key(word: Column) -> Column:
         token = F.xxhash64(word)
         return F.shiftleft(F.get(levels, _bucket(token)), HASH_BITS).bitwiseOR(token.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
 
-    k1, k2 = row_key(F.col(id_col), F.col(text_col))
-    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("doc_id"), k1.alias("k1"), k2.alias("k2"))
-    lines = docs.select(place.alias("document"), F.posexplode(F.split(lower_ascii(F.col(text_col)), "\n")).alias("line", "text"))
-    sets = lines.select("document", "line", F.sort_array(F.array_distinct(F.transform(words(F.col("text")), key))).alias("tokens"))
-    return sets.filter(F.size("tokens") >= least_words).select(
-        F.struct("document.*", "line").alias("place"), F.xxhash64("tokens").alias("set"), "tokens"
-    )
+    tokens = F.sort_array(F.array_distinct(F.transform(words(F.col("text")), key)))
+    # Short lines go while exploding: a filter would be moved below and compute the tokens twice.
+    sets = lines.select("place", F.explode(F.filter(F.array(tokens), lambda t: F.size(t) >= least_words)).alias("tokens"))
+    return sets.select("place", F.xxhash64("tokens").alias("set"), "tokens")
+
+
+def _short(token: Column) -> Column:
+    """Half of a token's bits. Words that share them only bring up more pairs to compare."""
+    return (token.bitwiseAND(0xFFFFFFFF) - (1 << 31)).cast("int")
 
 
 def _needed(a: Column, b: Column, similarity: float) -> Column:
@@ -56,25 +63,31 @@ def _needed(a: Column, b: Column, similarity: float) -> Column:
     return F.ceil((a + b) * (similarity / (1 + similarity)) - 1e-9)
 
 
+def _parity(tokens: Column) -> Column:
+    """64 bits, each set if an odd number of the set's words falls on it.
+
+    The bits in which two sets differ are no more than the words that only one
+    of them has.
+    """
+    return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
+
+
 def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of distinct sets that may be similar; none that is similar is missing.
 
-    sets has set, size and first, the rarest words. Sets are joined on those
-    words if their sizes fit and enough words can follow on both sides, and
-    kept if they share as many of them as similar sets must.
+    sets has set, size, parity and first, the rarest words. Sets are joined on
+    those words if their sizes fit, if enough words follow on both sides, and
+    if their parities differ in few enough bits.
     """
-    listed = sets.select("set", "size", F.posexplode("first").alias("at", "token"))
-    a = listed.select("token", *[F.col(c).alias(f"a_{c}") for c in ("set", "size", "at")])
-    b = listed.select("token", *[F.col(c).alias(f"b_{c}") for c in ("set", "size", "at")])
+    listed = sets.select("set", "size", "parity", F.posexplode("first").alias("at", "token"))
+    a, b = (listed.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("set", "size", "parity", "at")]) for side in "ab")
     needed = _needed(F.col("a_size"), F.col("b_size"), similarity)
     ordered = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_set") < F.col("b_set")))
     sizes = F.col("a_size") >= F.ceil(F.col("b_size") * similarity - 1e-9)
     # Words shared so far, this one included, and those that can still follow.
     reach = F.least("a_at", "b_at") + F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    met = a.join(b, "token").filter(ordered & sizes & (reach >= needed))
-    pairs = met.groupBy("a_set", "b_set", "a_size", "b_size").agg(F.count("*").alias("n"), F.min("a_at").alias("a_at"), F.min("b_at").alias("b_at"))
-    follow = F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    return pairs.filter((F.col("n") >= F.least(F.lit(SHARED), needed)) & (follow >= needed)).select(F.col("a_set").alias("a"), F.col("b_set").alias("b"))
+    apart = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= F.col("a_size") + F.col("b_size") - 2 * needed
+    return a.join(b, "token").filter(ordered & sizes & (reach >= needed) & apart).select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct()
 
 
 def repeated_lines(
@@ -89,21 +102,18 @@ def repeated_lines(
     headings, never match. Rows equal in id and text count as one document.
     """
     rarity = word_rarity(docs, text_col)
-    lines = line_sets(docs, rarity, least_words, id_col, text_col)
-    own_need = F.ceil(F.size("tokens") * similarity - 1e-9)
-    first = F.slice("tokens", 1, (F.size("tokens") - own_need + F.least(own_need, F.lit(SHARED))).cast("int"))
-    placed = stored(lines.select("place", "set", F.size("tokens").alias("size"), first.alias("first")), "line-sets")
-    sets = stored(placed.groupBy("set").agg(F.min("place").alias("earliest"), F.count("*").alias("n"), F.first("size").alias("size"), F.first("first").alias("first")), "distinct-lines")
-    pairs = stored(similar_sets(sets, similarity), "line-pairs")
-
-    # Full sets are read again only for the first line of each set in a pair.
+    lines = line_sets(text_lines(docs, id_col, text_col), rarity, least_words)
+    # Similar sets share one of these: so few words can be missing.
+    first = F.slice("tokens", 1, (F.size("tokens") - F.ceil(F.size("tokens") * similarity - 1e-9) + 1).cast("int"))
+    placed = stored(lines.select("place", "set", F.struct(F.size("tokens").alias("size"), _parity(F.col("tokens")).alias("parity"), F.transform(first, _short).alias("first")).alias("words")), "line-sets")
+    sets = stored(placed.groupBy("set").agg(F.min("place").alias("earliest"), F.count("*").alias("n"), F.first("words").alias("words")), "distinct-lines")
+    pairs = stored(similar_sets(sets.select("set", "words.*"), similarity), "line-pairs")
+
+    # Full sets are read again, only for the first line of each set in a pair.
     paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "earliest"), "set"), "paired-lines")
-    holders = paired.select("earliest.k1", "earliest.k2").distinct()
-    k1, k2 = row_key(F.col(id_col), F.col(text_col))
-    again = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), k1.alias("k1"), k2.alias("k2")).join(
-        broadcast_if_small(holders, paired.count()), ["k1", "k2"], "left_semi"
-    )
-    full = line_sets(again, rarity, least_words, "id", "text").join(paired, ["set"]).filter("place = earliest").select("set", "earliest", "tokens").dropDuplicates(["set"])
+    firsts = paired.select(F.col("earliest").alias("place"))
+    again = text_lines(docs, id_col, text_col).join(broadcast_if_small(firsts, paired.count()), "place", "left_semi")
+    full = line_sets(again, rarity, least_words).dropDuplicates(["set"]).withColumnRenamed("place", "earliest")
     full = stored(full, "paired-tokens")
     a = full.select(F.col("set").alias("a"), F.col("tokens").alias("a_tokens"), F.col("earliest").alias("a_place"))
     b = full.select(F.col("set").alias("b"), F.col("tokens").alias("b_tokens"), F.col("earliest").alias("b_place"))

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,10 @@ from bazaar.llm.text import row_key, stored
 HISTORY_SHARE = 2.0**-18
 # Tokens a trie shard is built from, and scored with, in one task.
 SHARD_TOKENS = 4_000_000
+# Bytes of text that a task tokenizes at a time.
+SLICE_BYTES = 8 << 20
+# Histories are numbered below 2**18; one more number stands for none.
+HISTORY_BITS = 19
 # Log10 probabilities from 0 to -16 in 16-bit steps.
 STEP = 16 / 65535
 # Ends every text; no word holds a line break.
@@ -77,6 +82,15 @@ def tokenize(texts: pa.Array) -> Tokens:
     return Tokens(np.append(hashes, END), all_words, all_texts, first)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut into runs of rows with about SLICE_BYTES of text; one text is never cut."""
+    for b in batches:
+        sizes = pc.fill_null(pc.binary_length(b.column("text")), 0).to_numpy().astype(np.int64)
+        at = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+        for lo, hi in zip(at, np.append(at[1:], b.num_rows)):
+            yield b.slice(lo, hi - lo)
+
+
 def _history(tokens: Tokens, known: Histories) -> tuple[np.ndarray, np.ndarray]:
     """For each token the places of its one-word and two-word histories, or NONE.
 
@@ -93,14 +107,23 @@ def _history(tokens: Tokens, known: Histories) -> tuple[np.ndarray, np.ndarray]:
     return one, two
 
 
-def _spread(tokens: Tokens, one: np.ndarray, known: Histories, shards: int) -> np.ndarray:
-    """Each token's shard: by its word, and for a frequent word also by the word before."""
-    frequent = known.find(known.words, tokens.words) >= 0
-    mixed = tokens.words[tokens.word] + np.where(frequent[tokens.word], one + 1, 0).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+def _shard_of(word: np.ndarray, frequent: np.ndarray, one: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of a word; that of a frequent word depends on the word before too."""
+    mixed = word + np.where(frequent, one + 1, 0).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return ((mixed >> np.uint64(33)) % np.uint64(shards)).astype(np.int64)
 
 
+def _one_key(word: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Word number and both histories in one sortable integer."""
+    return (word.astype(np.int64) << (2 * HISTORY_BITS)) | ((one.astype(np.int64) + 1) << HISTORY_BITS) | (two + 1)
+
+
+def _parts_of(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    least = (1 << HISTORY_BITS) - 1
+    return key >> (2 * HISTORY_BITS), ((key >> HISTORY_BITS) & least) - 1, (key & least) - 1
+
+
 def _squeeze(a: np.ndarray) -> bytes:
     return pa.compress(a.tobytes(), codec="zstd", asbytes=True)
 
@@ -120,7 +143,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
     """word (hash) and n over all texts, END included."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             t = tokenize(b.column("text"))
             n = np.bincount(t.word, minlength=len(t.words))
             used = n > 0
@@ -137,7 +160,7 @@ def _count_pairs(texts: DataFrame, known: Histories, share: float) -> DataFrame:
     size = len(known.words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             t = tokenize(b.column("text"))
             if len(known.pairs):
                 two = _history(t, known)[1]
@@ -155,41 +178,47 @@ def _count_pairs(texts: DataFrame, known: Histories, share: float) -> DataFrame:
     return texts.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-EVENTS = "shard int, part int, events bigint, keys bigint, word binary, one binary, two binary, run binary, n_texts bigint, text binary, k1 binary, k2 binary"
+EVENTS = "shard int, part int, events bigint, keys bigint, word binary, one binary, two binary, run binary, slice string, text binary, k1 binary, k2 binary"
 
 
 def _events(docs: DataFrame, known: Histories, shards: int, parts: list[int] | None) -> DataFrame:
     """Tokens of each batch, sent to the shards of their words as sorted, packed columns.
 
     parts is None for training counts. For scoring it has the number of tasks
-    that share each shard, and every event keeps its text.
+    that share each shard. Every event then keeps its text's number in the
+    slice, and one row of the slice has the keys of its texts.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, b in enumerate(batches):
+        for number, b in enumerate(slices(batches)):
             t = tokenize(b.column("text"))
-            one, two = _history(t, known)
-            shard = _spread(t, one, known, shards)
-            word = t.words[t.word]
-            order = np.lexsort((t.text, two, one, word, shard) if parts else (two, one, word, shard))
-            keys = [shard[order], word[order], one[order], two[order]]
-            starts = _runs(*keys)
-            bounds = np.searchsorted(keys[0], np.arange(shards + 1))
+            key = _one_key(t.word, *_history(t, known))
+            order = np.argsort(key) if parts else None
+            key = np.sort(key) if order is None else key[order]
+            starts = _runs(key)
+            run = np.diff(np.append(starts, len(key)))
+            number_of, one, two = _parts_of(key[starts])
+            shard = _shard_of(t.words[number_of], (known.find(known.words, t.words) >= 0)[number_of], one, shards)
+            by_shard = np.argsort(shard, kind="stable")
+            shard, run = shard[by_shard], run[by_shard]
+            word, one, two = t.words[number_of[by_shard]], one[by_shard].astype(np.int32), two[by_shard].astype(np.int32)
+            events = np.concatenate([[0], np.cumsum(run)])
+            if parts:  # the texts of all events in the new order
+                text = t.text[order[np.arange(len(key)) + np.repeat(starts[by_shard] - events[:-1], run)]].astype(np.int32)
+            name = f"{TaskContext.get().partitionId()}-{number}"
+            bounds = np.append(_runs(shard), len(shard))
             rows = []
-            for s in range(shards):
-                lo, hi = bounds[s], bounds[s + 1]
-                if lo == hi:
-                    continue
-                own = starts[np.searchsorted(starts, lo) : np.searchsorted(starts, hi)]
-                columns = [_squeeze(keys[1][own]), _squeeze(keys[2][own].astype(np.int32)), _squeeze(keys[3][own].astype(np.int32)), _squeeze(np.diff(np.append(own, hi)).astype(np.int32))]
-                texts = [0, b"", b"", b""]
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                s = int(shard[lo])
+                columns = [_squeeze(x[lo:hi]) for x in (word, one, two, run.astype(np.int32))]
+                texts = [name, b"", b"", b""]
                 if parts:
-                    met, local = np.unique(t.text[order[lo:hi]], return_inverse=True)
-                    texts = [len(met), _squeeze(local.astype(np.int32)), _squeeze(b.column("k1").to_numpy()[met]), _squeeze(b.column("k2").to_numpy()[met])]
-                part = int(b.column("k1")[0].as_py() + number) % parts[s] if parts else 0
-                rows.append([s, part, int(hi - lo), len(own), *columns, *texts])
-            fields = ["shard", "part", "events", "keys", "word", "one", "two", "run", "n_texts", "text", "k1", "k2"]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4, pa.int64(), *[pa.binary()] * 3]
+                    keys = [_squeeze(b.column(c).to_numpy()) for c in ("k1", "k2")] if not rows else [b"", b""]
+                    texts = [name, _squeeze(text[events[lo] : events[hi]]), *keys]
+                part = (b.column("k1")[0].as_py() + number) % parts[s] if parts else 0
+                rows.append([s, part, int(events[hi] - events[lo]), int(hi - lo), *columns, *texts])
+            fields = ["shard", "part", "events", "keys", "word", "one", "two", "run", "slice", "text", "k1", "k2"]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4, pa.string(), *[pa.binary()] * 3]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=fields)
 
     return docs.mapInArrow(send, EVENTS)
@@ -222,8 +251,11 @@ def _build(blobs: pa.Table, known: Histories, n: int, v: int, prior: float) -> b
     """One shard's trie from its counts: words, then one-word, then two-word histories."""
     read = [_read(blobs, i) for i in range(len(blobs))]
     word, one, two, run = (np.concatenate([r[i] for r in read]) for i in range(4))
-    order = np.lexsort((two, one, word))
-    word, one, two, run = word[order], one[order], two[order], run[order].astype(np.int64)
+    names, number = np.unique(word, return_inverse=True)
+    key = _one_key(number, one, two)
+    order = np.argsort(key)
+    number, one, two = _parts_of(key[order])
+    word, run = names[number], run[order].astype(np.int64)
 
     at = _runs(word)
     words, counts = word[at], np.add.reduceat(run, at)
@@ -350,33 +382,37 @@ def score_texts(
     empty = pack(encode(none, "word") | encode(none, "count") | _level(none, none, 0, "one") | _level(none, none, 0, "two") | {"one.p": _code(none), "two.p": _code(none)})
 
     def score(blobs: pa.Table, trie: pa.Table) -> pa.Table:
-        found = {c: [] for c in ("k1", "k2", "n_tokens", "n_known", "base_score", "score")}
         data = trie.column("trie")[0].as_py() if len(trie) and trie.column("trie")[0].is_valid else empty
         with tempfile.TemporaryFile() as file:
             file.write(data)
             file.flush()
             model = Trie(mmap(file.fileno(), 0, access=ACCESS_READ), known, n, v, prior)
+        sums, width = [], []
         for i in range(len(blobs)):
             word, one, two, run = _read(blobs, i)
-            size = blobs.column("n_texts")[i].as_py()
             text = _restore(blobs.column("text")[i], blobs.column("events")[i].as_py(), np.int32)
             counts, base, log_p = model.score(word, one.astype(np.int64), two.astype(np.int64))
+            totals = np.stack([np.bincount(text), *(np.bincount(text, np.repeat(x, run)) for x in (counts > 0, base, log_p))])
+            sums.append(_squeeze(totals.astype(float)))
+            width.append(totals.shape[1])
+        return pa.table({"slice": blobs.column("slice"), "width": pa.array(width, pa.int64()), "sums": pa.array(sums, pa.binary()), "k1": blobs.column("k1"), "k2": blobs.column("k2")})
+
+    def add(parts: pa.Table) -> pa.Table:
+        width = parts.column("width").to_pylist()
+        size = max(width)  # every text has an end token in some shard
+        total, keys = np.zeros((4, size)), {}
+        for i, w in enumerate(width):
+            total[:, :w] += _restore(parts.column("sums")[i], 4 * w, np.float64).reshape(4, w)
             for name, kind in (("k1", np.int64), ("k2", np.int32)):
-                found[name].append(_restore(blobs.column(name)[i], size, kind))
-            found["n_tokens"].append(np.bincount(text, minlength=size))
-            for name, x in (("n_known", counts > 0), ("base_score", base), ("score", log_p)):
-                found[name].append(np.bincount(text, np.repeat(x, run), size))
-        joined = {c: np.concatenate(x) if x else none for c, x in found.items()}
-        return pa.table({"k1": joined["k1"].astype(np.int64), "k2": joined["k2"].astype(np.int32), "n_tokens": joined["n_tokens"].astype(np.int64), "n_known": joined["n_known"].astype(np.int64), "base_score": joined["base_score"].astype(float), "score": joined["score"].astype(float)})
+                if parts.column(name)[i].as_py():
+                    keys[name] = _restore(parts.column(name)[i], size, kind)
+        return pa.table({**keys, "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64), "base_score": total[2], "score": total[3]})
 
     sent = _events(texts, known, shards, parts).groupBy("shard", "part")
     models = copies.join(tries, "shard", "left").groupBy("shard", "part")
-    sums = sent.cogroup(models).applyInArrow(score, "k1 bigint, k2 int, n_tokens bigint, n_known bigint, base_score double, score double")
-    by_text = sums.groupBy("k1", "k2").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-    # Rows equal in id and text were summed together.
-    rows = docs.select(F.col(id_col).alias("doc_id"), k1.alias("k1"), k2.alias("k2")).groupBy("k1", "k2").agg(F.first("doc_id").alias("doc_id"), F.count("*").alias("rows"))
-    each = rows.join(by_text, ["k1", "k2"]).select("*", F.explode(F.sequence(F.lit(1).cast("long"), "rows")))
-    return each.select(
-        "doc_id", *[F.expr(f"{c} div rows").alias(c) for c in ("n_tokens", "n_known")], F.lit(n).cast("long").alias("train_tokens"),
-        *[(F.col(c) / F.col("rows")).alias(c) for c in ("base_score", "score")],
+    sums = sent.cogroup(models).applyInArrow(score, "slice string, width bigint, sums binary, k1 binary, k2 binary")
+    scored = sums.groupBy("slice").applyInArrow(add, "k1 bigint, k2 int, n_tokens bigint, n_known bigint, base_score double, score double")
+    rows = docs.select(F.col(id_col).alias("doc_id"), k1.alias("k1"), k2.alias("k2"))
+    return rows.join(scored.dropDuplicates(["k1", "k2"]), ["k1", "k2"]).select(
+        "doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
     )
