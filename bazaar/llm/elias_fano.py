@@ -71,6 +71,9 @@ class Sequence:
         ones = np.bitwise_count(self.high).astype(np.int64)
         self.ones = np.concatenate([[0], np.cumsum(ones)])
         self.zeros = np.arange(len(self.ones)) * 8 - self.ones
+        # The byte of each set and each clear bit, so that no search is needed.
+        at = np.arange(len(self.high), dtype=np.int32)
+        self.one_byte, self.zero_byte = np.repeat(at, ones), np.repeat(at, 8 - ones)
         self.select = _select_table()
 
     def _lows(self, i: np.ndarray) -> np.ndarray:
@@ -86,16 +89,16 @@ class Sequence:
 
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
         """The values at the places i."""
-        byte = np.searchsorted(self.ones, i, "right") - 1
-        place = byte * 8 + self.select[self.high[byte], i - self.ones[byte]]
+        byte = self.one_byte[i]
+        place = byte.astype(np.int64) * 8 + self.select[self.high[byte], i - self.ones[byte]]
         return ((place - i).astype(np.uint64) << np.uint64(self.bits)) | self._lows(i)
 
     def _before(self, upper: np.ndarray) -> np.ndarray:
         """How many values have smaller upper bits than `upper`."""
         last = int(self.zeros[-1])
         k = np.clip(upper - 1, 0, max(last - 1, 0))  # the zero that ends the bucket before
-        byte = np.minimum(np.searchsorted(self.zeros, k, "right") - 1, len(self.high) - 1)
-        place = byte * 8 + self.select[~self.high[byte], k - self.zeros[byte]]
+        byte = self.zero_byte[k] if last else np.zeros(len(k), np.int64)
+        place = byte.astype(np.int64) * 8 + self.select[~self.high[byte], k - self.zeros[byte]]
         return np.where(upper <= 0, 0, np.where(upper > last, self.n, np.minimum(place - k, self.n)))
 
     def successor(self, x: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

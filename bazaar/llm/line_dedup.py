@@ -140,8 +140,10 @@ def without_repeated_lines(
     """
     found = repeated_lines(docs, similarity=similarity, least_words=least_words, id_col=id_col, text_col=text_col)
     gone = stored(found.groupBy("place.k1", "place.k2").agg(F.sort_array(F.collect_set("place.line")).alias("removed")), "removed-lines")
+    numbers = gone.agg(F.coalesce(F.sum(F.size("removed")), F.lit(0)).alias("n")).first()["n"]
     k1, k2 = row_key(F.col(id_col), F.col(text_col))
-    rows = docs.select(F.struct("*").alias("document"), k1.alias("k1"), k2.alias("k2")).join(gone, ["k1", "k2"], "left")
+    keyed = docs.select(F.struct("*").alias("document"), k1.alias("k1"), k2.alias("k2"))
+    rows = keyed.join(broadcast_if_small(gone, numbers), ["k1", "k2"], "left")
     lines = rows.select("document", "removed", F.when(F.col("removed").isNotNull(), F.split(F.col("document")[text_col], "\n")).alias("lines"))
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
     text = F.when(F.col("removed").isNull(), F.col("document")[text_col]).otherwise(F.array_join(F.transform(left, lambda i: F.get("lines", i)), "\n"))

@@ -103,7 +103,9 @@ def _history(tokens: Tokens, known: Histories) -> tuple[np.ndarray, np.ndarray]:
     one[tokens.first] = place[-1]
     before = np.concatenate([[NONE], one[:-1]])
     before[tokens.first] = NONE
-    two = known.find(known.pairs, np.where((one >= 0) & (before >= 0), one * len(known.words) + before, -1))
+    two = np.full(len(one), NONE, np.int64)
+    both = np.flatnonzero((one >= 0) & (before >= 0))
+    two[both] = known.find(known.pairs, one[both] * len(known.words) + before[both])
     return one, two
 
 

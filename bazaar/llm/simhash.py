@@ -110,9 +110,9 @@ def near_duplicates(
 ) -> DataFrame:
     """Groups of documents whose fingerprints are linked: one row per input row.
 
-    Columns: doc_id, k1 and k2 (the row's key), fingerprint and component_id,
-    the smallest doc_id reachable over links of at most max_bits differing
-    bits. Null and empty texts share fingerprint 0 and so a group. Null ids are
+    Columns: doc_id, k1 and k2 (the row's key), fingerprint, group (the group's
+    smallest fingerprint) and component_id, the smallest doc_id reachable over
+    links of at most max_bits differing bits. Null and empty texts share fingerprint 0 and so a group. Null ids are
     passed over for component_id, which is null only in a group without ids.
     """
     marks = stored(fingerprints(docs, shingle_words, id_col, text_col), "simhash-marks")
@@ -121,8 +121,8 @@ def near_duplicates(
     least = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     labelled = least.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = labelled.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of = labelled.join(groups, "root").select("fingerprint", "component_id")
-    return marks.join(of, "fingerprint").select("doc_id", "k1", "k2", "fingerprint", "component_id")
+    of = labelled.join(groups, "root").select("fingerprint", F.col("root").alias("group"), "component_id")
+    return marks.join(of, "fingerprint").select("doc_id", "k1", "k2", "fingerprint", "group", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
@@ -134,9 +134,7 @@ def without_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col
     found = near_duplicates(docs, id_col=id_col, text_col=text_col, shingle_words=shingle_words, max_bits=max_bits)
     grouped = stored(found, "simhash-groups")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "k1", "k2")
-    # A group without any id has a null label: its fingerprint then tells such groups apart well enough.
-    label = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("own"))
-    kept = grouped.groupBy(label.alias("label")).agg(F.min(order).alias("o")).select("o.k1", "o.k2")
+    kept = grouped.groupBy("group").agg(F.min(order).alias("o")).select("o.k1", "o.k2")
     repeats = stored(kept.join(grouped.select("k1", "k2"), ["k1", "k2"]).groupBy("k1", "k2").count(), "simhash-kept")
 
     k1, k2 = row_key(F.col(id_col), F.col(text_col))
