@@ -1,7 +1,12 @@
 """Command line: run one job over a folder of raw tables.
 
     python -m bazaar list
-    python -m bazaar run JOB FOLDER [--show N] [--output PATH]
+    python -m bazaar build FOLDER TARGET --shared DIR [--strict]
+    python -m bazaar run JOB FOLDER [--star TARGET] [--shared DIR] [--show N] [--output PATH]
+
+`build` builds the star from the raw tables, checks it and publishes it under
+TARGET, replacing the last one. With --star, `run` reads that star instead of
+building its own. DIR is a folder that every executor can reach.
 
 `run` prints the first N rows (20 by default) or, with --output, writes the
 whole result as Parquet to PATH (a new folder).
@@ -15,6 +20,10 @@ import inspect
 import sys
 
 from bazaar import jobs
+from bazaar.plans.build import build_star_schema
+from bazaar.plans.publish import read_published
+from bazaar.session import STAR_CONF
+from bazaar.sources.raw import RawTables
 
 
 def job_names() -> list[str]:
@@ -31,6 +40,13 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     run.add_argument("folder", help="folder holding <table>.parquet for each raw table")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--output", help="write the whole result as Parquet to this new folder")
+    run.add_argument("--star", help="read the star published here")
+    build = sub.add_parser("build", help="build, check and publish the star")
+    build.add_argument("folder", help="folder holding <table>.parquet for each raw table")
+    build.add_argument("target", help="folder of the published star")
+    build.add_argument("--strict", action="store_true", help="publish nothing if a check fails")
+    for command in (run, build):
+        command.add_argument("--shared", help="folder for intermediate tables, unless the session sets spark.checkpoint.dir")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -42,7 +58,13 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     if spark is None:
         from bazaar.session import build_session
 
-        spark = build_session(app_name=f"bazaar-{args.job}")
+        spark = build_session(app_name=f"bazaar-{args.command}", shared_folder=args.shared)
+    if args.command == "build":
+        build_star_schema(spark, RawTables.from_parquet(spark, args.folder), args.target, strict=args.strict).show()
+        read_published(spark, args.target, "reconciliation_report").show(100, truncate=False)
+        return 0
+    if args.star:
+        spark.conf.set(STAR_CONF, args.star)
     df = getattr(jobs, args.job)(spark, args.folder)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)

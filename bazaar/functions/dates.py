@@ -21,7 +21,12 @@ def month_index(c: Column | str) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Whole seconds from earlier to later for timestamp_ntz values (negative allowed).
 
-    Computed on wall-clock values, so a daylight-saving change in the session
-    time zone does not add or remove an hour.
+    Computed from calendar days and times of day, so a daylight-saving change
+    in the session time zone does not add or remove an hour.
     """
-    return F.timestamp_diff("SECOND", earlier, later)
+
+    def of_day(t: Column) -> Column:
+        return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+    days = F.datediff(F.to_date(later), F.to_date(earlier)).cast("bigint")
+    return days * 86400 + of_day(later) - of_day(earlier)

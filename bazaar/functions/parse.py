@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 # Exact money type: 38 digits with 9 after the point.
 MONEY = "decimal(38,9)"
 
-# The only timestamp layout the exports use.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# The only timestamp layout the exports use. \z ends the text; $ would also match before a last line break.
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A plain decimal number: optional minus, digits, optional point and digits.
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -48,6 +48,6 @@ def timestamp_fails(c: Column | str) -> Column:
 
 
 def money_fails(c: Column | str) -> Column:
-    """True for a non-NULL value that is not a plain decimal number."""
+    """True for a non-NULL value that is not written as a plain decimal number, however large."""
     c = _col(c)
-    return c.isNotNull() & parse_money(c).isNull()
+    return c.isNotNull() & ~c.cast("string").rlike(PLAIN_DECIMAL)

@@ -8,6 +8,7 @@ applied JVM-side with translate(), so no Python runs per row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 def accent_map() -> tuple[str, str]:
     """(from, to) strings mapping each precomposed letter to its undecorated base letter."""
     src, dst = [], []
-    for cp in range(0x00C0, 0x2000):
+    for cp in range(0x00C0, sys.maxunicode + 1):
         ch = chr(cp)
         decomposed = unicodedata.normalize("NFD", ch)
         if len(decomposed) < 2:

@@ -22,12 +22,16 @@ from bazaar.operators import (
     reviews,
     sellers,
 )
+from bazaar.plans.build import read_star
 from bazaar.plans.star import Star
+from bazaar.session import STAR_CONF, output_root
 from bazaar.sources.raw import RawTables
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
-    return Star.from_parquet(spark, folder)
+    """The published star that `spark.bazaar.star` names, else one built from the raw tables."""
+    published = spark.conf.get(STAR_CONF, None)
+    return read_star(spark, _raw(spark, folder), published) if published else Star.from_parquet(spark, folder)
 
 
 def _raw(spark: SparkSession, folder: str) -> RawTables:
@@ -148,10 +152,9 @@ def headline_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def reconciliation_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight checks as named metrics, written as a table that replaces the last run's."""
     from bazaar.plans.publish import replace_table
-    from bazaar.session import shared_dir
 
     report = checks.reconciliation_report(_star(spark, folder))
-    return replace_table(spark, report, f"{shared_dir(spark)}/reports", "reconciliation_report")
+    return replace_table(spark, report, f"{output_root(spark)}/reports", "reconciliation_report")
 
 
 # Revenue over the calendar.
@@ -446,10 +449,9 @@ def geolocation_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Raw values failing their cast, written as the quarantine table that replaces the last run's."""
     from bazaar.plans.publish import replace_table
-    from bazaar.session import shared_dir
 
     bad = quality.quarantine_bad_rows(_raw(spark, folder))
-    return replace_table(spark, bad, f"{shared_dir(spark)}/reports", "quarantine_bad_rows")
+    return replace_table(spark, bad, f"{output_root(spark)}/reports", "quarantine_bad_rows")
 
 
 def raw_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -522,11 +524,10 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and publish the star into a fresh folder under the session's shared folder."""
+    """Build the star and publish it as `star` in the output folder, replacing the last one."""
     from bazaar.plans.build import build_star_schema as build
-    from bazaar.session import fresh_dir
 
-    return build(spark, _raw(spark, folder), fresh_dir(spark, "star"))
+    return build(spark, _raw(spark, folder), f"{output_root(spark)}/star")
 
 
 def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -542,12 +543,12 @@ def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Late-delivery probability of every delivered example order; the model is saved under the shared folder."""
+    """Late-delivery probability of every delivered example order; the model is saved in the output folder."""
     from bazaar.operators import models
-    from bazaar.session import fresh_dir
+    from bazaar.plans.publish import new_version
 
     s = _star(spark, folder)
-    scored = models.late_delivery_model(s.raw, s.stg_orders, s.fact_reviews, fresh_dir(spark, "late-delivery-model"))
+    scored = models.late_delivery_model(s.raw, s.stg_orders, s.fact_reviews, f"{output_root(spark)}/late-delivery-model/{new_version()}")
     return scored.select("order_id", "late_probability")
 
 

@@ -130,20 +130,20 @@ def rfm_measures(fact_sales: DataFrame) -> DataFrame:
 def customer_rfm(fact_sales: DataFrame) -> DataFrame:
     """Recency, frequency and monetary value per buying person with scores 1 to 5.
 
-    Scores are exact rank quintiles: equal values share a score and recent
-    buyers score high. See bazaar.operators.ranking for how ranks are found
+    Scores are exact rank quintiles of the values as shown: equal values, money
+    to the cent, share a score and recent buyers score high. See bazaar.operators.ranking for how ranks are found
     without sorting all people in one task. The per-person measures feed a
     quantile sketch pass and the main pass, so they are checkpointed once.
     """
     m = rank_scores(
-        cut_lineage(rfm_measures(fact_sales)),
-        [("recency_days", "r_score", True), ("frequency", "f_score", False), ("monetary_exact", "m_score", False)],
+        cut_lineage(rfm_measures(fact_sales).withColumn("monetary", round_money(F.col("monetary_exact")))),
+        [("recency_days", "r_score", True), ("frequency", "f_score", False), ("monetary", "m_score", False)],
     )
     return m.select(
         "customer_key",
         "recency_days",
         "frequency",
-        round_money(F.col("monetary_exact")).alias("monetary"),
+        "monetary",
         "r_score",
         "f_score",
         "m_score",
@@ -229,7 +229,7 @@ SELECT customer_key, recency_days, frequency, CAST(round(monetary, 2) AS DOUBLE)
        CAST(1 + (5 * (f_rank - 1)) // count(*) OVER () AS BIGINT) AS f_score,
        CAST(1 + (5 * (m_rank - 1)) // count(*) OVER () AS BIGINT) AS m_score
 FROM (SELECT *, CASE WHEN recency_days IS NOT NULL THEN rank() OVER (ORDER BY recency_days DESC NULLS LAST) END AS r_rank,
-             rank() OVER (ORDER BY frequency) AS f_rank, rank() OVER (ORDER BY monetary) AS m_rank
+             rank() OVER (ORDER BY frequency) AS f_rank, rank() OVER (ORDER BY round(monetary, 2)) AS m_rank
       FROM (SELECT customer_key,
                    CAST((SELECT max(date_key) FROM fact_sales) - max(date_key) AS BIGINT) AS recency_days,
                    CAST(count(DISTINCT order_id) AS BIGINT) AS frequency, coalesce(sum(price), 0) AS monetary

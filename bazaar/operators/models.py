@@ -167,10 +167,10 @@ def area_under_roc(scored: DataFrame, score: str = "late_probability", label: st
     """Area under the ROC curve of `score` against a 0/1 `label` (ties count one half).
 
     Spark ML's evaluator sorts scores with a distributed sort and integrates
-    the curve over distinct thresholds (down-sampled to at most a thousand
-    points on very large inputs), so no step orders all rows in one task.
+    the curve over all distinct thresholds, so no step orders all rows in one
+    task.
     """
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC", numBins=0)
     return evaluator.evaluate(scored.select(F.col(score).cast("double").alias(score), F.col(label).cast("double").alias(label)))
 
 

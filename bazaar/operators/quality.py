@@ -117,7 +117,7 @@ def raw_profile(raw: RawTables) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
         F.coalesce(F.sum(F.when(F.col("is_empty"), F.col("n"))), F.lit(0)).cast("bigint").alias("empty"),
         F.coalesce(F.sum(F.when(F.col("fails"), F.col("n"))), F.lit(0)).cast("bigint").alias("unparseable"),
-        F.count_distinct("v").cast("bigint").alias("distinct_values"),
+        F.count("v").cast("bigint").alias("distinct_values"),
     )
 
 

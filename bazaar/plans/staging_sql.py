@@ -7,18 +7,16 @@ same as the DataFrame versions in bazaar.plans.staging.
 
 from __future__ import annotations
 
+from bazaar.functions.parse import PLAIN_DECIMAL, TIMESTAMP_TEXT
 from bazaar.plans.staging import ORDER_TIMESTAMPS
 
-_TS = "^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DEC = "^-?[0-9]+([.][0-9]+)?$"
-
 
 def _ts(col: str) -> str:
-    return f"CASE WHEN {col} RLIKE '{_TS}' THEN try_cast({col} AS timestamp_ntz) END"
+    return f"CASE WHEN {col} RLIKE r'{TIMESTAMP_TEXT}' THEN try_cast({col} AS timestamp_ntz) END"
 
 
 def _money(col: str) -> str:
-    return f"CASE WHEN CAST({col} AS string) RLIKE '{_DEC}' THEN try_cast(CAST({col} AS string) AS decimal(38,9)) END"
+    return f"CASE WHEN CAST({col} AS string) RLIKE r'{PLAIN_DECIMAL}' THEN try_cast(CAST({col} AS string) AS decimal(38,9)) END"
 
 
 _TIMESTAMPS = ",\n  ".join(f"{_ts(c)} AS {c}" for c in ORDER_TIMESTAMPS)

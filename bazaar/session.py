@@ -21,10 +21,22 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings of this library: where jobs publish, and the published star that analyses read.
+OUTPUT_CONF = "spark.bazaar.output"
+STAR_CONF = "spark.bazaar.star"
 
-def build_session(master: str | None = None, app_name: str = "bazaar", conf: dict | None = None) -> SparkSession:
-    """Create or get a session with the recommended settings plus `conf`."""
+
+def build_session(
+    master: str | None = None, app_name: str = "bazaar", conf: dict | None = None, shared_folder: str | None = None
+) -> SparkSession:
+    """Create or get a session with the recommended settings plus `conf`.
+
+    shared_folder holds checkpoints and intermediate tables; every executor
+    must reach it.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if shared_folder:
+        builder = builder.config("spark.checkpoint.dir", shared_folder)
     if master:
         builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
@@ -41,18 +53,20 @@ def shared_dir(spark: SparkSession) -> str:
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-        # A single-machine session: every task runs here, so a local folder is shared by all.
-        import tempfile
-
-        d = tempfile.mkdtemp(prefix="bazaar-")
-        spark.conf.set("spark.checkpoint.dir", d)
+        raise RuntimeError(
+            "No shared folder: start the session with spark.checkpoint.dir (build_session(shared_folder=...)) "
+            "set to a folder that every executor can reach"
+        )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """The folder of lasting results: `spark.bazaar.output`, else `tables` in the shared folder."""
+    return spark.conf.get(OUTPUT_CONF, None) or f"{shared_dir(spark)}/tables"
+
+
 def fresh_dir(spark: SparkSession, prefix: str) -> str:
     """A new, unused folder path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -38,7 +38,12 @@ def _reader(spark: SparkSession, multiline: bool):
 
 
 def load_csv(spark: SparkSession, path: str, table: str, multiline: bool | None = None) -> DataFrame:
-    """One export as all-text columns bound by header name, in the table's column order."""
+    """One export as all-text columns bound by header name, in the table's column order.
+
+    The files of a folder must all have the same header; reading one that
+    differs fails. A multi-line file is read by one task, so large review
+    exports should come as many files.
+    """
     if table in POSITIONAL_TABLES:
         return load_csv_explicit_schema(spark, path, table)
     if multiline is None:
@@ -47,7 +52,10 @@ def load_csv(spark: SparkSession, path: str, table: str, multiline: bool | None
     missing = [c for c in RAW_COLUMNS[table] if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
-    return df.select(*[F.col(c).cast("string") for c in RAW_COLUMNS[table]])
+    # Spark binds all files of a folder by the first one's header. With this option it
+    # checks every header against those names and stops at a file that differs.
+    same = _reader(spark, multiline).schema(df.schema).option("enforceSchema", False).csv(path)
+    return same.select(*[F.col(c).cast("string") for c in RAW_COLUMNS[table]])
 
 
 def load_csv_multiline(spark: SparkSession, path: str, table: str = "order_reviews") -> DataFrame:
