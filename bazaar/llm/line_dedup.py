@@ -13,6 +13,8 @@ from bazaar.llm.text import broadcast_if_small, row_key, stored, words
 BUCKET_BITS = 16
 # A word's key is its rarity level in the upper 8 bits and its hash in the others.
 HASH_BITS = 56
+# Parts of the wide parity, a power of two.
+PARITIES = 4
 
 
 def word_rarity(docs: DataFrame, text_col: str = "text") -> list[int]:
@@ -72,6 +74,14 @@ def _parity(tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
 
 
+def _wide_parity(tokens: Column) -> Column:
+    """Parities of PARITIES parts of the words: they tell long lines apart, where 64 bits fill up."""
+    def part(i: int) -> Column:
+        return F.filter(tokens, lambda t: t.bitwiseAND(64 * (PARITIES - 1)) == 64 * i)
+
+    return F.array(*[_parity(part(i)) for i in range(PARITIES)])
+
+
 def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of distinct sets that may be similar; none that is similar is missing.
 
@@ -114,13 +124,27 @@ def repeated_lines(
     firsts = paired.select(F.col("earliest").alias("place"))
     again = text_lines(docs, id_col, text_col).join(broadcast_if_small(firsts, paired.count()), "place", "left_semi")
     full = line_sets(again, rarity, least_words).dropDuplicates(["set"]).withColumnRenamed("place", "earliest")
-    full = stored(full, "paired-tokens")
-    a = full.select(F.col("set").alias("a"), F.col("tokens").alias("a_tokens"), F.col("earliest").alias("a_place"))
-    b = full.select(F.col("set").alias("b"), F.col("tokens").alias("b_tokens"), F.col("earliest").alias("b_place"))
-    shared = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    similar = pairs.join(a, "a").join(b, "b").filter(shared >= _needed(F.size("a_tokens"), F.size("b_tokens"), similarity))
-    later = F.col("a_place") > F.col("b_place")
-    matched = similar.select(F.when(later, F.col("a")).otherwise(F.col("b")).alias("set"), F.least("a_place", "b_place").alias("match")).groupBy("set").agg(F.min("match").alias("match"))
+    full = stored(full.select("*", F.size("tokens").alias("size"), _wide_parity(F.col("tokens")).alias("parities")), "paired-tokens")
+    tokens = full.select("set", "tokens")
+
+    def verified(candidates: DataFrame) -> DataFrame:
+        other = tokens.select(F.col("set").alias("other"), F.col("tokens").alias("other_tokens"))
+        both = candidates.select("set", "match", F.col("match.set").alias("other")).join(tokens, "set").join(other, "other")
+        shared = F.size(F.array_intersect("tokens", "other_tokens"))
+        return both.filter(shared >= _needed(F.size("tokens"), F.size("other_tokens"), similarity)).select("set", "match")
+
+    # Words are bulky, so they travel last: only for pairs that the wide
+    # parities leave, and first for the earliest partner of each set alone.
+    a, b = (full.select(F.col("set").alias(side), F.struct("size", "parities").alias(f"{side}_sketch")) for side in "ab")
+    differ = sum(F.bit_count(F.col("a_sketch.parities")[i].bitwiseXOR(F.col("b_sketch.parities")[i])) for i in range(PARITIES))
+    both = F.col("a_sketch.size") + F.col("b_sketch.size")
+    close = pairs.join(a, "a").join(b, "b").filter(differ <= both - 2 * _needed(F.col("a_sketch.size"), F.col("b_sketch.size"), similarity))
+    a, b = (full.select(F.col("set").alias(side), F.struct(F.col("earliest").alias("place"), "set").alias(f"{side}_line")) for side in "ab")
+    ordered = close.select("a", "b").join(a, "a").join(b, "b").select(F.greatest("a_line", "b_line")["set"].alias("set"), F.least("a_line", "b_line").alias("match"))
+    ordered = stored(ordered, "ordered-pairs")
+    quick = stored(verified(ordered.groupBy("set").agg(F.min("match").alias("match"))), "first-matches")
+    rest = verified(ordered.join(quick.select("set"), "set", "left_anti")).groupBy("set").agg(F.min("match").alias("match"))
+    matched = quick.union(rest).select("set", F.col("match.place").alias("match"))
 
     known = sets.select("set", "n", "earliest").join(matched, "set", "left").filter("n > 1 or match is not null")
     return (
