@@ -121,8 +121,9 @@ def route_delivery(
     """Delivery days and on-time rate by seller state to customer state route.
 
     A shipment is a distinct (order, seller, person) of delivered sales, with
-    its order's delivery values. Shipments are summed per (seller, person)
-    before the two state lookups.
+    its order's delivery values. Shipments are summed per (seller, person) for
+    the lookup of the buyer's state, and per (seller, buyer state) before that
+    of the seller's, so a seller with very many buyers has few rows there.
     """
     shipments = realized_shipments(fact_sales)
     per_order = fact_reviews.select("order_id", "delivery_days", "is_on_time").distinct()
@@ -139,11 +140,14 @@ def route_delivery(
         )
     )
     sellers = dim_seller.select(F.col("seller_id").alias("seller_key"), "seller_state")
+    sums = [F.sum(c).alias(c) for c in ("shipments", "days_sum", "days_n", "measured", "on_time")]
     routes = (
-        per_pair.join(sellers, on="seller_key", how="left")
-        .join(_person_state(dim_customer), on="customer_key", how="left")
+        per_pair.join(_person_state(dim_customer), on="customer_key", how="left")
+        .groupBy("seller_key", "customer_state")
+        .agg(*sums)
+        .join(sellers, on="seller_key", how="left")
         .groupBy("seller_state", "customer_state")
-        .agg(*[F.sum(c).alias(c) for c in ("shipments", "days_sum", "days_n", "measured", "on_time")])
+        .agg(*sums)
     )
     return routes.select(
         "seller_state",
@@ -287,9 +291,10 @@ def late_delivery_by_route(
     A shipment is a distinct (order, seller, person) of delivered sales with a
     purchase date; it is late when its order's is_on_time is false, and its
     delay is the order's delivery date minus its estimated date. Shipments
-    are counted per (seller, person, month) before the state lookups, so a
-    hot seller or buyer is absorbed by partial aggregation. Shows where
-    delivery estimates are too tight.
+    are counted per (seller, person, month) for the lookup of the buyer's
+    state, and per (seller, buyer state, month) before that of the seller's,
+    so a seller with very many buyers has few rows there. Shows where delivery
+    estimates are too tight.
     """
     shipments = (
         fact_sales.where(is_realized() & F.col("date_key").isNotNull())
@@ -312,11 +317,14 @@ def late_delivery_by_route(
         )
     )
     sellers = dim_seller.select(F.col("seller_id").alias("seller_key"), "seller_state")
+    sums = [F.sum(c).alias(c) for c in ("shipments", "measured", "late", "delay_sum", "delay_n")]
     routes = (
-        per.join(sellers, on="seller_key", how="left")
-        .join(_person_state(dim_customer), on="customer_key", how="left")
+        per.join(_person_state(dim_customer), on="customer_key", how="left")
+        .groupBy("seller_key", "customer_state", "year_month")
+        .agg(*sums)
+        .join(sellers, on="seller_key", how="left")
         .groupBy("seller_state", "customer_state", "year_month")
-        .agg(*[F.sum(c).alias(c) for c in ("shipments", "measured", "late", "delay_sum", "delay_n")])
+        .agg(*sums)
     )
     return routes.select(
         "seller_state",

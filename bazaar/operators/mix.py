@@ -194,12 +194,14 @@ def freight_ratio_by_state(fact_sales: DataFrame, dim_customer: DataFrame) -> Da
 def same_state_share(fact_sales: DataFrame, dim_seller: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Share of delivered items shipped by a seller in the buyer's own state, by customer state.
 
-    Items are counted per (seller, person) before the two state lookups.
+    Items are counted per (seller, person) for the lookup of the buyer's
+    state, and per (seller, buyer state) before that of the seller's.
     """
     per_pair = realized(fact_sales).groupBy("seller_key", "customer_key").agg(F.count(F.lit(1)).alias("n"))
     sellers = dim_seller.select(F.col("seller_id").alias("seller_key"), "seller_state")
     people = _person_state(dim_customer).where(F.col("customer_state").isNotNull())
-    joined = per_pair.join(sellers, on="seller_key").join(people, on="customer_key")
+    per_state = per_pair.join(people, on="customer_key").groupBy("seller_key", "customer_state").agg(F.sum("n").alias("n"))
+    joined = per_state.join(sellers, on="seller_key")
     same = F.when(F.col("seller_state") == F.col("customer_state"), F.col("n")).otherwise(F.lit(0))
     agg = joined.groupBy("customer_state").agg(
         F.sum("n").cast("bigint").alias("items"), F.sum(same).cast("bigint").alias("same_state_items")

@@ -136,14 +136,29 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
+def _without_gaps(features: DataFrame) -> DataFrame:
+    """Fill unknown features with values of their own, which the trees can split on."""
+    return features.fillna(-1.0, subset=list(NUMERIC_FEATURES)).fillna("?", subset=list(CATEGORICAL_FEATURES))
+
+
+def score_orders(raw, stg_orders: DataFrame, model_path: str) -> DataFrame:
+    """order_id and late_probability of every valid order, by the model saved at model_path.
+
+    Needs only what is known when an order is placed, so it scores orders
+    that are still under way.
+    """
+    scored = PipelineModel.load(model_path).transform(_without_gaps(purchase_features(raw, stg_orders)))
+    return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
+
+
 def late_delivery_model(raw, stg_orders: DataFrame, fact_reviews: DataFrame, model_path: str | None = None) -> DataFrame:
     """Train on four fifths of the delivered orders and score every example order.
 
     Returns order_id, late_probability, late and held_out; the fitted model is
-    saved to model_path (a new folder) when given, for scoring new orders.
+    saved to model_path (a new folder) when given, for `score_orders`.
     """
     examples = delivery_examples(fact_reviews).join(purchase_features(raw, stg_orders), on="order_id")
-    examples = examples.fillna(-1.0, subset=list(NUMERIC_FEATURES)).fillna("?", subset=list(CATEGORICAL_FEATURES))
+    examples = _without_gaps(examples)
     # Features feed training and scoring; materialise them once (boosting also checkpoints there).
     examples = cut_lineage(examples.withColumn("held_out", is_held_out(F.col("order_id"))))
     training = examples.where(~F.col("held_out"))

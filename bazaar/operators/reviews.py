@@ -41,14 +41,20 @@ def review_response_time(order_reviews: DataFrame) -> DataFrame:
 
 
 def review_comment_rate(order_reviews: DataFrame) -> DataFrame:
-    """Share of reviews with a written (non-blank) comment and its mean length, by score."""
+    """Share of reviews with a written (non-blank) comment and its mean length, by score.
+
+    Comments are measured before repeated rows are dropped, so no text is shuffled.
+    """
     comment = F.col("review_comment")
     has = comment.isNotNull() & comment.rlike(NON_BLANK)
-    r = distinct_reviews(order_reviews).select(
+    measured = order_reviews.select(
+        "review_id",
+        "order_id",
         F.col("review_score").try_cast("bigint").alias("review_score"),
         has.alias("has"),
         F.when(has, F.length(comment)).alias("chars"),
     )
+    r = distinct_reviews(measured)
     agg = r.groupBy("review_score").agg(
         F.count(F.lit(1)).cast("bigint").alias("reviews"),
         F.count(F.when(F.col("has"), F.lit(1))).cast("bigint").alias("with_comment"),

@@ -39,6 +39,11 @@ def test_late_delivery_model_beats_chance_on_held_out_orders(spark, star, scratc
     auc = models.area_under_roc(held)
     assert auc >= 0.60
 
+    again = models.score_orders(star.raw, star.stg_orders, f"{scratch_dir}/late-model")
+    assert again.count() > scored.count()  # orders not delivered yet have a score too
+    both = scored.join(again.withColumnRenamed("late_probability", "again"), "order_id")
+    assert both.where(F.abs(F.col("late_probability") - F.col("again")) < 1e-9).count() == scored.count()
+
 
 def test_customer_segments_cover_every_buyer_once(star):
     seg = models.customer_segments(star.fact_sales, k=4)

@@ -87,3 +87,9 @@ def test_items_are_shuffled_once_when_nothing_is_broadcast(spark, data_dir):
             depth = d
     exchanges = [a for a in above if a.startswith("Exchange")]
     assert len(exchanges) == 1 and "order_id" in exchanges[0]
+
+
+def test_comment_texts_are_measured_before_the_shuffle(spark, data_dir):
+    plan = jobs.review_comment_rate(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    dropping_copies = next(line for line in plan.splitlines() if "Aggregate [review_id" in line)
+    assert "review_comment#" not in dropping_copies
