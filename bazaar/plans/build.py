@@ -76,7 +76,8 @@ def publish_staging_views(spark: SparkSession) -> DataFrame:
 FACT_PARTITIONS = {"fact_sales": ("date_key",), "fact_reviews": ("date_key",)}
 
 
-def _write_table(df: DataFrame, target: str, table: str, version: str, partitioned: bool) -> None:
+def write_table(df: DataFrame, target: str, table: str, version: str, partitioned: bool) -> None:
+    """Write one star table as a new version, facts in one folder per purchase day if partitioned."""
     cols = FACT_PARTITIONS.get(table, ()) if partitioned else ()
     if cols:
         # Rebalance lets adaptive execution split a heavy day into several files.
@@ -84,7 +85,8 @@ def _write_table(df: DataFrame, target: str, table: str, version: str, partition
     publish.write_version(df, target, table, version, partition_by=cols)
 
 
-def _read_table(spark: SparkSession, target: str, table: str, version: str, columns: list[str]) -> DataFrame:
+def read_table(spark: SparkSession, target: str, table: str, version: str, columns: list[str]) -> DataFrame:
+    """A written version with its columns in the given order (a partition column is read last)."""
     return spark.read.parquet(publish.version_path(target, table, version)).select(*columns)
 
 
@@ -134,9 +136,9 @@ def build_star_schema(
     publish.write_version(star.stg_orders, target, "_stg_orders", version)
     star.__dict__["stg_orders"] = spark.read.parquet(publish.version_path(target, "_stg_orders", version))
     for table in STAR_TABLES:
-        _write_table(star.relation(table), target, table, version, partition_facts_by_day)
+        write_table(star.relation(table), target, table, version, partition_facts_by_day)
     written = {
-        t: _read_table(spark, target, t, version, star.relation(t).columns) for t in STAR_TABLES
+        t: read_table(spark, target, t, version, star.relation(t).columns) for t in STAR_TABLES
     }
     stored = StoredStar(raw, written)
     stored.__dict__["stg_orders"] = star.stg_orders

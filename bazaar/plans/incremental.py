@@ -14,8 +14,9 @@ The facts and the order dimension are recomputed for the affected orders
 only, from the raw tables restricted to them by semi joins, and replace
 those orders' rows; dim_customer, dim_product and dim_seller are recomputed
 for their affected keys; the calendar follows the merged order dimension.
-The merged star equals a full rebuild over all raw rows, while the work
-done grows with the arrivals, not with history.
+The merged star equals a full rebuild over all raw rows. Only the arrivals'
+keys are computed anew; publishing still writes every table whole, and the
+checks read them.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.operators.checks import reconciliation_report
 from bazaar.plans import dimensions, publish, staging
-from bazaar.plans.star import STAR_TABLES, Star
+from bazaar.plans.build import read_table, write_table
+from bazaar.plans.star import STAR_TABLES, Star, StoredStar
 from bazaar.sources.raw import RawTables
 
 # Raw tables whose new rows the merge accepts.
@@ -133,6 +136,8 @@ def merge_star(
 def merge_into_published(spark: SparkSession, raw_all: RawTables, new: dict[str, DataFrame], target: str) -> DataFrame:
     """Merge new raw rows into the star published under `target` and publish the result.
 
+    The eight checks run again on the merged tables, and their report is
+    published with them. Facts stored in one folder per day stay so.
     Returns one row per star table: its row count after the merge and the
     number of keys (orders, people, products, sellers or days) recomputed for it.
     """
@@ -140,8 +145,10 @@ def merge_into_published(spark: SparkSession, raw_all: RawTables, new: dict[str,
     merged, keys = merge_star(spark, current, raw_all, new)
     version = publish.new_version()
     for t in STAR_TABLES:
-        publish.write_version(merged[t], target, t, version)
-    publish.publish(spark, target, {t: version for t in STAR_TABLES})
+        write_table(merged[t], target, t, version, publish.is_partitioned(spark, target, t))
+    written = StoredStar(raw_all, {t: read_table(spark, target, t, version, merged[t].columns) for t in STAR_TABLES})
+    publish.write_version(reconciliation_report(written), target, "reconciliation_report", version)
+    publish.publish(spark, target, {t: version for t in (*STAR_TABLES, "reconciliation_report")})
     key_counts = {name: df.agg(F.count(F.lit(1)).alias("n")) for name, df in keys.items()}
     key_of = {"fact_sales": "orders", "fact_reviews": "orders", "dim_order": "orders", "dim_customer": "people",
               "dim_product": "products", "dim_seller": "sellers"}

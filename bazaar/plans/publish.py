@@ -35,7 +35,8 @@ def _mark(spark: SparkSession, path: str) -> None:
     fs.create(p, False).close()
 
 
-def _marked_versions(spark: SparkSession, folder: str) -> list[str]:
+def _visible_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names in a folder, without hidden ones; none if the folder is missing."""
     fs, p = _fs(spark, folder)
     if not fs.exists(p):
         return []
@@ -65,13 +66,13 @@ def publish(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
 
 def current_version(spark: SparkSession, root: str, table: str) -> str | None:
     """The newest published version of a table, or None."""
-    versions = _marked_versions(spark, f"{root.rstrip('/')}/_current/{table}")
+    versions = _visible_names(spark, f"{root.rstrip('/')}/_current/{table}")
     return versions[-1] if versions else None
 
 
 def published_versions(spark: SparkSession, root: str, table: str) -> list[str]:
     """All published versions of a table, oldest first."""
-    return _marked_versions(spark, f"{root.rstrip('/')}/_current/{table}")
+    return _visible_names(spark, f"{root.rstrip('/')}/_current/{table}")
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -82,6 +83,12 @@ def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     return spark.read.parquet(version_path(root, table, version))
 
 
+def is_partitioned(spark: SparkSession, root: str, table: str) -> bool:
+    """Whether the published version of a table has one folder per value of a column."""
+    version = current_version(spark, root, table)
+    return version is not None and any("=" in name for name in _visible_names(spark, version_path(root, table, version)))
+
+
 def replace_table(spark: SparkSession, df: DataFrame, root: str, table: str) -> DataFrame:
     """Write df as a new version of `table`, publish it, and return the table read back."""
     version = new_version()
