@@ -265,6 +265,29 @@ def test_repeated_lines_match_all_pairs(docs, rows, empty):
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_long_lines_near_the_threshold_match_their_earliest_partner(spark):
+    # Made-up lines of 40 to 90 words, each a copy of one of three texts with up to a fifth of its words replaced.
+    rng = random.Random(4)
+    bases = [[f"w{b}x{i}" for i in range(n)] for b, n in enumerate((40, 65, 90))]
+    lines = []
+    for number in range(60):
+        words = list(bases[number % 3])
+        for at in rng.sample(range(len(words)), rng.randint(0, len(words) // 5)):
+            words[at] = f"new{rng.randint(0, 400)}"
+        lines.append(words)
+    sets = [set(words) for words in lines]
+    expected = {}
+    for later, mine in enumerate(sets):
+        similar = [e for e in range(later) if 5 * len(mine & sets[e]) >= 4 * len(mine | sets[e])]
+        if similar:
+            expected[later] = similar[0]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(lines)], "doc_id long, text string")
+    got = {r["place"]["doc_id"]: r["earlier"]["doc_id"] for r in repeated_lines(docs).collect()}
+    assert got == expected
+    # Some lines match a later partner only, though an earlier one comes close.
+    assert any(e >= 3 for e in expected.values()) and len(expected) < len(lines) - 3
+
+
 def test_scores_match_a_plain_trigram_model(docs, rows, empty):
     training = F.col("doc_id") % 3 != 0
     prior = 20.0
