@@ -13,19 +13,33 @@ from bazaar.llm.text import broadcast_if_small, row_key, stored, words
 BUCKET_BITS = 16
 # A word's key is its rarity level in the upper 8 bits and its hash in the others.
 HASH_BITS = 56
-# Parts of the wide parity, a power of two.
-PARITIES = 4
+# Longer sets get a second parity: the bits of one fill up.
+LONG_SET = 64
+# Lets Parquet keep word hashes as numbers in a dictionary, a third of their size.
+WORD_DICTIONARY = {"parquet.dictionary.page.size": 16 << 20}
 
 
-def word_rarity(docs: DataFrame, text_col: str = "text") -> list[int]:
+def line_sets(docs: DataFrame, least_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The word sets of lines with at least least_words distinct words: place, set (a hash), tokens (word hashes).
+
+    A place is (no_id, doc_id, k1, k2, line).
+    """
+    k1, k2 = row_key(F.col(id_col), F.col(text_col))
+    lines = docs.select(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("doc_id"), k1.alias("k1"), k2.alias("k2"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
+    tokens = F.sort_array(F.array_distinct(F.transform(words(F.lower("text")), lambda w: F.xxhash64(w))))
+    # Short lines go while exploding: a filter would be moved below and compute the tokens twice.
+    long_enough = F.explode(F.filter(F.array(tokens), lambda t: F.size(t) >= least_words)).alias("tokens")
+    return lines.select(F.struct("no_id", "doc_id", "k1", "k2", "line").alias("place"), long_enough).select("place", F.xxhash64("tokens").alias("set"), "tokens")
+
+
+def word_rarity(lines: DataFrame) -> list[int]:
     """The rarity level of each hash bucket: four times the binary logarithm of its count of words.
 
     The list always has 2**16 numbers, whatever the size of the vocabulary.
     Any fixed order of words gives the same matches. This one puts rare words
     first, so that few lines share them.
     """
-    stands = docs.select(F.explode(words(F.lower(text_col))).alias("word"))
-    counts = stands.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count().collect()
+    counts = lines.select(F.explode("tokens").alias("token")).groupBy(_bucket(F.col("token")).alias("bucket")).count().collect()
     level = {r["bucket"]: int(4 * math.log2(r["count"] + 1)) for r in counts}
     return [min(level.get(b, 0), 127) for b in range(1 << BUCKET_BITS)]
 
@@ -34,25 +48,10 @@ def _bucket(token: Column) -> Column:
     return F.shiftrightunsigned(token, 64 - BUCKET_BITS).cast("int")
 
 
-def text_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every line, lower-cased, with its place: (no_id, doc_id, k1, k2, line)."""
-    k1, k2 = row_key(F.col(id_col), F.col(text_col))
-    lines = docs.select(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("doc_id"), k1.alias("k1"), k2.alias("k2"), F.posexplode(F.split(F.lower(text_col), "\n")).alias("line", "text"))
-    return lines.select(F.struct("no_id", "doc_id", "k1", "k2", "line").alias("place"), "text")
-
-
-def line_sets(lines: DataFrame, rarity: list[int], least_words: int) -> DataFrame:
-    """The word sets of lines with at least least_words distinct words: place, set (a hash), tokens (rare first)."""
+def _rare_first(tokens: Column, rarity: list[int]) -> Column:
+    """Word hashes with the rarity level in their upper bits, in order."""
     levels = F.split(F.lit(",".join(map(str, rarity))), ",").cast("array<bigint>")
-
-    def key(word: Column) -> Column:
-        token = F.xxhash64(word)
-        return F.shiftleft(F.get(levels, _bucket(token)), HASH_BITS).bitwiseOR(token.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))
-
-    tokens = F.sort_array(F.array_distinct(F.transform(words(F.col("text")), key)))
-    # Short lines go while exploding: a filter would be moved below and compute the tokens twice.
-    sets = lines.select("place", F.explode(F.filter(F.array(tokens), lambda t: F.size(t) >= least_words)).alias("tokens"))
-    return sets.select("place", F.xxhash64("tokens").alias("set"), "tokens")
+    return F.sort_array(F.transform(tokens, lambda t: F.shiftleft(F.get(levels, _bucket(t)), HASH_BITS).bitwiseOR(t.bitwiseAND(F.lit((1 << HASH_BITS) - 1)))))
 
 
 def _short(token: Column) -> Column:
@@ -74,30 +73,38 @@ def _parity(tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
 
 
-def _wide_parity(tokens: Column) -> Column:
-    """Parities of PARITIES parts of the words: they tell long lines apart, where 64 bits fill up."""
-    def part(i: int) -> Column:
-        return F.filter(tokens, lambda t: t.bitwiseAND(64 * (PARITIES - 1)) == 64 * i)
-
-    return F.array(*[_parity(part(i)) for i in range(PARITIES)])
+def signatures(lines: DataFrame, rarity: list[int], similarity: float) -> DataFrame:
+    """One row per distinct set: set, size, parity, half (the parity of half the words, for long sets) and first, the rarest words."""
+    size = F.size("tokens")
+    half = F.when(size > LONG_SET, _parity(F.filter("tokens", lambda t: t.bitwiseAND(64) != 0))).otherwise(F.lit(0).cast("long"))
+    # Similar sets share one of these: so few words can be missing.
+    first = F.slice(_rare_first(F.col("tokens"), rarity), 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
+    return lines.select("set", size.alias("size"), _parity(F.col("tokens")).alias("parity"), half.alias("half"), F.transform(first, _short).alias("first")).dropDuplicates(["set"])
 
 
 def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of distinct sets that may be similar; none that is similar is missing.
 
-    sets has set, size, parity and first, the rarest words. Sets are joined on
-    those words if their sizes fit, if enough words follow on both sides, and
-    if their parities differ in few enough bits.
+    sets is the result of `signatures`. Sets are joined on their rarest words
+    if their sizes fit, if enough words follow on both sides, and if their
+    parities differ in few enough bits. The smaller set, a, needs fewer of its
+    words for this: its partner is no smaller, so more words must be shared.
     """
-    listed = sets.select("set", "size", "parity", F.posexplode("first").alias("at", "token"))
-    a, b = (listed.select("token", *[F.col(c).alias(f"{side}_{c}") for c in ("set", "size", "parity", "at")]) for side in "ab")
+    size = F.col("size")
+    rarest = F.slice("first", 1, (size - _needed(size, size, similarity) + 1).cast("int"))
+    a, b = (
+        sets.select(*[F.col(c).alias(f"{side}_{c}") for c in ("set", "size", "parity", "half")], F.posexplode(tokens).alias(f"{side}_at", "token"))
+        for side, tokens in (("a", rarest), ("b", F.col("first")))
+    )
     needed = _needed(F.col("a_size"), F.col("b_size"), similarity)
     ordered = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_set") < F.col("b_set")))
     sizes = F.col("a_size") >= F.ceil(F.col("b_size") * similarity - 1e-9)
     # Words shared so far, this one included, and those that can still follow.
     reach = F.least("a_at", "b_at") + F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    apart = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b_parity"))) <= F.col("a_size") + F.col("b_size") - 2 * needed
-    return a.join(b, "token").filter(ordered & sizes & (reach >= needed) & apart).select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct()
+    most = F.col("a_size") + F.col("b_size") - 2 * needed
+    whole, half = (F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}")) for c in ("parity", "half"))
+    apart = F.when(F.col("a_size") > LONG_SET, F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))).otherwise(F.bit_count(whole))
+    return a.join(b, "token").filter(ordered & sizes & (reach >= needed) & (apart <= most)).select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct()
 
 
 def repeated_lines(
@@ -111,21 +118,13 @@ def repeated_lines(
     `similarity`. Lines with fewer than least_words distinct words, such as
     headings, never match. Rows equal in id and text count as one document.
     """
-    rarity = word_rarity(docs, text_col)
-    lines = line_sets(text_lines(docs, id_col, text_col), rarity, least_words)
-    # Similar sets share one of these: so few words can be missing.
-    first = F.slice("tokens", 1, (F.size("tokens") - F.ceil(F.size("tokens") * similarity - 1e-9) + 1).cast("int"))
-    placed = stored(lines.select("place", "set", F.struct(F.size("tokens").alias("size"), _parity(F.col("tokens")).alias("parity"), F.transform(first, _short).alias("first")).alias("words")), "line-sets")
-    sets = stored(placed.groupBy("set").agg(F.min("place").alias("earliest"), F.count("*").alias("n"), F.first("words").alias("words")), "distinct-lines")
-    pairs = stored(similar_sets(sets.select("set", "words.*"), similarity), "line-pairs")
-
-    # Full sets are read again, only for the first line of each set in a pair.
-    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "earliest"), "set"), "paired-lines")
-    firsts = paired.select(F.col("earliest").alias("place"))
-    again = text_lines(docs, id_col, text_col).join(broadcast_if_small(firsts, paired.count()), "place", "left_semi")
-    full = line_sets(again, rarity, least_words).dropDuplicates(["set"]).withColumnRenamed("place", "earliest")
-    full = stored(full.select("*", F.size("tokens").alias("size"), _wide_parity(F.col("tokens")).alias("parities")), "paired-tokens")
-    tokens = full.select("set", "tokens")
+    lines = stored(line_sets(docs, least_words, id_col, text_col), "line-words", WORD_DICTIONARY)
+    sets = stored(lines.groupBy("set").agg(F.min("place").alias("earliest"), F.count("*").alias("n")), "distinct-lines")
+    pairs = stored(similar_sets(signatures(lines, word_rarity(lines), similarity), similarity), "line-pairs")
+
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "paired-lines")
+    few = broadcast_if_small(paired, paired.count())
+    tokens = stored(lines.select("set", "tokens").join(few, "set", "left_semi").dropDuplicates(["set"]), "paired-words", WORD_DICTIONARY)
 
     def verified(candidates: DataFrame) -> DataFrame:
         other = tokens.select(F.col("set").alias("other"), F.col("tokens").alias("other_tokens"))
@@ -133,22 +132,19 @@ def repeated_lines(
         shared = F.size(F.array_intersect("tokens", "other_tokens"))
         return both.filter(shared >= _needed(F.size("tokens"), F.size("other_tokens"), similarity)).select("set", "match")
 
-    # Words are bulky, so they travel last: only for pairs that the wide
-    # parities leave, and first for the earliest partner of each set alone.
-    a, b = (full.select(F.col("set").alias(side), F.struct("size", "parities").alias(f"{side}_sketch")) for side in "ab")
-    differ = sum(F.bit_count(F.col("a_sketch.parities")[i].bitwiseXOR(F.col("b_sketch.parities")[i])) for i in range(PARITIES))
-    both = F.col("a_sketch.size") + F.col("b_sketch.size")
-    close = pairs.join(a, "a").join(b, "b").filter(differ <= both - 2 * _needed(F.col("a_sketch.size"), F.col("b_sketch.size"), similarity))
-    a, b = (full.select(F.col("set").alias(side), F.struct(F.col("earliest").alias("place"), "set").alias(f"{side}_line")) for side in "ab")
-    ordered = close.select("a", "b").join(a, "a").join(b, "b").select(F.greatest("a_line", "b_line")["set"].alias("set"), F.least("a_line", "b_line").alias("match"))
+    # Words are bulky, so they travel first for the earliest partner of each
+    # set alone, and for its other partners only if that one does not match.
+    places = sets.join(few, "set", "left_semi")
+    a, b = (places.select(F.col("set").alias(side), F.struct(F.col("earliest").alias("place"), "set").alias(f"{side}_line")) for side in "ab")
+    ordered = pairs.join(a, "a").join(b, "b").select(F.greatest("a_line", "b_line")["set"].alias("set"), F.least("a_line", "b_line").alias("match"))
     ordered = stored(ordered, "ordered-pairs")
     quick = stored(verified(ordered.groupBy("set").agg(F.min("match").alias("match"))), "first-matches")
     rest = verified(ordered.join(quick.select("set"), "set", "left_anti")).groupBy("set").agg(F.min("match").alias("match"))
     matched = quick.union(rest).select("set", F.col("match.place").alias("match"))
 
-    known = sets.select("set", "n", "earliest").join(matched, "set", "left").filter("n > 1 or match is not null")
+    known = sets.join(matched, "set", "left").filter("n > 1 or match is not null")
     return (
-        placed.select("place", "set").join(known, "set")
+        lines.select("place", "set").join(known, "set")
         .withColumn("earlier", F.coalesce(F.least("match", "earliest"), "earliest"))
         .filter("earlier < place").select("place", "earlier")
     )

@@ -33,14 +33,14 @@ def row_key(*columns: Column) -> tuple[Column, Column]:
     return F.xxhash64(*columns), F.hash(*reversed(columns))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write df once to the shared folder as Parquet and return a DataFrame reading it.
+def stored(df: DataFrame, label: str, options: dict | None = None) -> DataFrame:
+    """Write df once to the shared folder as Parquet, with writer options, and return a DataFrame reading it.
 
     Later passes read the table again, also after an executor is lost. The
     files stay until whoever owns the checkpoint folder clears it.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
