@@ -148,11 +148,12 @@ def build_star_schema(
         failed = failed_conservation_checks(report)
         if failed:
             raise StarCheckFailed(f"star version {version} not published: {', '.join(failed)} failed")
-    publish.publish(spark, target, {t: version for t in (*STAR_TABLES, "reconciliation_report")})
+    publish.publish(spark, target, version)
     return _counts(written, "table_name")
 
 
 def read_star(spark: SparkSession, raw: RawTables, target: str) -> StoredStar:
     """The star as last published under `target`."""
     columns = {t: Star(raw).relation(t).columns for t in STAR_TABLES}
-    return StoredStar(raw, {t: publish.read_published(spark, target, t).select(*columns[t]) for t in STAR_TABLES})
+    tables = publish.read_published_together(spark, target, tuple(STAR_TABLES))
+    return StoredStar(raw, {t: df.select(*columns[t]) for t, df in tables.items()})

@@ -141,14 +141,14 @@ def merge_into_published(spark: SparkSession, raw_all: RawTables, new: dict[str,
     Returns one row per star table: its row count after the merge and the
     number of keys (orders, people, products, sellers or days) recomputed for it.
     """
-    current = {t: publish.read_published(spark, target, t) for t in STAR_TABLES}
+    current = publish.read_published_together(spark, target, tuple(STAR_TABLES))
     merged, keys = merge_star(spark, current, raw_all, new)
     version = publish.new_version()
     for t in STAR_TABLES:
         write_table(merged[t], target, t, version, publish.is_partitioned(spark, target, t))
     written = StoredStar(raw_all, {t: read_table(spark, target, t, version, merged[t].columns) for t in STAR_TABLES})
     publish.write_version(reconciliation_report(written), target, "reconciliation_report", version)
-    publish.publish(spark, target, {t: version for t in (*STAR_TABLES, "reconciliation_report")})
+    publish.publish(spark, target, version)
     key_counts = {name: df.agg(F.count(F.lit(1)).alias("n")) for name, df in keys.items()}
     key_of = {"fact_sales": "orders", "fact_reviews": "orders", "dim_order": "orders", "dim_customer": "people",
               "dim_product": "products", "dim_seller": "sellers"}

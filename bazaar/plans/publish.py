@@ -1,12 +1,12 @@
 """Publishing tables so readers never see a half-written one.
 
 Each write goes to a fresh version folder `<root>/<table>/<version>/`, with
-version names that sort by time. Only after every table of a run is written
-are the tables published, by creating an empty marker
-`<root>/_current/<table>/<version>`. Readers take the newest marked version,
-so they see either the old or the new table, never a mix. A rerun after a
-stop simply writes and marks new versions. Nothing is ever overwritten or
-deleted.
+version names that sort by time. All tables of a run share one version. Only
+after every one is written are they published together, by creating one empty
+marker `<root>/_published/<version>`. Readers take each table's newest marked
+version, so they see either the old or the new tables, never a mix. A rerun
+after a stop simply writes and marks a new version. Nothing is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
@@ -58,29 +58,42 @@ def write_version(df: DataFrame, root: str, table: str, version: str, partition_
     return path
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, str]) -> None:
-    """Mark each table's version as current (a mapping of table name to version)."""
-    for table, version in tables.items():
-        _mark(spark, f"{root.rstrip('/')}/_current/{table}/{version}")
+def publish(spark: SparkSession, root: str, version: str) -> None:
+    """Make all tables written as this version current, in one step."""
+    _mark(spark, f"{root.rstrip('/')}/_published/{version}")
+
+
+def published_versions(spark: SparkSession, root: str, table: str) -> list[str]:
+    """All published versions of a table, oldest first."""
+    return _versions_of(spark, root, table, _visible_names(spark, f"{root.rstrip('/')}/_published"))
+
+
+def _versions_of(spark: SparkSession, root: str, table: str, marked: list[str]) -> list[str]:
+    written = set(_visible_names(spark, f"{root.rstrip('/')}/{table}"))
+    return [v for v in marked if v in written]
 
 
 def current_version(spark: SparkSession, root: str, table: str) -> str | None:
     """The newest published version of a table, or None."""
-    versions = _visible_names(spark, f"{root.rstrip('/')}/_current/{table}")
+    versions = published_versions(spark, root, table)
     return versions[-1] if versions else None
 
 
-def published_versions(spark: SparkSession, root: str, table: str) -> list[str]:
-    """All published versions of a table, oldest first."""
-    return _visible_names(spark, f"{root.rstrip('/')}/_current/{table}")
+def read_published_together(spark: SparkSession, root: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Several tables as published at one moment, also while another run publishes."""
+    marked = _visible_names(spark, f"{root.rstrip('/')}/_published")
+    found = {}
+    for table in tables:
+        versions = _versions_of(spark, root, table, marked)
+        if not versions:
+            raise FileNotFoundError(f"no published version of {table} under {root}")
+        found[table] = spark.read.parquet(version_path(root, table, versions[-1]))
+    return found
 
 
 def read_published(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The published version of a table."""
-    version = current_version(spark, root, table)
-    if version is None:
-        raise FileNotFoundError(f"no published version of {table} under {root}")
-    return spark.read.parquet(version_path(root, table, version))
+    return read_published_together(spark, root, (table,))[table]
 
 
 def is_partitioned(spark: SparkSession, root: str, table: str) -> bool:
@@ -93,5 +106,5 @@ def replace_table(spark: SparkSession, df: DataFrame, root: str, table: str) ->
     """Write df as a new version of `table`, publish it, and return the table read back."""
     version = new_version()
     write_version(df, root, table, version)
-    publish(spark, root, {table: version})
+    publish(spark, root, version)
     return read_published(spark, root, table)

@@ -64,11 +64,28 @@ def test_publish_switches_versions_atomically(spark, scratch_dir):
     v1 = publish.current_version(spark, root, "t")
     publish.write_version(spark.range(5).toDF("x"), root, "t", "vunpublished")
     assert publish.read_published(spark, root, "t").count() == 3
-    publish.publish(spark, root, {"t": "vunpublished"})
+    publish.publish(spark, root, "vunpublished")
     assert publish.read_published(spark, root, "t").count() == 5
     assert v1 != "vunpublished"
 
 
+def test_tables_of_a_run_appear_together(spark, scratch_dir):
+    root = os.path.join(scratch_dir, f"pub-{uuid.uuid4().hex}")
+
+    def sizes():
+        return {t: df.count() for t, df in publish.read_published_together(spark, root, ("a", "b")).items()}
+
+    for version, rows in (("v1", 1), ("v2", 2)):
+        for table in ("a", "b"):
+            publish.write_version(spark.range(rows), root, table, version)
+            if version == "v2":
+                assert sizes() == {"a": 1, "b": 1}
+        publish.publish(spark, root, version)
+    assert sizes() == {"a": 2, "b": 2}
+    publish.replace_table(spark, spark.range(3), root, "vb")
+    assert sizes() == {"a": 2, "b": 2}
+
+
 def test_build_writes_what_the_star_computes_and_reruns_alike(spark, scratch_dir):
     raw = raw_tables(spark)
     root = os.path.join(scratch_dir, f"star-{uuid.uuid4().hex}")
