@@ -74,12 +74,14 @@ def _parity(tokens: Column) -> Column:
 
 
 def signatures(lines: DataFrame, rarity: list[int], similarity: float) -> DataFrame:
-    """One row per distinct set: set, size, parity, half (the parity of half the words, for long sets) and first, the rarest words."""
+    """One row per distinct set that can be similar to another: set, size, parity, half (the parity of half the words, for long sets) and first, the rarest words."""
     size = F.size("tokens")
     half = F.when(size > LONG_SET, _parity(F.filter("tokens", lambda t: t.bitwiseAND(64) != 0))).otherwise(F.lit(0).cast("long"))
     # Similar sets share one of these: so few words can be missing.
     first = F.slice(_rare_first(F.col("tokens"), rarity), 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    return lines.select("set", size.alias("size"), _parity(F.col("tokens")).alias("parity"), half.alias("half"), F.transform(first, _short).alias("first")).dropDuplicates(["set"])
+    # Smaller sets are similar to equal ones only, which share a hash already.
+    comparable = lines.filter(size >= similarity / (1 - similarity) - 1e-9) if similarity < 1 else lines.limit(0)
+    return comparable.select("set", size.alias("size"), _parity(F.col("tokens")).alias("parity"), half.alias("half"), F.transform(first, _short).alias("first")).dropDuplicates(["set"])
 
 
 def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
@@ -108,15 +110,15 @@ def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
 
 
 def repeated_lines(
-    docs: DataFrame, *, similarity: float = 0.8, least_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, similarity: float = 0.8, least_words: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Every line that matches an earlier one: place and earlier, the places of both.
 
     A place is (no_id, doc_id, k1, k2, line); places are compared in this
     order, so documents without an id come last. Lines match if the Jaccard
     similarity of their sets of words (A to Z lower-cased) is at least
-    `similarity`. Lines with fewer than least_words distinct words, such as
-    headings, never match. Rows equal in id and text count as one document.
+    `similarity`. Lines without words, which part paragraphs, never match, nor do
+    those with fewer than least_words distinct words. Rows equal in id and text count as one document.
     """
     lines = stored(line_sets(docs, least_words, id_col, text_col), "line-words", WORD_DICTIONARY)
     sets = stored(lines.groupBy("set").agg(F.min("place").alias("earliest"), F.count("*").alias("n")), "distinct-lines")
@@ -151,7 +153,7 @@ def repeated_lines(
 
 
 def without_repeated_lines(
-    docs: DataFrame, *, similarity: float = 0.8, least_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, similarity: float = 0.8, least_words: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """docs with repeated lines cut from the text, and removed_lines, their numbers from 0.
 

@@ -247,7 +247,7 @@ def test_repeated_lines_match_all_pairs(docs, rows, empty):
     for doc_id, text in sorted(unique, key=lambda x: x[0]):
         for number, line in enumerate((text or "").split("\n")):
             words = frozenset(spaced(line.lower()))
-            if len(words) >= 5:
+            if words:
                 if any(5 * len(words & s) >= 4 * len(words | s) for s in seen):
                     removed[doc_id].add(number)
                 seen.append(words)
@@ -265,6 +265,13 @@ def test_repeated_lines_match_all_pairs(docs, rows, empty):
     assert without_repeated_lines(empty).count() == 0
 
 
+def test_short_lines_match_equal_and_similar_ones(spark):
+    lines = ["Read more", "a b c d", "", "read  MORE", "more", "a b c d e", "", "no no no no no no", "no", "a b c", "more"]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    got = {r["place"]["line"]: r["earlier"]["line"] for r in repeated_lines(docs).collect()}
+    assert got == {3: 0, 5: 1, 8: 7, 10: 4}
+
+
 def test_long_lines_near_the_threshold_match_their_earliest_partner(spark):
     # Made-up lines of 40 to 90 words, each a copy of one of three texts with up to a fifth of its words replaced.
     rng = random.Random(4)
