@@ -34,16 +34,19 @@ CLOSES = {
     "th": ("td th", {"tr", "table"}),
     "option": ("option", {"select"}),
 }
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SPACE = re.compile(r"\s+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "density_sum", "core", "holds_blocks")
 
     def __init__(self, tag: str, parent: _Node | None, skipped: bool):
         self.tag, self.parent, self.skipped, self.children = tag, parent, skipped, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
+        self.core: _Node | None = None
+        self.holds_blocks = False
 
 
 class _Tree(HTMLParser):
@@ -103,9 +106,15 @@ class _Tree(HTMLParser):
 
 
 def _measure(tree: _Tree) -> None:
-    """Characters per tag of every element, lowered by its links; and the sum over its children."""
+    """Characters per tag of every element, lowered by its links; the sum over the blocks and text in it; and its core.
+
+    The core is the block with the largest sum among it and all below it. Inline
+    elements are part of their block's text. A block of text alone has no sum,
+    so that no single paragraph outweighs the article around it.
+    """
     for node, _, data in tree.pieces:
         node.chars += len(data) - data.count(" ")
+        node.density_sum = float(node.chars)
     for node in reversed(tree.nodes):  # children come after their parents
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
@@ -120,40 +129,57 @@ def _measure(tree: _Tree) -> None:
             tags, links, link_tags = max(node.tags, 1), max(node.link_chars, 1), max(node.link_tags, 1)
             base = math.log(node.chars / max(node.chars - node.link_chars, 1) * node.link_chars + link_share * node.chars + math.e)
             node.density = node.chars / tags * max(math.log(node.chars / links * tags / link_tags + 1) / max(math.log(base + 1), 1e-9), 0.0)
+            if node.parent and node.tag not in BLOCK_TAGS and not node.holds_blocks:
+                node.parent.density_sum += node.density_sum
+                continue
+            if not node.holds_blocks:
+                node.density_sum = 0.0
+            if node.core is None or node.density_sum >= node.core.density_sum:  # the outermost of equals
+                node.core = node
             if node.parent:
-                node.parent.density_sum += node.density
+                up = node.parent
+                up.holds_blocks = True
+                up.density_sum += node.density
+                if up.core is None or node.core.density_sum >= up.core.density_sum:
+                    up.core = node.core
 
 
 def main_text(html: str | None) -> str:
     """The article text of one page: blocks in page order, one per line.
 
     Every element's density is its characters per tag, lowered by links. The
-    element whose children's densities have the largest sum is the core of the
-    article. The lowest density on its path to the body is the threshold: the
-    core widens to every ancestor below the body, and takes in sections beside
-    it, that reach it. Menus, adverts, forms, comments and other furniture are
-    left out by element, role, class or id. A page without text gives "".
+    block whose inner blocks have the largest sum of densities is the core of the
+    page. The lowest density on its path to the root is the threshold. From
+    the root down, every element that reaches it is entered and adds its own
+    core to the text, with the headings right before. Lists of links stay
+    below the threshold and are left out, also inside a core. Menus, adverts, forms, comments and other
+    furniture are also left out by element, role, class or id. A page without
+    text gives "".
     """
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
     _measure(tree)
-    best = max(tree.nodes, key=lambda n: n.density_sum)  # the first, so the outermost, of equals
-    if not best.density_sum:
-        best = tree.root
-    path = [best]
+    path = [tree.root.core or tree.root]
     while path[-1].parent:
         path.append(path[-1].parent)
-    inner = [n for n in path if n.tag not in ("", "html", "body")]
     threshold = min(n.density for n in path)
-    article = next((n for n in inner if n.tag in ("article", "main")), None)
-    top = article or (inner[-1] if inner else best)
-    chosen = {id(top)}
-    if top.parent and not article:
-        chosen |= {id(n) for n in top.parent.children if n.density >= threshold and not n.skipped}
+    chosen, entered = set(), [tree.root]
+    while entered:
+        node = entered.pop()
+        if node.core and node.density >= threshold:
+            chosen.add(id(node.core))
+            entered += node.children
+    for node in tree.nodes:
+        leads = False
+        for child in reversed(node.children):
+            leads = id(child) in chosen or (leads and child.tag in HEADINGS and not child.skipped)
+            if leads:
+                chosen.add(id(child))
     inside: dict[int, bool] = {}
     for node in tree.nodes:
-        inside[id(node)] = id(node) in chosen or bool(node.parent and inside[id(node.parent)])
+        links = node.density < threshold and node.link_tags > 1 and 2 * node.link_chars > node.chars
+        inside[id(node)] = id(node) in chosen or bool(node.parent and inside[id(node.parent)] and not links)
     blocks: dict[int, list[str]] = {}
     for node, block, data in tree.pieces:
         if inside[id(node)]:

@@ -364,6 +364,16 @@ def test_main_text_of_a_page(article):
     assert main_text(PAGE.format(article=article)) == "A & B\nOne two.\nThree four five."
 
 
+def test_main_text_without_marked_articles():
+    # Made-up pages whose link lists have no telling tag, role or name.
+    links = "<ul>" + "".join(f"<li><a href='/{i}'>Another story {i}</a></li>" for i in range(8)) + "</ul>"
+    told = [f"Part {i} tells a long piece of the story in many words, so that its text is dense." for i in range(4)]
+    a, b, c, d = (f"<p>{t}</p>" for t in told)
+    assert main_text(f"<body><div>{links}<div><h1>Title</h1>{a}{b}</div>{links}</div></body>") == "\n".join(["Title", *told[:2]])
+    assert main_text(f"<body><div><h1>Title</h1><div>{a}{b}</div>{links}</div></body>") == "\n".join(["Title", *told[:2]])
+    assert main_text(f"<body><div><article>{a}{b}</article>{links}<article>{c}{d}</article></div></body>") == "\n".join(told)
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "just text"), (4, "u", "<p>a<p>b"), (5, "u", "</div><<b <!-- x"), (6, "u", "<div>" * 3000 + "deep" + "</div>" * 10)]
     got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
