@@ -17,18 +17,49 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Opening sentences of common notices.
+CREATIVE_COMMONS = {
+    "by": "Attribution",
+    "by-sa": "Attribution-ShareAlike",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+}
+GNU = {"gpl": "GNU General", "lgpl": "GNU Lesser General", "agpl": "GNU Affero General"}
+# Sentences of common licenses and their notices, from the opening to the disclaimer.
 NOTICES = {
-    "apache-2.0": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
-    "apache-2.0-short": "Licensed under the Apache License, Version 2.0.",
-    "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
-    "cc-by-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    "cc-by-nc-4.0": "Licensed under CC BY-NC 4.0.",
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
-    "gpl-3.0-short": "This work is licensed under the GNU General Public License, version 3.",
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "apache-2.0": (
+        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
+    ),
+    "apache-2.0-short": ("Licensed under the Apache License, Version 2.0.",),
+    "bsd": (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation",
+        "This software is provided by the copyright holders and contributors as is and any express or implied warranties, including, but not limited to, the implied warranties of merchantability",
+    ),
+    "mit": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "The software is provided as is, without warranty of any kind, express or implied, including but not limited to the warranties of merchantability",
+        "In no event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise",
+    ),
+    "mpl-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
 }
+for _label, _name in GNU.items():
+    NOTICES[_label] = (
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} Public License as published by the Free Software Foundation",
+        f"This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {_name} Public License for more details.",
+    )
+    NOTICES[f"{_label}-3.0-short"] = (f"This work is licensed under the {_name} Public License, version 3.",)
+for _label, _name in CREATIVE_COMMONS.items():
+    for _version in ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic"):
+        NOTICES[f"cc-{_label}-{_version[:3]}"] = (f"This work is licensed under a Creative Commons {_name} {_version} License.",)
+    NOTICES[f"cc-{_label}-4.0"] += (f"Licensed under CC {_label.upper()} 4.0.",)
 
 
 def notice_words(notice: str) -> list[str]:
@@ -44,25 +75,49 @@ def word_frequency(docs: DataFrame, vocabulary: list[str], text_col: str = "text
     return {w: 0 for w in vocabulary} | {r["word"]: r["count"] for r in counts}
 
 
-def _containment(blocks: Column, notice: list[str], threshold: float) -> Column:
-    """The largest share of the notice's words that one block holds, 0 below the threshold.
+def _notice_table(notices: list[tuple[str, list[str]]], threshold: float) -> Column:
+    """Label, words, first words, needed words and related notices of every notice, as a constant.
 
-    notice and blocks list words from rare to frequent. A block can only reach
-    the threshold if it is long enough, if its first words meet the notice's,
-    and if enough words follow the first shared one on both sides.
+    Notices list their words from rare to frequent. A block that holds enough of
+    them has one of the first. Notices are related if they share two thirds of
+    the smaller one's words.
     """
-    m = len(notice)
-    need = -int(-threshold * m // 1)
-    ordered = F.array(*[F.lit(w) for w in notice])
-    prefix = F.array(*[F.lit(w) for w in notice[: m - need + 1]])
 
-    def possible(b: Column) -> Column:
-        shared = F.get(F.array_intersect(prefix, F.slice(b, 1, F.greatest(F.size(b) - need + 1, F.lit(0)))), 0)
-        after = F.least(m - F.array_position(ordered, shared), F.size(b) - F.array_position(b, shared))
-        return (F.size(b) >= need) & F.coalesce(after + 1 >= need, F.lit(False))
+    def constant(values: list, kind: str) -> Column:
+        return F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>")
+
+    rows = []
+    for label, own in notices:
+        need = -int(-threshold * len(own) // 1)
+        related = [i for i, (_, w) in enumerate(notices) if 3 * len({*w} & {*own}) >= 2 * min(len(w), len(own))]
+        rows.append(F.struct(
+            F.lit(label).alias("label"), constant(own, "string").alias("words"), constant(own[: len(own) - need + 1], "string").alias("first"),
+            F.lit(need).alias("need"), F.lit(len(rows)).alias("number"), constant(related, "int").alias("related"),
+        ))
+    return F.array(*rows)
+
+
+def _held(blocks: Column, table: Column) -> Column:
+    """The notices of which a block holds enough words: label, share, rank, number, related and block."""
 
-    share = F.array_max(F.transform(F.filter(blocks, possible), lambda b: F.size(F.array_intersect(ordered, b)) / F.lit(float(m))))
-    return F.when(share >= need / m, share).otherwise(F.lit(0.0))
+    def in_block(b: Column, at: Column) -> Column:
+        near = F.filter(table, lambda n: (F.size(b) >= n["need"]) & F.arrays_overlap(n["first"], b))
+        counted = F.transform(near, lambda n: F.struct(n.alias("notice"), F.size(F.array_intersect(n["words"], b)).alias("held")))
+        return F.transform(F.filter(counted, lambda c: c["held"] >= c["notice"]["need"]), lambda c: F.struct(
+            c["notice"]["label"].alias("label"), (c["held"] / F.size(c["notice"]["words"])).alias("share"),
+            (2 * c["held"] - F.size(c["notice"]["words"])).alias("rank"), c["notice"]["number"].alias("number"), c["notice"]["related"].alias("related"), at.alias("block"),
+        ))
+
+    return F.flatten(F.transform(blocks, in_block))
+
+
+def _most_specific(held: Column) -> Column:
+    """The notices without those that a related one outranks in the same block or one that overlaps it.
+
+    The rank is the number of words held less those missing, so of a license
+    and its variants the one whose own words stand there wins.
+    """
+    return F.filter(held, lambda x: ~F.exists(held, lambda y: (y["rank"] > x["rank"]) & (F.abs(y["block"] - x["block"]) <= 1) & F.array_contains(x["related"], y["number"])))
 
 
 def scan_licenses(
@@ -71,7 +126,7 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
     phrases: Mapping[str, str] = PHRASES,
-    notices: Mapping[str, str] = NOTICES,
+    notices: Mapping[str, tuple[str, ...]] = NOTICES,
     threshold: float = 0.8,
 ) -> DataFrame:
     """License mentions of every whole text: one row per input row.
@@ -82,18 +137,19 @@ def scan_licenses(
     the best containment).
 
     A notice is found where one block holds at least `threshold` of its
-    distinct words. Blocks are twice as long as the longest notice and start
+    distinct words; of related notices at one place the most specific counts.
+    Blocks are twice as long as the longest notice and start
     every such length, so every passage of a notice's length lies in one.
     Texts without any notice's rarest words are not cut into blocks. Null
     and empty texts have no words and no labels.
     """
-    wanted = {label: notice_words(text) for label, text in notices.items()}
-    vocabulary = sorted({w for n in wanted.values() for w in n})
+    wanted = [(label, notice_words(text)) for label, texts in notices.items() for text in texts]
+    vocabulary = sorted({w for _, n in wanted for w in n})
     frequency = word_frequency(docs, vocabulary, text_col)
     rarity = sorted(vocabulary, key=lambda w: (frequency[w], w))
-    ordered = {label: sorted(n, key=rarity.index) for label, n in wanted.items()}
-    starts = sorted({w for n in ordered.values() for w in n[: len(n) + 1 + int(-threshold * len(n) // 1)]})
-    longest = max((len(re.findall(PLAIN_WORD, t.lower())) for t in notices.values()), default=1)
+    ordered = [(label, sorted(n, key=rarity.index)) for label, n in wanted]
+    starts = sorted({w for _, n in ordered for w in n[: len(n) + 1 + int(-threshold * len(n) // 1)]})
+    longest = max((len(re.findall(PLAIN_WORD, t.lower())) for texts in notices.values() for t in texts), default=1)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), words(lower_ascii(F.col(text_col)), PLAIN_WORD).alias("words"))
     joined = texts.select(
@@ -123,12 +179,10 @@ def scan_licenses(
         count_words(F.element_at("parts", 1)).cast("long").alias("first_word"),
         (F.col("n_words") - count_words(F.element_at("parts", -1))).cast("long").alias("last_word"),
         F.array_sort(F.array_distinct("phrase_labels")).alias("phrase_labels"),
-        F.when(F.size("blocks") > 0, F.array(*[F.struct(_containment(F.col("blocks"), n, threshold).alias("share"), F.lit(label).alias("label")) for label, n in ordered.items()])).alias("notices"),
+        _held(F.col("blocks"), _notice_table(ordered, threshold)).alias("held"),
     )
-    held = F.filter(F.coalesce("notices", F.array().cast("array<struct<share:double,label:string>>")), lambda x: x["share"] > 0)
-    scored = found.withColumn("notices", held)
-    return scored.select(
+    return found.withColumn("notices", _most_specific(F.col("held"))).select(
         "doc_id", "n_words", "n_phrases", "first_word", "last_word", "phrase_labels",
-        F.array_sort(F.transform("notices", lambda x: x["label"])).alias("notice_labels"),
-        F.when(F.col("n_phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("notices")["share"], F.lit(0.0))).alias("score"),
+        F.array_sort(F.array_distinct(F.transform("notices", lambda x: x["label"]))).alias("notice_labels"),
+        F.when(F.col("n_phrases") > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max(F.transform("notices", lambda x: x["share"])), F.lit(0.0))).alias("score"),
     )

@@ -241,6 +241,25 @@ def test_license_phrases_and_notices(spark, docs, rows, empty):
     assert scan_licenses(empty).count() == 0
 
 
+def test_related_licenses_and_later_parts(spark):
+    commons = "This work is licensed under a Creative Commons {} License."
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the {} Public License as published by the Free Software Foundation."
+    texts = {
+        commons.format("Attribution 4.0 International"): ["cc-by-4.0"],
+        commons.format("Attribution-ShareAlike 4.0 International"): ["cc-by-sa-4.0"],
+        commons.format("Attribution-NonCommercial-NoDerivatives 4.0 International"): ["cc-by-nc-nd-4.0"],
+        commons.format("Attribution-ShareAlike 3.0 Unported"): ["cc-by-sa-3.0"],
+        gnu.format("GNU General"): ["gpl"],
+        gnu.format("GNU Lesser General"): ["lgpl"],
+        gnu.format("GNU Affero General"): ["agpl"],
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY': ["mit"],
+        "Licensed under CC BY 4.0.": ["cc-by-4.0"],
+        "Licensed under the Apache License, Version 2.0.": ["apache-2.0-short"],
+    }
+    got = {r["doc_id"]: r["notice_labels"] for r in scan_licenses(documents(spark, list(texts))).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_repeated_lines_match_all_pairs(docs, rows, empty):
     seen, removed = [], defaultdict(set)
     unique = {(r["doc_id"], r["text"]) for r in rows if r["doc_id"] is not None and r["doc_id"] != 4}
