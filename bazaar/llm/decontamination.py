@@ -9,8 +9,8 @@ from bazaar.llm.text import PLAIN_WORD, broadcast_if_small, lower_ascii, row_key
 
 # Closes every text: its posting holds the document's length. No word is empty.
 END = ""
-# So many of a window's rarest words must stand at their places before it is compared in full.
-RAREST = 3
+# So many of a window's rare words must stand at their places before it is compared in full.
+IN_PLACE = 3
 
 
 def item_terms(benchmark: DataFrame, window: int, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
@@ -49,17 +49,18 @@ def positional_index(docs: DataFrame, vocabulary: DataFrame, n_terms: int, id_co
     )
 
 
-def _rarest_words(items: DataFrame, frequency: DataFrame, window: int) -> DataFrame:
+def _rarest_words(items: DataFrame, frequency: DataFrame, window: int, changed: int) -> DataFrame:
     """The places of each window's rarest words in the documents: item, place, term, least.
 
-    A shorter item has one window, which ends with the item, so one frame
-    serves all.
+    There are `changed` more of them than must be in place, so a window with so
+    many words replaced still has `least` of them. A shorter item has one
+    window, which ends with the item, so one frame serves all.
     """
     known = items.join(frequency, "term", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
-    rare = F.slice(F.sort_array(F.collect_list(F.struct("n", "place", "term")).over(ahead)), 1, RAREST)
+    rare = F.slice(F.sort_array(F.collect_list(F.struct("n", "place", "term")).over(ahead)), 1, IN_PLACE + changed)
     starts = known.withColumn("rare", rare).filter(F.col("place") + F.col("span") <= F.col("length"))
-    return starts.select("item", F.least("span", F.lit(RAREST)).alias("least"), F.explode("rare").alias("r")).select(
+    return starts.select("item", F.greatest(F.least("span", F.lit(IN_PLACE + changed)) - changed, F.lit(1)).alias("least"), F.explode("rare").alias("r")).select(
         "item", "least", F.col("r.place").alias("place"), F.col("r.term").alias("term")
     ).distinct()
 
@@ -80,18 +81,18 @@ def find_passages(
     Returns (documents, matches). documents has one row per input row:
     document, doc_id, k1, k2, n_words. matches has document, item_id, start
     (word from 0), span and words_in_place: an exact phrase match has them all;
-    a proximity match has the window's rarest words in place and at most
-    `changed` others replaced.
+    a proximity match has at most `changed` words replaced. Words beyond the
+    document's edge count as replaced, so start can lie before 0.
 
-    Postings are stored once. The lists of each window's three rarest words
-    are shifted by their offsets and intersected; only where they meet are the
-    item's other words looked up. Null and empty texts have no words.
+    Postings are stored once. The lists of each window's rarest words are
+    shifted by their offsets and intersected; only where enough of them meet are
+    the item's other words looked up. Null and empty texts have no words.
     """
     items = stored(item_terms(benchmark, window, item_id_col, item_text_col), "benchmark-terms")
     vocabulary = items.select("word").distinct()
     index = stored(positional_index(docs, vocabulary, vocabulary.count(), id_col, text_col), "positional-index")
     frequency = index.groupBy("term").agg(F.count("*").alias("n"))
-    rare = stored(_rarest_words(items, frequency, window), "rare-terms")
+    rare = stored(_rarest_words(items, frequency, window, changed), "rare-terms")
 
     start = (F.col("position") - F.col("place")).alias("shift")
     lists = index.select("document", "term", "position").join(broadcast_if_small(rare, rare.count()), "term")
@@ -101,13 +102,12 @@ def find_passages(
     touched = aligned.select("document").distinct()
     postings = index.select("document", "term", "position").join(broadcast_if_small(touched, touched.count()), "document", "left_semi")
     expected = aligned.join(items.select("item", "item_id", "place", "term", "span", "length"), "item").withColumn("position", F.col("shift") + F.col("place"))
-    in_place = expected.join(postings, ["document", "position", "term"])
+    stands = expected.join(postings.withColumn("stands", F.lit(1)), ["document", "position", "term"], "left")
 
     spans = Window.partitionBy("document", "item", "shift").orderBy("place")
-    ahead = F.collect_list("place").over(spans.rowsBetween(0, window - 1))
-    inside = F.size(F.filter(ahead, lambda p: p < F.col("place") + F.col("span")))
+    inside = F.coalesce(F.sum("stands").over(spans.rowsBetween(0, window - 1)), F.lit(0))
     matches = (
-        in_place.withColumn("words_in_place", inside)
+        stands.withColumn("words_in_place", inside)
         .filter((F.col("place") + F.col("span") <= F.col("length")) & (F.col("words_in_place") >= F.greatest(F.col("span") - changed, F.lit(1))))
         .select("document", "item_id", F.col("position").alias("start"), "span", "words_in_place")
     )

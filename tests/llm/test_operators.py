@@ -192,6 +192,19 @@ def test_contamination_matches_a_word_by_word_search(spark, docs, rows, empty):
     assert contamination(docs, benchmark.limit(0)).filter("n_hit = 0").count() == len(rows)
 
 
+def test_near_matches_with_any_words_replaced(spark):
+    # One item of a single window; each made-up document replaces two or three of its words.
+    item = [f"w{i}" for i in range(10)]
+    places = [(i, j) for i in range(10) for j in range(i + 1, 10)] + [(0, 4, 9), (1, 2, 3)]
+    rows = [(n, " ".join("other" if i in gone else w for i, w in enumerate(item))) for n, gone in enumerate(places)]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    got = {r["doc_id"]: r["n_near"] for r in contamination(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()}
+    assert got == {n: int(len(gone) == 2) for n, gone in enumerate(places)}
+    # A word that no document holds is the rarest.
+    few = contamination(spark.createDataFrame(rows[:1], "doc_id long, text string"), benchmark).first()
+    assert (few["n_hit"], few["n_near"]) == (0, 1)
+
+
 def test_quality_measures_match_a_plain_count(spark, docs, rows, empty):
     labels = spark.createDataFrame([(i, i % 2, 0) for i in range(50)] + [(None, None, None), (3, 0, 0)], "doc_id long, quality int, toxic int")
     expected = []
