@@ -18,38 +18,33 @@ from pyspark.sql import functions as F
 from bazaar.llm.elias_fano import Sequence, encode, pack, unpack
 from bazaar.llm.text import row_key, stored
 
-# A history is kept if it makes up at least this share of the training tokens.
-# So there are at most 2**18 histories of one word and as many of two, however
-# large the corpus; after rarer ones the model uses the shorter history.
-HISTORY_SHARE = 2.0**-18
 # Tokens a trie shard is built from, and scored with, in one task.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
+# A word with more than this part of a shard's tokens is spread over the shards.
+SPREAD_PART = 16
 # Bytes of text that a task tokenizes at a time.
-SLICE_BYTES = 8 << 20
-# Histories are numbered below 2**18; one more number stands for none.
-HISTORY_BITS = 19
-# Log10 probabilities from 0 to -16 in 16-bit steps.
-STEP = 16 / 65535
+SLICE_BYTES = 4 << 20
 # Ends every text; no word holds a line break.
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))
+# Stands before the END that goes before a text's first word; no word is two line breaks.
+NOTHING = np.uint64(xxhash.xxh64_intdigest(b"\n\n"))
 NONE = -1
 
 
 @dataclass
-class Histories:
-    """Frequent histories in key order and how often each stands in the training texts."""
+class Spread:
+    """The words that are spread over the shards, in order, and their training counts."""
 
     words: np.ndarray
-    word_counts: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
+    counts: np.ndarray
 
-    def find(self, keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        """The place of each wanted key, or NONE."""
-        if not len(keys):
-            return np.full(len(wanted), NONE, np.int64)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, at, NONE)
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted key among the sorted keys, or NONE."""
+    if not len(keys):
+        return np.full(len(wanted), NONE, np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, NONE)
 
 
 @dataclass
@@ -91,47 +86,41 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield b.slice(lo, hi - lo)
 
 
-def _history(tokens: Tokens, known: Histories) -> tuple[np.ndarray, np.ndarray]:
-    """For each token the places of its one-word and two-word histories, or NONE.
+def _history(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """For each token the numbers of the word before it and of the one before that.
 
-    END stands before a text's first word; nothing stands before that.
+    END stands before a text's first word, and NOTHING, numbered after all
+    words, before that.
     """
-    if not len(tokens.word):
-        return tokens.word, tokens.word
-    place = known.find(known.words, tokens.words)
-    one = np.concatenate([[NONE], place[tokens.word[:-1]]])
-    one[tokens.first] = place[-1]
-    before = np.concatenate([[NONE], one[:-1]])
-    before[tokens.first] = NONE
-    two = np.full(len(one), NONE, np.int64)
-    both = np.flatnonzero((one >= 0) & (before >= 0))
-    two[both] = known.find(known.pairs, one[both] * len(known.words) + before[both])
+    end, nothing = len(tokens.words) - 1, len(tokens.words)
+    one = np.concatenate([[end], tokens.word[:-1]])[: len(tokens.word)]
+    one[tokens.first] = end
+    two = np.concatenate([[nothing], one[:-1]])[: len(one)]
+    two[tokens.first] = nothing
     return one, two
 
 
-def _shard_of(word: np.ndarray, frequent: np.ndarray, one: np.ndarray, shards: int) -> np.ndarray:
-    """The shard of a word; that of a frequent word depends on the word before too."""
-    mixed = word + np.where(frequent, one + 1, 0).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return ((mixed >> np.uint64(33)) % np.uint64(shards)).astype(np.int64)
-
+def _order(word: np.ndarray, one: np.ndarray, two: np.ndarray, size: int) -> np.ndarray:
+    """The order by word and both histories, all numbered below size."""
+    if size > 1 << 21:
+        return np.lexsort((two, one, word))
+    return np.argsort((word << 42) | (one << 21) | two)
 
-def _one_key(word: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """Word number and both histories in one sortable integer."""
-    return (word.astype(np.int64) << (2 * HISTORY_BITS)) | ((one.astype(np.int64) + 1) << HISTORY_BITS) | (two + 1)
 
-
-def _parts_of(key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    least = (1 << HISTORY_BITS) - 1
-    return key >> (2 * HISTORY_BITS), ((key >> HISTORY_BITS) & least) - 1, (key & least) - 1
+def _shard_of(word: np.ndarray, spread: np.ndarray, one: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of a word; that of a spread word depends on the word before too."""
+    mixed = word + np.where(spread, one, np.uint64(0)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((mixed >> np.uint64(33)) % np.uint64(shards)).astype(np.int64)
 
 
 def _squeeze(a: np.ndarray) -> bytes:
-    return pa.compress(a.tobytes(), codec="zstd", asbytes=True)
+    return a.nbytes.to_bytes(8, "little") + pa.compress(a.tobytes(), codec="zstd", asbytes=True)
 
 
-def _restore(column: pa.Array, length: int, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(column.as_py(), length * np.dtype(kind).itemsize, codec="zstd", asbytes=True), kind)
+def _restore(value: pa.Scalar, kind: type) -> np.ndarray:
+    data = value.as_py()
+    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True), kind)
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -154,85 +143,65 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _count_pairs(texts: DataFrame, known: Histories, share: float) -> DataFrame:
-    """pair and n of two-word histories; without known pairs only those frequent in a batch.
-
-    A pair frequent in all texts is so in at least one batch.
-    """
-    size = len(known.words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches):
-            t = tokenize(b.column("text"))
-            if len(known.pairs):
-                two = _history(t, known)[1]
-                n = np.bincount(two[two >= 0], minlength=len(known.pairs))
-                pairs, n = known.pairs[n > 0], n[n > 0]
-            else:
-                one = _history(t, known)[0]
-                before = np.concatenate([[NONE], one[:-1]])
-                both = (one >= 0) & (before >= 0) & ~t.first
-                pairs, n = np.unique(one[both] * size + before[both], return_counts=True)
-                often = n >= share * len(t.word)
-                pairs, n = pairs[often], n[often]
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(n.astype(np.int64))], names=["pair", "n"])
-
-    return texts.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-
-
-EVENTS = "shard int, part int, events bigint, keys bigint, word binary, one binary, two binary, run binary, slice string, text binary, k1 binary, k2 binary"
+# Distinct trigrams of a slice in one shard: places in names (numbers in the slice) and hashes.
+TRIGRAMS = {"word": np.int32, "one": np.int32, "two": np.int32, "run": np.int32, "names": np.int32, "hashes": np.uint64}
+EVENTS = "shard int, part int, events bigint, slice string, " + ", ".join(f"{c} binary" for c in [*TRIGRAMS, "text", "k1", "k2"])
 
 
-def _events(docs: DataFrame, known: Histories, shards: int, parts: list[int] | None) -> DataFrame:
-    """Tokens of each batch, sent to the shards of their words as sorted, packed columns.
+def _events(docs: DataFrame, spread: Spread, shards: int, parts: list[int] | None) -> DataFrame:
+    """Trigrams of each slice, sent to the shards of their last words as sorted, packed columns.
 
     parts is None for training counts. For scoring it has the number of tasks
-    that share each shard. Every event then keeps its text's number in the
+    that share each shard. Every token then keeps its text's number in the
     slice, and one row of the slice has the keys of its texts.
     """
 
+    def packed(number: int, b: pa.RecordBatch) -> pa.RecordBatch:
+        t = tokenize(b.column("text"))
+        one, two = _history(t)
+        hashes = np.append(t.words, NOTHING)
+        order = _order(t.word, one, two, len(hashes))
+        word, one, two = t.word[order], one[order], two[order]
+        starts = _runs(word, one, two)
+        run = np.diff(np.append(starts, len(word)))
+        word, one, two = word[starts], one[starts], two[starts]
+        shard = _shard_of(hashes[word], (_find(spread.words, hashes) >= 0)[word], hashes[one], shards)
+        by_shard = np.argsort(shard, kind="stable")
+        shard, run, word, one, two = (x[by_shard] for x in (shard, run, word, one, two))
+        events = np.concatenate([[0], np.cumsum(run)])
+        if parts:  # the texts of all tokens in the new order
+            text = t.text[order[np.arange(len(order)) + np.repeat(starts[by_shard] - events[:-1], run)]].astype(np.int32)
+        name = f"{TaskContext.get().partitionId()}-{number}"
+        bounds = np.append(_runs(shard), len(shard))
+        place = np.zeros(len(hashes), np.int32)
+        rows = []
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            s = int(shard[lo])
+            used = np.zeros(len(hashes), bool)
+            for x in (word, one, two):
+                used[x[lo:hi]] = True
+            names = np.flatnonzero(used)
+            place[names] = np.arange(len(names))
+            columns = [*(place[x[lo:hi]] for x in (word, one, two)), run[lo:hi].astype(np.int32), names.astype(np.int32), hashes[names]]
+            texts = [b"", b"", b""]
+            if parts:
+                keys = [_squeeze(b.column(c).to_numpy()) for c in ("k1", "k2")] if not rows else [b"", b""]
+                texts = [_squeeze(text[events[lo] : events[hi]]), *keys]
+            part = (b.column("k1")[0].as_py() + number) % parts[s] if parts else 0
+            rows.append([s, part, int(events[hi] - events[lo]), name, *map(_squeeze, columns), *texts])
+        fields = ["shard", "part", "events", "slice", *TRIGRAMS, "text", "k1", "k2"]
+        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.string(), *[pa.binary()] * 9]
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=fields)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, b in enumerate(slices(batches)):
-            t = tokenize(b.column("text"))
-            key = _one_key(t.word, *_history(t, known))
-            order = np.argsort(key) if parts else None
-            key = np.sort(key) if order is None else key[order]
-            starts = _runs(key)
-            run = np.diff(np.append(starts, len(key)))
-            number_of, one, two = _parts_of(key[starts])
-            shard = _shard_of(t.words[number_of], (known.find(known.words, t.words) >= 0)[number_of], one, shards)
-            by_shard = np.argsort(shard, kind="stable")
-            shard, run = shard[by_shard], run[by_shard]
-            word, one, two = t.words[number_of[by_shard]], one[by_shard].astype(np.int32), two[by_shard].astype(np.int32)
-            events = np.concatenate([[0], np.cumsum(run)])
-            if parts:  # the texts of all events in the new order
-                text = t.text[order[np.arange(len(key)) + np.repeat(starts[by_shard] - events[:-1], run)]].astype(np.int32)
-            name = f"{TaskContext.get().partitionId()}-{number}"
-            bounds = np.append(_runs(shard), len(shard))
-            rows = []
-            for lo, hi in zip(bounds[:-1], bounds[1:]):
-                s = int(shard[lo])
-                columns = [_squeeze(x[lo:hi]) for x in (word, one, two, run.astype(np.int32))]
-                texts = [name, b"", b"", b""]
-                if parts:
-                    keys = [_squeeze(b.column(c).to_numpy()) for c in ("k1", "k2")] if not rows else [b"", b""]
-                    texts = [name, _squeeze(text[events[lo] : events[hi]]), *keys]
-                part = (b.column("k1")[0].as_py() + number) % parts[s] if parts else 0
-                rows.append([s, part, int(events[hi] - events[lo]), int(hi - lo), *columns, *texts])
-            fields = ["shard", "part", "events", "keys", "word", "one", "two", "run", "slice", "text", "k1", "k2"]
-            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4, pa.string(), *[pa.binary()] * 3]
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=fields)
+            yield packed(number, b)  # its arrays are gone before the next slice
 
     return docs.mapInArrow(send, EVENTS)
 
 
-def _read(blobs: pa.Table, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    n = blobs.column("keys")[i].as_py()
-    return tuple(_restore(blobs.column(c)[i], n, k) for c, k in (("word", np.uint64), ("one", np.int32), ("two", np.int32), ("run", np.int32)))
-
-
-def _code(p: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(-np.log10(p) / STEP), 0, 65535).astype(np.uint16)
+def _read(blobs: pa.Table, i: int) -> dict[str, np.ndarray]:
+    return {c: _restore(blobs.column(c)[i], kind) for c, kind in TRIGRAMS.items()}
 
 
 def _level(parent: np.ndarray, child: np.ndarray, parents: int, name: str) -> dict[str, np.ndarray]:
@@ -249,92 +218,77 @@ def _level(parent: np.ndarray, child: np.ndarray, parents: int, name: str) -> di
     return encode(pointers, f"{name}.pointer") | encode(base[parent] + child.astype(np.uint64) + np.uint64(1), f"{name}.history")
 
 
-def _build(blobs: pa.Table, known: Histories, n: int, v: int, prior: float) -> bytes:
-    """One shard's trie from its counts: words, then one-word, then two-word histories."""
+def _build(blobs: pa.Table) -> bytes:
+    """One shard's trie of counts: words, then the words before them, then those before these."""
     read = [_read(blobs, i) for i in range(len(blobs))]
-    word, one, two, run = (np.concatenate([r[i] for r in read]) for i in range(4))
-    names, number = np.unique(word, return_inverse=True)
-    key = _one_key(number, one, two)
-    order = np.argsort(key)
-    number, one, two = _parts_of(key[order])
-    word, run = names[number], run[order].astype(np.int64)
-
-    at = _runs(word)
-    words, counts = word[at], np.add.reduceat(run, at)
-    frequent = known.find(known.words, words)  # their other tokens are in other shards
-    counts = np.where(frequent >= 0, known.word_counts[np.maximum(frequent, 0)] if len(known.words) else 0, counts)
-    base = (counts + 0.5) / (n + 0.5 * (v + 1))
-
-    at = _runs(word, one)
-    owner, first, c = np.searchsorted(words, word[at]), one[at].astype(np.int64), np.add.reduceat(run, at)
-    seen = first >= 0
-    owner, first, c = owner[seen], first[seen], c[seen]
-    p_one = (c + prior * base[owner]) / (known.word_counts[first] + prior)
-    level = _level(owner, first, len(words), "one")
-
-    at = _runs(word, one, two)
-    c = np.add.reduceat(run, at)
-    at, c = at[two[at] >= 0], c[two[at] >= 0]
-    size = len(known.words) + 1
-    pair_of = np.searchsorted(owner * size + first, np.searchsorted(words, word[at]) * size + one[at])
-    second = two[at].astype(np.int64)
-    p_two = (c + prior * p_one[pair_of]) / (known.pair_counts[second] + prior)
+    words = np.unique(np.concatenate([r["hashes"] for r in read]))
+    places = [np.searchsorted(words, r["hashes"]) for r in read]
+    word, one, two = (np.concatenate([at[r[c]] for at, r in zip(places, read)]) for c in ("word", "one", "two"))
+    run = np.concatenate([r["run"] for r in read]).astype(np.int64)
+    order = _order(word, one, two, len(words))
+    word, one, two, run = word[order], one[order], two[order], run[order]
+
+    counts = np.zeros(len(words), np.int64)
+    np.add.at(counts, word, run)
+    pairs, triples = _runs(word, one), _runs(word, one, two)
+    pair_of = np.searchsorted(pairs, triples, side="right") - 1
     return pack(
-        encode(words, "word") | encode(np.cumsum(counts), "count") | level | _level(pair_of, second, len(first), "two") | {"one.p": _code(p_one), "two.p": _code(p_two)}
+        encode(words, "word") | _level(word[pairs], one[pairs], len(words), "one") | _level(pair_of, two[triples], len(pairs), "two")
+        | {"word.n": counts, "one.n": np.add.reduceat(run, pairs), "two.n": np.add.reduceat(run, triples)}
     )
 
 
 class Trie:
     """A shard's trie, read from a memory-mapped file."""
 
-    def __init__(self, buffer, known: Histories, n: int, v: int, prior: float):
+    def __init__(self, buffer):
         self.arrays, _ = unpack(buffer)
-        self.word, self.count = Sequence(self.arrays, "word"), Sequence(self.arrays, "count")
-        self.levels = {k: (Sequence(self.arrays, f"{k}.pointer"), Sequence(self.arrays, f"{k}.history"), self.arrays[f"{k}.p"]) for k in ("one", "two")}
-        self.known, self.total, self.prior = known, n + 0.5 * (v + 1), prior
-
-    def counts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's place, or NONE, and its training count."""
-        if not self.word.n:
-            return np.full(len(words), NONE), np.zeros(len(words), np.int64)
+        self.word = Sequence(self.arrays, "word")
+        self.levels = {k: (Sequence(self.arrays, f"{k}.pointer"), Sequence(self.arrays, f"{k}.history")) for k in ("one", "two")}
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """Each word's place, or NONE."""
         at = np.minimum(self.word.successor(words, np.zeros(len(words), np.int64), np.full(len(words), self.word.n)), self.word.n - 1)
-        found = self.word[at] == words
-        before = np.where(at > 0, self.count[np.maximum(at - 1, 0)], 0).astype(np.int64)
-        return np.where(found, at, NONE), np.where(found, self.count[at].astype(np.int64) - before, 0)
-
-    def child(self, level: str, parent: np.ndarray, history: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The child of each parent with the history: its place, or NONE, and its log10 probability."""
-        pointer, histories, p = self.levels[level]
-        place, log_p = np.full(len(parent), NONE), np.zeros(len(parent))
+        return np.where(self.word[at] == words, at, NONE)
+
+    def child(self, level: str, parent: np.ndarray, history: np.ndarray) -> np.ndarray:
+        """The place of each parent's child with the history, or NONE."""
+        pointer, histories = self.levels[level]
+        place = np.full(len(parent), NONE)
         ask = np.flatnonzero((parent >= 0) & (history >= 0))
-        if not len(ask) or not histories.n:
-            return place, log_p
         start, end = pointer[parent[ask]].astype(np.int64), pointer[parent[ask] + 1].astype(np.int64)
         base = np.where(start > 0, histories[np.maximum(start - 1, 0)], np.uint64(0))
         wanted = base + history[ask].astype(np.uint64) + np.uint64(1)
         at = histories.successor(wanted, start, end)
         found = at < end
         found[found] = histories[at[found]] == wanted[found]
-        place[ask[found]], log_p[ask[found]] = at[found], -STEP * p[at[found]]
-        return place, log_p
-
-    def score(self, word: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Training count, log10 of the word's own probability, and log10 of that after its history."""
-        at = _runs(word)
-        which = np.repeat(np.arange(len(at)), np.diff(np.append(at, len(word))))
-        root, counts = (x[which] for x in self.counts(word[at]))
-        base = np.log10((counts + 0.5) / self.total)
-        log_p = base
-        for level, parent_of, history, seen in (("one", None, one, self.known.word_counts), ("two", "one", two, self.known.pair_counts)):
-            parent = root if parent_of is None else node
-            node, own = self.child(level, parent, history)
-            weight = np.log10(self.prior / (seen[np.maximum(history, 0)] + self.prior)) if len(seen) else 0.0
-            log_p = np.where(node >= 0, own, np.where(history >= 0, log_p + weight, log_p))
-        return counts, base, log_p
+        place[ask[found]] = at[found]
+        return place
+
+    def counts(self, level: str, place: np.ndarray) -> np.ndarray:
+        return np.where(place >= 0, self.arrays[f"{level}.n"][place], 0)
+
+
+def _log_p(word: np.ndarray, one: np.ndarray, two: np.ndarray, counts: list[np.ndarray], size: int, n: int, v: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 of each trigram's last word's own probability, and of that after its history.
+
+    All trigrams of the slice are given. A history is itself the end of the
+    trigram one token before, so its count is among theirs.
+    """
+    own, pair, triple = counts
+    seen = np.zeros(size, np.int64)
+    seen[word] = own
+    pairs, first = np.unique(word * size + one, return_index=True)
+    history = one * size + two
+    known = two < size - 1  # not NOTHING
+    pair_seen = np.where(known, pair[first[np.minimum(np.searchsorted(pairs, history), len(pairs) - 1)]], 0)
+    base = (own + 0.5) / (n + 0.5 * (v + 1))
+    p = (pair + prior * base) / (seen[one] + prior)
+    return np.log10(base), np.log10(np.where(known, (triple + prior * p) / (pair_seen + prior), p))
 
 
 def score_texts(
-    docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text", prior: float = 1000.0, history_share: float = HISTORY_SHARE
+    docs: DataFrame, training: Column, *, id_col: str = "doc_id", text_col: str = "text", prior: float = 1000.0, shard_tokens: int = SHARD_TOKENS
 ) -> DataFrame:
     """Log10 probability of every whole text under a trigram model of the training rows.
 
@@ -343,11 +297,12 @@ def score_texts(
     frequency) and score (each token after the two before it).
 
     A probability is a mix of the count after the history and `prior` times
-    the probability after the shorter history, so the model sums to 1. Counts
-    of a word's n-grams lie in one shard's trie; a frequent word is spread by
-    the word before it. Tokens travel to the shard of their word, and only
-    sums by text come back. No task holds more than one shard's trie, which it
-    maps from a file of its own while it scores.
+    the probability after the shorter history, so the model sums to 1. Every
+    history seen in training counts. The counts of a word's n-grams lie in one
+    shard's trie; a frequent word is spread by the word before it. Trigrams
+    travel to the shard of their last word and come back with their counts. No
+    task holds more than one shard's trie, which it maps from a file of its own
+    while it scores.
 
     Null and empty texts have the end token only. Without training rows every
     token is unknown. Rows equal in id and text get equal scores.
@@ -359,61 +314,65 @@ def score_texts(
     words = stored(_count_words(learned), "word-counts")
     facts = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n, v = facts["n"], facts["v"]
-    none = np.zeros(0, np.int64)
-    often = words.filter(F.col("n") >= F.lit(history_share * n)).toPandas()
+    shards = max(1, -(-n // shard_tokens))
+    # At most SPREAD_PART words a shard.
+    often = words.filter(F.col("n") > F.lit(shard_tokens // SPREAD_PART)).toPandas()
     keys = often["word"].to_numpy(np.int64).view(np.uint64)
-    known = Histories(np.sort(keys), often["n"].to_numpy(np.int64)[np.argsort(keys)], none, none)
-    pairs = _count_pairs(learned, known, history_share).select("pair").toPandas()["pair"].to_numpy(np.int64)
-    if len(pairs):
-        known.pairs = np.sort(pairs)
-        often = _count_pairs(learned, known, history_share).filter(F.col("n") >= F.lit(history_share * n)).toPandas().sort_values("pair")
-        known = Histories(known.words, known.word_counts, often["pair"].to_numpy(np.int64), often["n"].to_numpy(np.int64))
-
-    shards = max(1, -(-n // SHARD_TOKENS))
+    spread = Spread(np.sort(keys), often["n"].to_numpy(np.int64)[np.argsort(keys)])
 
     def build(blobs: pa.Table) -> pa.Table:
         size = sum(blobs.column("events").to_pylist())
-        return pa.table({"shard": blobs.column("shard")[:1], "events": pa.array([size], pa.int64()), "trie": pa.array([_build(blobs, known, n, v, prior)], pa.binary())})
+        return pa.table({"shard": blobs.column("shard")[:1], "events": pa.array([size], pa.int64()), "trie": pa.array([_build(blobs)], pa.binary())})
 
-    tries = stored(_events(learned, known, shards, None).groupBy("shard").applyInArrow(build, "shard int, events bigint, trie binary"), "tries")
+    tries = stored(_events(learned, spread, shards, None).groupBy("shard").applyInArrow(build, "shard int, events bigint, trie binary"), "tries")
     # A pair of words that most texts share can fill a shard; several tasks then score with its trie.
     parts = [1] * shards
     for row in tries.select("shard", "events").collect():
-        parts[row["shard"]] = max(1, round(row["events"] / (2 * SHARD_TOKENS)))
+        parts[row["shard"]] = max(1, round(row["events"] / (2 * shard_tokens)))
     copies = docs.sparkSession.createDataFrame([(s, p) for s, k in enumerate(parts) for p in range(k)], "shard int, part int")
-    empty = pack(encode(none, "word") | encode(none, "count") | _level(none, none, 0, "one") | _level(none, none, 0, "two") | {"one.p": _code(none), "two.p": _code(none)})
+    passed = ["slice", "word", "one", "two", "run", "names", "text", "k1", "k2"]
+    counted = ["own", "pair", "triple"]
 
     def score(blobs: pa.Table, trie: pa.Table) -> pa.Table:
-        data = trie.column("trie")[0].as_py() if len(trie) and trie.column("trie")[0].is_valid else empty
-        with tempfile.TemporaryFile() as file:
-            file.write(data)
-            file.flush()
-            model = Trie(mmap(file.fileno(), 0, access=ACCESS_READ), known, n, v, prior)
-        sums, width = [], []
+        model = None
+        if len(trie) and trie.column("trie")[0].is_valid:
+            with tempfile.TemporaryFile() as file:
+                file.write(trie.column("trie")[0].as_py())
+                file.flush()
+                model = Trie(mmap(file.fileno(), 0, access=ACCESS_READ))
+        found = {c: [] for c in counted}
         for i in range(len(blobs)):
-            word, one, two, run = _read(blobs, i)
-            text = _restore(blobs.column("text")[i], blobs.column("events")[i].as_py(), np.int32)
-            counts, base, log_p = model.score(word, one.astype(np.int64), two.astype(np.int64))
-            totals = np.stack([np.bincount(text), *(np.bincount(text, np.repeat(x, run)) for x in (counts > 0, base, log_p))])
-            sums.append(_squeeze(totals.astype(float)))
-            width.append(totals.shape[1])
-        return pa.table({"slice": blobs.column("slice"), "width": pa.array(width, pa.int64()), "sums": pa.array(sums, pa.binary()), "k1": blobs.column("k1"), "k2": blobs.column("k2")})
+            r = _read(blobs, i)
+            own, pair, triple = np.zeros(len(r["names"]), np.int64), np.zeros(len(r["word"]), np.int64), np.zeros(len(r["word"]), np.int64)
+            if model:
+                place = model.find(r["hashes"])
+                own = model.counts("word", place)
+                node = model.child("one", place[r["word"]], place[r["one"]])
+                pair, triple = model.counts("one", node), model.counts("two", model.child("two", node, place[r["two"]]))
+            at = _find(spread.words, r["hashes"])
+            own[at >= 0] = spread.counts[at[at >= 0]]  # their other tokens are in other shards
+            for c, x in zip(counted, (own[r["word"]], pair, triple)):
+                found[c].append(_squeeze(x))
+        return pa.table({c: blobs.column(c) for c in passed} | {c: pa.array(x, pa.binary()) for c, x in found.items()})
 
     def add(parts: pa.Table) -> pa.Table:
-        width = parts.column("width").to_pylist()
-        size = max(width)  # every text has an end token in some shard
-        total, keys = np.zeros((4, size)), {}
-        for i, w in enumerate(width):
-            total[:, :w] += _restore(parts.column("sums")[i], 4 * w, np.float64).reshape(4, w)
-            for name, kind in (("k1", np.int64), ("k2", np.int32)):
-                if parts.column(name)[i].as_py():
-                    keys[name] = _restore(parts.column(name)[i], size, kind)
+        def joined(c: str, kind: type) -> np.ndarray:
+            return np.concatenate([_restore(x, kind) for x in parts.column(c)])
+
+        names = [_restore(x, np.int32).astype(np.int64) for x in parts.column("names")]
+        word, one, two = (np.concatenate([at[_restore(x, np.int32)] for at, x in zip(names, parts.column(c))]) for c in ("word", "one", "two"))
+        counts = [joined(c, np.int64) for c in counted]
+        size = int(two.max()) + 1  # NOTHING stands before every text and has the last number
+        base, log_p = _log_p(word, one, two, counts, size, n, v, prior)
+        text, run = joined("text", np.int32), joined("run", np.int32)
+        total = [np.bincount(text), *(np.bincount(text, np.repeat(x, run)) for x in (counts[0] > 0, base, log_p))]
+        keys = {c: next(_restore(x, kind) for x in parts.column(c) if x.as_py()) for c, kind in (("k1", np.int64), ("k2", np.int32))}
         return pa.table({**keys, "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64), "base_score": total[2], "score": total[3]})
 
-    sent = _events(texts, known, shards, parts).groupBy("shard", "part")
+    sent = _events(texts, spread, shards, parts).groupBy("shard", "part")
     models = copies.join(tries, "shard", "left").groupBy("shard", "part")
-    sums = sent.cogroup(models).applyInArrow(score, "slice string, width bigint, sums binary, k1 binary, k2 binary")
-    scored = sums.groupBy("slice").applyInArrow(add, "k1 bigint, k2 int, n_tokens bigint, n_known bigint, base_score double, score double")
+    counts = sent.cogroup(models).applyInArrow(score, "slice string, " + ", ".join(f"{c} binary" for c in [*passed[1:], *counted]))
+    scored = counts.groupBy("slice").applyInArrow(add, "k1 bigint, k2 int, n_tokens bigint, n_known bigint, base_score double, score double")
     rows = docs.select(F.col(id_col).alias("doc_id"), k1.alias("k1"), k2.alias("k2"))
     return rows.join(scored.dropDuplicates(["k1", "k2"]), ["k1", "k2"]).select(
         "doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"

@@ -355,12 +355,15 @@ def test_scores_match_a_plain_trigram_model(docs, rows, empty):
         return (three[u, v, w] + prior * own) / (pair[u, v] + prior) if i and pair[u, v] else own
 
     expected = order((r["doc_id"], len(t), sum(one[w] > 0 for w in t), n) for r, t in zip(rows, tokens))
-    got = score_texts(docs, training, prior=prior, history_share=0.0).collect()
+    got = score_texts(docs, training, prior=prior).collect()
     assert order((r["doc_id"], r["n_tokens"], r["n_known"], r["train_tokens"]) for r in got) == expected
     exact = {(r["doc_id"], len(t)): (sum(math.log10(p(t, i)) for i in range(len(t))), len(t)) for r, t in zip(rows, tokens)}
     for r in got:
         score, length = exact[r["doc_id"], r["n_tokens"]]
-        assert r["score"] == pytest.approx(score, abs=2e-4 * length)  # codes are that fine
+        assert r["score"] == pytest.approx(score, abs=2e-4 * length)
+    # Many shards, with frequent words spread over them, give the same scores.
+    small = score_texts(docs, training, prior=prior, shard_tokens=2000).collect()
+    assert order((r["doc_id"], r["n_tokens"], r["n_known"], round(r["score"], 6)) for r in small) == order((r["doc_id"], r["n_tokens"], r["n_known"], round(r["score"], 6)) for r in got)
     assert score_texts(docs, F.lit(False)).filter("n_known = 0").count() == len(rows)
     assert score_texts(empty, training).count() == 0
 
