@@ -17,6 +17,7 @@ from bazaar.llm.line_dedup import without_repeated_lines
 from bazaar.llm.mixing import mix_sources
 from bazaar.llm.ngram_lm import score_texts
 from bazaar.llm.quality import MEASURES, judge_quality
+from bazaar.llm.resampling import resample
 from bazaar.llm.sharding import shard_of, shuffle_into_shards
 from bazaar.llm.simhash import near_duplicates
 from bazaar.session import fresh_dir
@@ -118,3 +119,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     fold = _fold("doc_id", 5)
     scored = score_texts(_table(spark, folder, "documents"), fold != 1)
     return scored.select("doc_id", (fold == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for the benchmark's vocabulary, and the ranks of the tenth that is drawn."""
+    drawn = resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, least_words=20)
+    return drawn.select(F.col("doc_id").cast("long").alias("doc_id"), "n_features", "weight", "score", "rank")
