@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bazaar.llm.clustering import cluster_vectors
 from bazaar.llm.decontamination import contamination
 from bazaar.llm.html_text import extract_main_text
 from bazaar.llm.language import identify_language, language_profiles
@@ -125,3 +126,10 @@ def target_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of every document for the benchmark's vocabulary, and the ranks of the tenth that is drawn."""
     drawn = resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, least_words=20)
     return drawn.select(F.col("doc_id").cast("long").alias("doc_id"), "n_features", "weight", "score", "rank")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every usable embedding among eight, with exact distances and the centroid's hash."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"), clusters=8, rounds=10)
+    name = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", name.alias("centroid_sha256"))

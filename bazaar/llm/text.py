@@ -44,6 +44,26 @@ def stored(df: DataFrame, label: str, options: dict | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class RewrittenTable:
+    """A table in the shared folder that each step of a loop writes anew from the one before.
+
+    Only the newest table is needed, so the one before is removed as soon as
+    its successor is complete. `frame` reads the newest.
+    """
+
+    def __init__(self, frame: DataFrame, label: str):
+        self.frame, self.label, self.path = frame, label, None
+
+    def rewrite(self, df: DataFrame) -> None:
+        spark, before = df.sparkSession, self.path
+        self.path = fresh_dir(spark, self.label)
+        df.write.parquet(self.path)
+        self.frame = spark.read.schema(df.schema).parquet(self.path)
+        if before:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def broadcast_if_small(df: DataFrame, rows: int, most: int = 1_000_000) -> DataFrame:
     """Hint a broadcast only where the counted number of narrow rows is within the bound."""
     return F.broadcast(df) if rows <= most else df
