@@ -21,6 +21,7 @@ from bazaar.llm.quality import MEASURES, judge_quality
 from bazaar.llm.resampling import resample
 from bazaar.llm.sharding import shard_of, shuffle_into_shards
 from bazaar.llm.simhash import near_duplicates
+from bazaar.llm.toxicity import learn_toxicity, score_toxicity
 from bazaar.session import fresh_dir
 
 
@@ -133,3 +134,11 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     found = cluster_vectors(_table(spark, folder, "embeddings"), clusters=8, rounds=10)
     name = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", name.alias("centroid_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; one fold of four is kept out of the lexicon."""
+    docs = _table(spark, folder, "documents")
+    model = learn_toxicity(docs.filter(_fold("doc_id", 4) != 2), _table(spark, folder, "labels"))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
