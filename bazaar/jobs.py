@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import (
     approx,
+    backlog,
+    baskets,
     checks,
     customers,
     delivery,
@@ -501,6 +503,32 @@ def grain_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.grain_uniqueness(_star(spark, folder))
 
 
+# Baskets and orders under way.
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products that share an order, with how much more often than by chance."""
+    return baskets.products_bought_together(_star(spark, folder).fact_sales)
+
+
+def open_orders_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders awaiting the carrier, in transit or overdue at the end of every day."""
+    s = _star(spark, folder)
+    return backlog.open_orders_by_day(s.stg_orders, s.dim_date)
+
+
+def canceled_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Canceled and unavailable orders and their item value per purchase month and customer state."""
+    s = _star(spark, folder)
+    return backlog.canceled_by_month(s.stg_orders, s.stg_order_items, s.stg_customers, s.dim_customer)
+
+
+def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Late deliveries per purchase month by cause, seller or carrier, with days late and review score."""
+    s = _star(spark, folder)
+    return backlog.late_delivery_causes(s.stg_orders, s.raw.order_items, s.stg_reviews)
+
+
 # Approximate answers.
 
 

@@ -7,7 +7,21 @@ have no entry.
 
 from __future__ import annotations
 
-from bazaar.operators import checks, customers, delivery, geo, mix, orders, payments, quality, revenue, reviews, sellers
+from bazaar.operators import (
+    backlog,
+    baskets,
+    checks,
+    customers,
+    delivery,
+    geo,
+    mix,
+    orders,
+    payments,
+    quality,
+    revenue,
+    reviews,
+    sellers,
+)
 from bazaar.plans.star_sql import relation_sql
 
 _RELATIONS = (
@@ -84,6 +98,10 @@ ORACLE_SQL.update(
         "basket_size": orders.BASKET_SIZE_SQL,
         "multi_seller_orders": orders.MULTI_SELLER_ORDERS_SQL,
         "sales_by_weekday_hour": orders.SALES_BY_WEEKDAY_HOUR_SQL,
+        "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
+        "open_orders_by_day": backlog.OPEN_ORDERS_BY_DAY_SQL,
+        "canceled_by_month": backlog.CANCELED_BY_MONTH_SQL,
+        "late_delivery_causes": backlog.LATE_DELIVERY_CAUSES_SQL,
         "status_profile": quality.STATUS_PROFILE_SQL,
         "customer_multi_state": quality.CUSTOMER_MULTI_STATE_SQL,
         "orphan_items": quality.ORPHAN_ITEMS_SQL,
