@@ -567,6 +567,16 @@ def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
     return publish_views(spark)
 
 
+def publish_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star, store the dashboard's nine pages from it, and compare their realized revenue."""
+    from bazaar.plans.build import build_star_schema as build
+    from bazaar.plans.dashboard import publish_pages
+
+    raw, root = _raw(spark, folder), output_root(spark)
+    build(spark, raw, f"{root}/star")
+    return publish_pages(spark, read_star(spark, raw, f"{root}/star"), f"{root}/dashboard")
+
+
 # Learned models.
 
 
@@ -580,6 +590,15 @@ def late_delivery_model(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("order_id", "late_probability")
 
 
+def score_new_orders(spark: SparkSession, folder: str, since: str = "2018-05-01") -> DataFrame:
+    """Late-delivery probability of every order placed since a date, by a model that knows only what came before."""
+    from bazaar.operators import models
+
+    s, root = _star(spark, folder), output_root(spark)
+    models.train_as_of(s.raw, s.stg_orders, since, root)
+    return models.score_new_orders(s.raw, s.stg_orders, since, root)
+
+
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Behavioural segment of each buying person from recency, frequency and monetary value."""
     from bazaar.operators import models

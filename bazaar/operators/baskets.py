@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.plans.star_sql import with_star
+from bazaar.session import cut_lineage
 
 # Products of one order that meet in one group; larger orders are split into several.
 GROUP = 128
@@ -35,7 +36,8 @@ def products_bought_together(fact_sales: DataFrame) -> DataFrame:
     products independently: orders * all orders / (orders with a * orders with b).
     Quantities and repeated rows don't matter.
     """
-    held = fact_sales.select("order_id", "product_key").distinct()
+    # Baskets feed the pairs and three counts; store them so the fact is joined once.
+    held = cut_lineage(fact_sales.select("order_id", "product_key").distinct())
     known = held.where(F.col("product_key").isNotNull())
     pairs = pairs_within_orders(known).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("bigint").alias("orders"))
     of_product = known.groupBy("product_key").agg(F.count(F.lit(1)).alias("n"))

@@ -19,10 +19,14 @@ from bazaar.functions.geo import haversine_km
 from bazaar.functions.parse import parse_money
 from bazaar.operators.customers import rfm_measures
 from bazaar.operators.geo import zip_centroids
+from bazaar.plans import publish
 from bazaar.plans.dimensions import valid_orders
 from bazaar.plans.rules import is_realized
 from bazaar.session import cut_lineage
 
+# The published table of models that are trained as of a date.
+LATE_MODEL = "late_delivery_as_of"
+
 # Share of example orders held out of training, chosen by a hash of the order id.
 HOLDOUT_BUCKETS = 5
 
@@ -43,6 +47,8 @@ NUMERIC_FEATURES = (
     "customer_zip_region",
 )
 CATEGORICAL_FEATURES = ("customer_state", "seller_state")
+# What a month was like says nothing about months to come.
+LASTING_FEATURES = tuple(f for f in NUMERIC_FEATURES if f not in ("purchase_month_index", "month_of_year"))
 
 
 def is_held_out(order_id: F.Column) -> F.Column:
@@ -123,12 +129,12 @@ def purchase_features(raw, stg_orders: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(numeric: tuple[str, ...] = NUMERIC_FEATURES) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL_FEATURES
     ]
     assembler = VectorAssembler(
-        inputCols=list(NUMERIC_FEATURES) + [f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCol="features"
+        inputCols=list(numeric) + [f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
     gbt = GBTClassifier(
         labelCol="late", featuresCol="features", maxIter=20, maxDepth=5, maxBins=64, seed=7, checkpointInterval=10
@@ -151,6 +157,46 @@ def score_orders(raw, stg_orders: DataFrame, model_path: str) -> DataFrame:
     return scored.select("order_id", vector_to_array("probability")[1].alias("late_probability"))
 
 
+def outcomes_before(stg_orders: DataFrame, moment: str) -> DataFrame:
+    """Orders whose lateness was settled before a moment: order_id and late (1.0 or 0.0).
+
+    They were bought, due and delivered by then. What is due later is left
+    out even if delivered, because only its punctual orders are known yet.
+    """
+    times = [F.col(f"order_{c}") for c in ("purchase_timestamp", "estimated_delivery_date", "delivered_customer_date")]
+    settled = is_realized()
+    for time in times:
+        settled = settled & (time < F.lit(moment).cast("timestamp_ntz"))
+    return stg_orders.where(settled).groupBy("order_id").agg(F.max((times[2] > times[1]).cast("double")).alias("late"))
+
+
+def train_as_of(raw, stg_orders: DataFrame, moment: str, root: str) -> None:
+    """Learn late deliveries from what had happened before `moment`, and publish the model under root.
+
+    The model becomes the current one for score_new_orders. Rows are
+    ordered by order id first, so the same past gives the same model.
+    """
+    spark = stg_orders.sparkSession
+    outcomes = outcomes_before(stg_orders, moment)
+    past = stg_orders.join(outcomes.select("order_id"), on="order_id", how="left_semi")
+    examples = _without_gaps(outcomes.join(purchase_features(raw, past), on="order_id"))
+    examples = cut_lineage(examples.repartition("order_id").sortWithinPartitions("order_id"))
+    if examples.isEmpty():
+        raise ValueError(f"no order was delivered before {moment}, so there is nothing to learn from")
+    version = publish.new_version()
+    _pipeline(LASTING_FEATURES).fit(examples).write().save(publish.version_path(root, LATE_MODEL, version))
+    publish.publish(spark, root, version)
+
+
+def score_new_orders(raw, stg_orders: DataFrame, since: str, root: str) -> DataFrame:
+    """order_id and late_probability of the valid orders placed since a moment, by the current model under root."""
+    version = publish.current_version(stg_orders.sparkSession, root, LATE_MODEL)
+    if version is None:
+        raise FileNotFoundError(f"no late-delivery model under {root}; train one with train_as_of")
+    new = stg_orders.where(F.col("order_purchase_timestamp") >= F.lit(since).cast("timestamp_ntz"))
+    return score_orders(raw, new, publish.version_path(root, LATE_MODEL, version))
+
+
 def late_delivery_model(raw, stg_orders: DataFrame, fact_reviews: DataFrame, model_path: str | None = None) -> DataFrame:
     """Train on four fifths of the delivered orders and score every example order.
 

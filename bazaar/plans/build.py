@@ -26,13 +26,13 @@ def _counts(frames: dict[str, DataFrame], label: str) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def load_raw_files(spark: SparkSession, paths: dict[str, str], target: str) -> DataFrame:
+def load_raw_files(spark: SparkSession, paths: dict[str, str], target: str, source: str | None = None) -> DataFrame:
     """Load the nine CSV exports as all-text raw tables under `target`, replacing earlier contents.
 
     `paths` maps each raw table to its CSV file or folder. Returns one row
-    per table with the number of data rows read.
+    per table with the number of data rows read. `source` ends the version's name.
     """
-    version = publish.new_version()
+    version = publish.new_version(source)
     for table in RAW_TABLES:
         publish.write_version(csv.load_csv(spark, paths[table], table), target, table, version)
     publish.publish(spark, target, version)
@@ -119,6 +119,7 @@ def build_star_schema(
     target: str,
     partition_facts_by_day: bool = False,
     strict: bool = False,
+    source: str | None = None,
 ) -> DataFrame:
     """Full refresh of the star under `target`, then the eight checks on what was written.
 
@@ -128,10 +129,10 @@ def build_star_schema(
     versions and published together at the end. With partition_facts_by_day
     the facts are written in one folder per purchase day. A failed check does
     not stop the build unless `strict` is set: then the build raises
-    StarCheckFailed before publishing anything. Returns one row per star
-    table with its row count.
+    StarCheckFailed before publishing anything. `source` ends the version's
+    name. Returns one row per star table with its row count.
     """
-    version = publish.new_version()
+    version = publish.new_version(source)
     star = Star(raw)
     publish.write_version(star.stg_orders, target, "_stg_orders", version)
     star.__dict__["stg_orders"] = spark.read.parquet(publish.version_path(target, "_stg_orders", version))

@@ -17,10 +17,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def new_version() -> str:
-    """A sortable, unique version name for one run."""
+def new_version(source: str | None = None) -> str:
+    """A sortable, unique version name for one run; it can end with a name of the source it comes from."""
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"v{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"v{stamp}-{uuid.uuid4().hex[:8]}" + (f"-{source}" if source else "")
 
 
 def _fs(spark: SparkSession, path: str):

@@ -45,6 +45,23 @@ def test_late_delivery_model_beats_chance_on_held_out_orders(spark, star, scratc
     assert both.where(F.abs(F.col("late_probability") - F.col("again")) < 1e-9).count() == scored.count()
 
 
+def test_model_as_of_a_date_knows_nothing_later(spark, star, scratch_dir):
+    since = "2018-05-01"
+    raw, orders = star.raw, star.stg_orders
+    models.train_as_of(raw, orders, since, f"{scratch_dir}/as-of")
+    scored = models.score_new_orders(raw, orders, since, f"{scratch_dir}/as-of").cache()
+    new = orders.where(F.col("is_valid_order") & (F.col("order_purchase_timestamp") >= since)).select("order_id").distinct()
+    assert scored.count() == new.count() == scored.join(new, "order_id").where("late_probability between 0 and 1").count()
+    assert models.area_under_roc(scored.join(models.delivery_examples(star.fact_reviews), "order_id")) >= 0.70
+
+    # Everything from that day on turns out differently; the deliveries are made up.
+    done = F.col("order_delivered_customer_date")
+    later = F.when(done >= since, F.lit("2018-12-24 12:00:00").cast("timestamp_ntz")).otherwise(done)
+    models.train_as_of(raw, orders.withColumn("order_delivered_customer_date", later), since, f"{scratch_dir}/as-of")
+    again = models.score_new_orders(raw, orders, since, f"{scratch_dir}/as-of").withColumnRenamed("late_probability", "again")
+    assert scored.join(again, "order_id").where(F.abs(F.col("late_probability") - F.col("again")) > 1e-9).count() == 0
+
+
 def test_customer_segments_cover_every_buyer_once(star):
     seg = models.customer_segments(star.fact_sales, k=4)
     people = star.fact_sales.where(F.col("order_status") == "delivered").select("customer_key").distinct()

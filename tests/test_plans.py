@@ -93,3 +93,14 @@ def test_comment_texts_are_measured_before_the_shuffle(spark, data_dir):
     plan = jobs.review_comment_rate(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     dropping_copies = next(line for line in plan.splitlines() if "Aggregate [review_id" in line)
     assert "review_comment#" not in dropping_copies
+
+
+def test_open_orders_are_not_joined_to_the_days_they_span(spark, data_dir):
+    plan = _plan(jobs.open_orders_by_day(spark, f"{data_dir}/sf0.001"))
+    assert "NestedLoop" not in plan and "CartesianProduct" not in plan
+    assert plan.count("order_header.parquet") == 2  # one for the calendar's bounds, one for the orders
+
+
+def test_product_pairs_join_the_fact_once(spark, data_dir):
+    plan = _plan(jobs.products_bought_together(spark, f"{data_dir}/sf0.001"))
+    assert "order_items.parquet" not in plan  # read once, when the baskets were stored
