@@ -19,12 +19,14 @@ from bazaar.operators import (
     mix,
     orders,
     payments,
+    prices,
     quality,
     revenue,
     reviews,
     sellers,
 )
 from bazaar.plans.build import read_star
+from bazaar.plans.publish import replace_table
 from bazaar.plans.star import Star
 from bazaar.session import STAR_CONF, output_root
 from bazaar.sources.raw import RawTables
@@ -529,6 +531,25 @@ def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
     return backlog.late_delivery_causes(s.stg_orders, s.raw.order_items, s.stg_reviews)
 
 
+# Return of buyers, prices and nearness.
+
+
+def time_to_second_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated share of buyers who order again within each number of days."""
+    return customers.time_to_second_order(_star(spark, folder).fact_sales)
+
+
+def price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each price change of an offer, with the items sold in the four weeks before and after."""
+    return prices.price_changes(_star(spark, folder).fact_sales)
+
+
+def nearest_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    """The five sellers nearest to each buyer zip."""
+    r = _raw(spark, folder)
+    return geo.nearest_sellers(r.order_customers, r.sellers, r.geolocation)
+
+
 # Approximate answers.
 
 
@@ -537,6 +558,13 @@ def approx_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_customers_by_month(_star(spark, folder).fact_sales)
 
 
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """People who bought in the last 7, 28 and 365 days, for every day, from stored daily summaries."""
+    s = _star(spark, folder)
+    summaries = replace_table(spark, approx.daily_buyers(s.fact_sales), f"{output_root(spark)}/summaries", "daily_buyers")
+    return approx.active_customers(summaries, s.dim_date)
+
+
 def approx_delivery_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Median, 90th and 99th percentile of delivery days of delivered orders per customer state."""
     s = _star(spark, folder)

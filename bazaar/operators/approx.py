@@ -17,6 +17,8 @@ from bazaar.plans.rules import is_realized
 
 # Relative standard deviation of the distinct-count sketch (5 % bound needs ~1 %).
 DISTINCT_RSD = 0.01
+# Daily summaries have 2**14 registers: 0.8 % standard error, so 5 % is never reached in practice.
+SKETCH_BITS = 14
 
 
 def approx_customers_by_month(fact_sales: DataFrame) -> DataFrame:
@@ -85,3 +87,37 @@ def approx_top_products(fact_sales: DataFrame, share: float = 0.01) -> DataFrame
         .where(F.col("n") >= F.col("t") * F.lit(share))
         .select("product_key", F.col("n").cast("double").alias("approx_items"))
     )
+
+
+def daily_buyers(fact_sales: DataFrame) -> DataFrame:
+    """One small summary (HyperLogLog sketch) of the people who bought on each day."""
+    sales = fact_sales.where(F.col("date_key").isNotNull() & F.col("customer_key").isNotNull())
+    return sales.groupBy("date_key").agg(F.hll_sketch_agg("customer_key", F.lit(SKETCH_BITS)).alias("buyers"))
+
+
+def active_customers(summaries: DataFrame, dim_date: DataFrame, periods: tuple[int, ...] = (7, 28, 365)) -> DataFrame:
+    """People who bought in the `periods` days that end with each calendar day, from daily_buyers alone.
+
+    Merging summaries counts people once, also if days are merged twice. So
+    two blocks of a power of two days cover any period, and each block is two
+    of half its length: a few merges a day, whatever the period. The window
+    holds one row for each calendar day, however many people there are.
+    """
+    by_day = Window.orderBy("date_key")
+
+    def merged(block: str, days: int) -> F.Column:
+        """A day's block together with the block that ends so many days earlier."""
+        earlier = F.lag(block, days).over(by_day)
+        return F.coalesce(F.hll_union(block, earlier), block, earlier)
+
+    days = dim_date.select("date_key").join(summaries, on="date_key", how="left").withColumnRenamed("buyers", "last_1")
+    length = 1
+    while 2 * length <= max(periods):
+        days = days.withColumn(f"last_{2 * length}", merged(f"last_{length}", length))
+        length *= 2
+    counts = []
+    for period in periods:
+        block = 1 << (period.bit_length() - 1)
+        both = merged(f"last_{block}", period - block) if period > block else F.col(f"last_{block}")
+        counts.append(F.coalesce(F.hll_sketch_estimate(both), F.lit(0)).cast("double").alias(f"customers_{period}d"))
+    return days.select("date_key", *counts)

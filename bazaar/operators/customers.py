@@ -188,6 +188,29 @@ def days_between_orders(fact_sales: DataFrame) -> DataFrame:
     )
 
 
+def time_to_second_order(fact_sales: DataFrame) -> DataFrame:
+    """Share of buyers who order again within a number of days (Kaplan-Meier estimate).
+
+    One row for each number of days after which someone returned. Buyers
+    without a second order are undecided: they count as at risk for as long as
+    the data has watched them, not as lost. A person's orders are reduced to
+    calendar days first, so one account with very many orders stays small.
+    """
+    daily = person_orders(fact_sales).where(F.col("date_key").isNotNull()).groupBy("customer_key", "date_key").agg(F.count(F.lit(1)).alias("orders"))
+    people = daily.groupBy("customer_key").agg(F.sort_array(F.collect_list(F.struct("date_key", "orders"))).alias("days"), F.max("date_key").alias("latest"))
+    first, second = F.get("days", F.lit(0)), F.get("days", F.lit(1))
+    back = F.when(first["orders"] > 1, 0).otherwise(F.datediff(second["date_key"], first["date_key"]))
+    waits = people.groupBy(first["date_key"].alias("since"), back.alias("back")).agg(F.count(F.lit(1)).alias("people"), F.max("latest").alias("latest"))
+
+    # From here on there are no more rows than pairs of calendar days.
+    watched = F.datediff(F.max("latest").over(Window.partitionBy()), F.col("since"))
+    ended = waits.select(F.coalesce("back", watched).cast("bigint").alias("days"), "people", F.when(F.col("back").isNotNull(), F.col("people")).alias("back"))
+    by_days = ended.groupBy("days").agg(F.sum("people").alias("people"), F.coalesce(F.sum("back"), F.lit(0)).alias("returned"))
+    risk = by_days.select("days", "returned", F.sum("people").over(Window.orderBy(F.desc("days"))).alias("at_risk"))
+    staying = F.product(1 - F.col("returned") / F.col("at_risk")).over(Window.orderBy("days"))
+    return risk.select("days", "at_risk", "returned", (1 - staying).alias("returned_share")).where("returned > 0")
+
+
 # DuckDB statements of the same results, for tests; rank scores by brute force.
 
 REPEAT_RATE_SQL = with_star(f"""
@@ -245,3 +268,13 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM (SELECT customer_key FROM seq GROUP
        CAST(count(gap) AS BIGINT) AS gaps, {ratio_sql('sum(gap)', 'count(gap)', factor=1)} AS avg_gap_days,
        CAST(median(gap) AS DOUBLE) AS median_gap_days
 FROM seq""")
+
+TIME_TO_SECOND_ORDER_SQL = with_star(extra="""
+ranked AS (SELECT customer_key, date_key, row_number() OVER (PARTITION BY customer_key ORDER BY date_key, order_id) AS n
+           FROM (SELECT DISTINCT customer_key, order_id, date_key FROM fact_sales WHERE date_key IS NOT NULL)),
+waits AS (SELECT max(date_key) FILTER (WHERE n = 2) IS NOT NULL AS back,
+            coalesce(max(date_key) FILTER (WHERE n = 2), (SELECT max(date_key) FROM ranked)) - min(date_key) AS days
+          FROM ranked WHERE n <= 2 GROUP BY customer_key),
+risk AS (SELECT days, (SELECT count(*) FROM waits o WHERE o.days >= d.days) AS at_risk, count(*) AS returned FROM waits d WHERE back GROUP BY 1)""",
+select="""
+SELECT days, at_risk, returned, 1 - (SELECT product(1 - e.returned / e.at_risk) FROM risk e WHERE e.days <= risk.days) AS returned_share FROM risk""")

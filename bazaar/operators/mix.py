@@ -23,9 +23,9 @@ def realized(fact_sales: DataFrame) -> DataFrame:
 
 
 def _with_total_share(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add `name` = 100 * value / total of value, the total from a one-row aggregate."""
-    total = df.agg(F.sum(value).alias("_total"))
-    return df.crossJoin(total).withColumn(name, half_up_ratio(F.col(value), F.col("_total"))).drop("_total")
+    """Add `name` = 100 * value / total of value, for results of few rows (a window adds them up in one task)."""
+    total = F.sum(value).over(Window.partitionBy())
+    return df.withColumn(name, half_up_ratio(F.col(value), total))
 
 
 def category_mix(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ one row per order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.functions.dates import year_month
@@ -39,13 +39,14 @@ def payment_mix(order_payments: DataFrame, dim_order: DataFrame) -> DataFrame:
         F.count_distinct("order_id").cast("bigint").alias("orders"),
         F.sum("value").alias("v"),
     )
-    total = per_type.agg(F.sum("v").alias("t"))
-    return per_type.crossJoin(total).select(
+    # A handful of payment types: their total comes from the grouped rows, not from another pass.
+    total = F.sum("v").over(Window.partitionBy())
+    return per_type.select(
         "payment_type",
         "payments",
         "orders",
         round_money(F.col("v")).alias("payment_value"),
-        half_up_ratio(F.col("v"), F.col("t")).alias("value_pct"),
+        half_up_ratio(F.col("v"), total).alias("value_pct"),
     )
 
 

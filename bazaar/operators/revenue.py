@@ -94,17 +94,16 @@ def revenue_yoy(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
 
     daily = days.join(_realized_by_day(fact_sales), on="date_key", how="inner").select("year", "mmdd", "realized")
 
-    def span_sum(shift: int, name: str) -> DataFrame:
-        d = daily.select((F.col("year") + shift).alias("y"), F.col("mmdd"), F.col("realized"))
-        p = pairs.alias("p")
-        cond = (F.col("p.year") == F.col("y")) & F.col("mmdd").between(F.col("p.from_mmdd"), F.col("p.to_mmdd"))
-        return p.join(d, on=cond, how="left").groupBy("p.year", "p.from_mmdd", "p.to_mmdd").agg(
-            F.sum(_z("realized")).alias(name)
-        )
-
-    this_year = span_sum(0, "revenue")
-    last_year = span_sum(1, "prior_revenue").select("year", "prior_revenue")
-    joined = this_year.join(last_year, on="year", how="left")
+    # Each day counts for its own year and, as the year before, for the next one.
+    none = F.lit(None).cast("decimal(38,9)")
+    own = F.struct(F.col("year"), F.col("realized").cast("decimal(38,9)").alias("revenue"), none.alias("prior_revenue"))
+    next_year = F.struct((F.col("year") + 1).alias("year"), none.alias("revenue"), F.col("realized").cast("decimal(38,9)").alias("prior_revenue"))
+    counted = daily.select("mmdd", F.explode(F.array(own, next_year)).alias("c")).select("mmdd", "c.*").alias("d")
+    p = pairs.alias("p")
+    inside = (F.col("p.year") == F.col("d.year")) & F.col("d.mmdd").between(F.col("p.from_mmdd"), F.col("p.to_mmdd"))
+    joined = p.join(counted, on=inside, how="left").groupBy("p.year", "p.from_mmdd", "p.to_mmdd").agg(
+        F.sum("revenue").alias("revenue"), F.sum("prior_revenue").alias("prior_revenue")
+    )
     rev, prv = _z("revenue"), _z("prior_revenue")
     return joined.select(
         F.col("year").cast("bigint").alias("year"),

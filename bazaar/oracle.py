@@ -17,6 +17,7 @@ from bazaar.operators import (
     mix,
     orders,
     payments,
+    prices,
     quality,
     revenue,
     reviews,
@@ -98,6 +99,9 @@ ORACLE_SQL.update(
         "basket_size": orders.BASKET_SIZE_SQL,
         "multi_seller_orders": orders.MULTI_SELLER_ORDERS_SQL,
         "sales_by_weekday_hour": orders.SALES_BY_WEEKDAY_HOUR_SQL,
+        "time_to_second_order": customers.TIME_TO_SECOND_ORDER_SQL,
+        "price_changes": prices.PRICE_CHANGES_SQL,
+        "nearest_sellers": geo.NEAREST_SELLERS_SQL,
         "products_bought_together": baskets.PRODUCTS_BOUGHT_TOGETHER_SQL,
         "open_orders_by_day": backlog.OPEN_ORDERS_BY_DAY_SQL,
         "canceled_by_month": backlog.CANCELED_BY_MONTH_SQL,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaar import jobs
 from bazaar.functions.text import fold_place
+from bazaar.operators import approx
 from bazaar.plans.rules import is_realized
 from bazaar.plans.star import Star
 
@@ -28,6 +29,18 @@ def test_distinct_people_per_month_within_five_percent(spark, data_dir):
         assert abs(got[ym] - n) <= 0.05 * n
 
 
+def test_active_people_within_five_percent_for_any_period(spark, data_dir):
+    star = Star.from_parquet(spark, f"{data_dir}/sf0.01")
+    bought = [(r.date_key, r.customer_key) for r in star.fact_sales.where("date_key is not null").select("date_key", "customer_key").distinct().collect()]
+    periods = (1, 7, 28, 365, 512)
+    got = approx.active_customers(approx.daily_buyers(star.fact_sales), star.dim_date, periods).collect()
+    assert len(got) == star.dim_date.count()
+    for r in got[:: 1 + len(got) // 90]:
+        for period in periods:
+            exact = len({c for d, c in bought if 0 <= (r["date_key"] - d).days < period})
+            assert abs(r[f"customers_{period}d"] - exact) <= 0.05 * exact
+
+
 def test_delivery_quantiles_within_rank_tolerance(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     got = {r.customer_state: r for r in jobs.approx_delivery_quantiles(spark, folder).collect()}

@@ -104,3 +104,9 @@ def test_open_orders_are_not_joined_to_the_days_they_span(spark, data_dir):
 def test_product_pairs_join_the_fact_once(spark, data_dir):
     plan = _plan(jobs.products_bought_together(spark, f"{data_dir}/sf0.001"))
     assert "order_items.parquet" not in plan  # read once, when the baskets were stored
+
+
+@pytest.mark.parametrize(("name", "table"), [("category_mix", "order_items"), ("state_mix", "order_items"), ("revenue_yoy", "order_items"), ("payment_mix", "order_payments")])
+def test_totals_come_from_the_grouped_rows(spark, data_dir, name, table):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert plan.count(f"{table}.parquet") == 1
