@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -12,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements that never hold article text.
-SKIPPED_TAGS = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg dialog menu".split())
-SKIPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu".split())
-# Words in a class or id that mark page furniture.
-SKIPPED_NAMES = frozenset(
+SKIPPED_TAGS = frozenset("head script style noscript template button select textarea iframe object svg".split())
+# Elements, roles and names that mark furniture, unless nearly all of the page's text lies in them.
+FURNITURE_TAGS = frozenset("nav footer aside form dialog menu".split())
+FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu".split())
+FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement sponsor sponsored promo banner menu nav navbar navigation breadcrumb breadcrumbs sidebar masthead footer"
     " cookie cookies consent notice newsletter subscribe popup modal share social related comment comments disqus replies".split()
 )
@@ -34,16 +37,23 @@ CLOSES = {
     "th": ("td th", {"tr", "table"}),
     "option": ("option", {"select"}),
 }
+NEVER_WRAPPERS = frozenset("nav footer aside header menu".split())
+# An element with so many times the text of the rest of the page is no furniture.
+PAGE_TIMES_REST = 4
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SPACE = re.compile(r"\s+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "skipped", "chars", "tags", "link_chars", "link_tags", "density", "density_sum", "core", "holds_blocks")
+    __slots__ = (
+        "tag", "parent", "children", "skipped", "furniture", "marked", "held", "chars", "tags", "link_chars", "link_tags",
+        "density", "density_sum", "core", "holds_blocks",
+    )
 
-    def __init__(self, tag: str, parent: _Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped, self.children = tag, parent, skipped, []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+    def __init__(self, tag: str, parent: _Node | None, skipped: bool = False, furniture: bool = False):
+        self.tag, self.parent, self.skipped, self.furniture, self.children = tag, parent, skipped, furniture, []
+        self.marked = tag in ("article", "main") or bool(parent and parent.marked)
+        self.held = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
         self.core: _Node | None = None
         self.holds_blocks = False
@@ -54,14 +64,20 @@ class _Tree(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.root = self.open = _Node("", None, False)
+        self.root = self.open = _Node("", None)
         self.nodes, self.pieces, self.block = [self.root], [], 0
+        # How many elements of each tag are open, so that none is searched for in vain.
+        self.opened = Counter()
 
     def _close(self, tags: set[str], limits: set[str]) -> None:
+        if not any(self.opened[t] for t in tags):
+            return
         node = self.open
         while node.parent and node.tag not in limits:
             if node.tag in tags:
-                self.open = node.parent
+                while self.open is not node.parent:
+                    self.opened[self.open.tag] -= 1
+                    self.open = self.open.parent
                 return
             node = node.parent
 
@@ -77,19 +93,16 @@ class _Tree(HTMLParser):
             if tag == "br":
                 self.pieces.append((self.open, self.block, " "))
             return
-        skipped = self.open.skipped or tag in SKIPPED_TAGS
-        if not skipped and attrs and tag not in ("html", "body", "article", "main"):
-            named = {k: v or "" for k, v in attrs}
+        named = {k: v or "" for k, v in attrs}
+        # A header of the page, not of an article, whose own header holds its title.
+        furniture = tag in FURNITURE_TAGS or (tag == "header" and not self.open.marked)
+        if named and tag not in ("html", "body", "article", "main"):
             marks = re.split(r"[\s_-]+", f"{named.get('class', '')} {named.get('id', '')}".lower())
-            skipped = "hidden" in named or named.get("role", "").lower() in SKIPPED_ROLES or not SKIPPED_NAMES.isdisjoint(marks)
-        if tag == "header" and not skipped:  # of the page; an article's own header holds its title
-            node = self.open
-            while node and node.tag not in ("article", "main"):
-                node = node.parent
-            skipped = node is None
-        node = _Node(tag, self.open, skipped)
+            furniture = furniture or named.get("role", "").lower() in FURNITURE_ROLES or not FURNITURE_NAMES.isdisjoint(marks)
+        node = _Node(tag, self.open, self.open.skipped or tag in SKIPPED_TAGS or "hidden" in named, furniture)
         self.open.children.append(node)
         self.nodes.append(node)
+        self.opened[tag] += 1
         self.open = node
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -105,6 +118,50 @@ class _Tree(HTMLParser):
             self.pieces.append((self.open, self.block, data))
 
 
+def _skip_furniture(tree: _Tree) -> None:
+    """Skip the elements marked as furniture, but for those that hold nearly all of the page's text.
+
+    The text outside all marked elements is the page's own. While the largest
+    form or element with a telling name holds several times as much, and an
+    article or its title, it is a wrapper with a misleading name: it is opened,
+    and the marked elements in it are judged in turn. If there is no other text,
+    it needs no title.
+    """
+    for node, _, data in tree.pieces:
+        node.held += len(data) - data.count(" ")
+    own = {id(n): n.held for n in tree.nodes}
+    titled = {id(n) for n in tree.nodes if n.tag in ("article", "main", "h1")}
+    within: dict[int, list[_Node]] = {id(n): [] for n in tree.nodes if n.furniture or n is tree.root}
+    for node in reversed(tree.nodes):
+        if node.parent:
+            node.parent.held += node.held
+            if id(node) in titled:
+                titled.add(id(node.parent))
+            if not node.furniture:
+                own[id(node.parent)] += own[id(node)]
+    nearest = {id(tree.root): tree.root}
+    for node in tree.nodes[1:]:
+        above = nearest[id(node.parent)]
+        if node.furniture:
+            within[id(above)].append(node)
+        nearest[id(node)] = node if node.furniture else above
+
+    text = own[id(tree.root)]
+    waiting = [(-n.held, id(n), n) for n in within[id(tree.root)]]
+    heapq.heapify(waiting)
+    while waiting:
+        node = heapq.heappop(waiting)[2]
+        titled_or_alone = id(node) in titled or not text
+        if node.tag not in NEVER_WRAPPERS and titled_or_alone and node.held > PAGE_TIMES_REST * text:
+            node.furniture = False
+            text += own[id(node)]
+            for inner in within[id(node)]:
+                heapq.heappush(waiting, (-inner.held, id(inner), inner))
+    for node in tree.nodes[1:]:
+        node.skipped = node.skipped or node.furniture or node.parent.skipped
+    tree.pieces = [piece for piece in tree.pieces if not piece[0].skipped]
+
+
 def _measure(tree: _Tree) -> None:
     """Characters per tag of every element, lowered by its links; the sum over the blocks and text in it; and its core.
 
@@ -152,13 +209,15 @@ def main_text(html: str | None) -> str:
     page. The lowest density on its path to the root is the threshold. From
     the root down, every element that reaches it is entered and adds its own
     core to the text, with the headings right before. Lists of links stay
-    below the threshold and are left out, also inside a core. Menus, adverts, forms, comments and other
-    furniture are also left out by element, role, class or id. A page without
-    text gives "".
+    below the threshold and are left out, also inside a core, unless an article
+    or main element holds them. Menus, adverts, forms, comments and other
+    furniture are also left out by element, role, class or id, if the page has
+    other text. A null or empty page, or one without text, gives "".
     """
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _skip_furniture(tree)
     _measure(tree)
     path = [tree.root.core or tree.root]
     while path[-1].parent:
@@ -178,7 +237,8 @@ def main_text(html: str | None) -> str:
                 chosen.add(id(child))
     inside: dict[int, bool] = {}
     for node in tree.nodes:
-        links = node.density < threshold and node.link_tags > 1 and 2 * node.link_chars > node.chars
+        # A list of links; a paragraph of links, and any links within a marked article, belong to the text.
+        links = not node.marked and node.tag != "p" and node.density < threshold and node.link_tags > 1 and 2 * node.link_chars > node.chars
         inside[id(node)] = id(node) in chosen or bool(node.parent and inside[id(node.parent)] and not links)
     blocks: dict[int, list[str]] = {}
     for node, block, data in tree.pieces:
@@ -189,7 +249,10 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame, *, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
-    """The main text of every page: the kept columns and `text`, one row per input row."""
+    """The main text of every page: the kept columns and `text`, one row per input row.
+
+    Whole pages are read. Null and empty pages give "".
+    """
     rows = pages.select(*keep, F.col(html_col).cast("string").alias("text"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -409,6 +410,29 @@ def test_main_text_without_marked_articles():
     assert main_text(f"<body><div><article>{a}{b}</article>{links}<article>{c}{d}</article></div></body>") == "\n".join(told)
 
 
+@pytest.mark.parametrize("wrapper", ["form action='p.aspx' id='aspnetForm'", "div class='page has-sidebar'", "div id='post-social-media-trends'", "div role='dialog'"])
+def test_wrappers_with_misleading_names(wrapper):
+    tag = wrapper.split()[0]
+    told = [f"Part {i} tells a long piece of the story in many words, so that its text is dense." for i in range(3)]
+    sources = "<p><a href='/1'>The first of the sources</a> and <a href='/2'>the second of the sources</a></p>"
+    article = f"<h1>Title</h1><p>{told[0]}</p>{sources}<p>{told[1]}</p><p>{told[2]}</p>"
+    rest = "<div class='newsletter'>Subscribe to our letters today</div><div class='comments'><p>A reader wrote this long comment.</p></div><footer>us</footer>"
+    expected = "\n".join(["Title", told[0], "The first of the sources and the second of the sources", *told[1:]])
+    assert main_text(f"<body><nav><a href='/'>Home</a></nav><{wrapper}><div>{article}</div>{rest}</{tag}></body>") == expected
+    assert main_text(f"<body><{wrapper}>{told[0]}</{tag}><footer>{told[1]}</footer></body>") == told[0]
+
+
+def test_sources_of_a_marked_article_stay():
+    links = "<ul><li><a href='/1'>First source of all</a><li><a href='/2'>Second source of all</a></ul>"
+    assert main_text(f"<body><article><h1>A</h1><p>Some words of text.</p>{links}</article></body>").endswith("First source of all\nSecond source of all")
+
+
+def test_unclosed_elements_take_time_in_proportion():
+    start = time.process_time()
+    assert main_text("<div>x " * 60_000).count("x") == 60_000
+    assert time.process_time() - start < 20
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (2, None, ""), (3, "u", "just text"), (4, "u", "<p>a<p>b"), (5, "u", "</div><<b <!-- x"), (6, "u", "<div>" * 3000 + "deep" + "</div>" * 10)]
     got = {r["page_id"]: r["text"] for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
