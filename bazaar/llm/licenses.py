@@ -27,18 +27,20 @@ CREATIVE_COMMONS = {
 }
 GNU = {"gpl": "GNU General", "lgpl": "GNU Lesser General", "agpl": "GNU Affero General"}
 # Sentences of common licenses and their notices, from the opening to the disclaimer.
+# Words between asterisks name the license and may not be missing.
 NOTICES = {
     "apache-2.0": (
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
+        "Licensed under the *Apache* License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
         "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND",
+        "Licensed under the *Apache* License, Version *2*.0.",
     ),
-    "apache-2.0-short": ("Licensed under the Apache License, Version 2.0.",),
     "bsd": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation",
         "This software is provided by the copyright holders and contributors as is and any express or implied warranties, including, but not limited to, the implied warranties of merchantability",
     ),
+    "epl-2.0": ("Licensed under the *Eclipse* Public License, version *2*.0.",),
     "mit": (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
@@ -46,25 +48,27 @@ NOTICES = {
         "In no event shall the authors or copyright holders be liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise",
     ),
     "mpl-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "This Source Code Form is subject to the terms of the *Mozilla* Public License, v. *2*.0.",
+        "If a copy of the *MPL* was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Licensed under the *Mozilla* Public License, version *2*.0.",
     ),
 }
 for _label, _name in GNU.items():
+    _named = f"*{_name.removesuffix(' General')}*" + " General" * _name.endswith(" General")
     NOTICES[_label] = (
-        f"This program is free software: you can redistribute it and/or modify it under the terms of the {_name} Public License as published by the Free Software Foundation",
-        f"This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {_name} Public License for more details.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {_named} Public License as published by the Free Software Foundation",
+        f"This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {_named} Public License for more details.",
+        f"Licensed under the {_named} Public License",
     )
-    NOTICES[f"{_label}-3.0-short"] = (f"This work is licensed under the {_name} Public License, version 3.",)
 for _label, _name in CREATIVE_COMMONS.items():
     for _version in ("4.0 International", "3.0 Unported", "2.5 Generic", "2.0 Generic"):
-        NOTICES[f"cc-{_label}-{_version[:3]}"] = (f"This work is licensed under a Creative Commons {_name} {_version} License.",)
-    NOTICES[f"cc-{_label}-4.0"] += (f"Licensed under CC {_label.upper()} 4.0.",)
+        NOTICES[f"cc-{_label}-{_version[:3]}"] = (f"This work is licensed under a *Creative Commons {_name} {_version[:3]}*{_version[3:]} License.",)
+    NOTICES[f"cc-{_label}-4.0"] += (f"Licensed under *CC {_label.upper()} 4*.0.",)
 
 
-def notice_words(notice: str) -> list[str]:
-    """The distinct words of a notice, as they are told apart in documents."""
-    return list(dict.fromkeys(re.findall(PLAIN_WORD, notice.lower())))
+def notice_sequence(notice: str) -> list[str]:
+    """The words of a notice, as they are told apart in documents."""
+    return re.findall(PLAIN_WORD, notice.lower())
 
 
 def word_frequency(docs: DataFrame, vocabulary: list[str], text_col: str = "text") -> dict[str, int]:
@@ -75,35 +79,70 @@ def word_frequency(docs: DataFrame, vocabulary: list[str], text_col: str = "text
     return {w: 0 for w in vocabulary} | {r["word"]: r["count"] for r in counts}
 
 
-def _notice_table(notices: list[tuple[str, list[str]]], threshold: float) -> Column:
-    """Label, words, first words, needed words and related notices of every notice, as a constant.
+def first_words(ordered: list[str], threshold: float) -> list[str]:
+    """The prefix of a notice's words from rare to frequent: a passage that holds enough of them has one of these."""
+    return ordered[: len(ordered) + 1 - needed(ordered, threshold)]
 
-    Notices list their words from rare to frequent. A block that holds enough of
-    them has one of the first. Notices are related if they share two thirds of
-    the smaller one's words.
+
+def needed(own: list[str], threshold: float) -> int:
+    """How many of a notice's distinct words a passage must hold."""
+    return -int(-threshold * len(own) // 1)
+
+
+def _notice_table(notices: list[tuple[str, str]], rarity: list[str], threshold: float) -> Column:
+    """What the scan needs to know of every notice, as a constant array.
+
+    `places` are the words of the notice's prefix and where they stand in it.
+    Notices are related if they share two thirds of the smaller one's words.
     """
 
     def constant(values: list, kind: str) -> Column:
         return F.array(*[F.lit(v) for v in values]).cast(f"array<{kind}>")
 
-    rows = []
-    for label, own in notices:
-        need = -int(-threshold * len(own) // 1)
-        related = [i for i, (_, w) in enumerate(notices) if 3 * len({*w} & {*own}) >= 2 * min(len(w), len(own))]
+    rows, held = [], [{*notice_sequence(text)} for _, text in notices]
+    for number, (label, text) in enumerate(notices):
+        sequence, own = notice_sequence(text), sorted(held[number], key=rarity.index)
+        first = first_words(own, threshold)
+        places = [F.struct(F.lit(w).alias("word"), F.lit(i).alias("offset")) for i, w in enumerate(sequence) if w in first]
         rows.append(F.struct(
-            F.lit(label).alias("label"), constant(own, "string").alias("words"), constant(own[: len(own) - need + 1], "string").alias("first"),
-            F.lit(need).alias("need"), F.lit(len(rows)).alias("number"), constant(related, "int").alias("related"),
+            F.lit(label).alias("label"), constant(own, "string").alias("words"), constant(first, "string").alias("first"), F.array(*places).alias("places"),
+            constant(notice_sequence(" ".join(text.split("*")[1::2])), "string").alias("named"), F.lit(len(sequence)).alias("length"),
+            F.lit(needed(own, threshold)).alias("need"), F.lit(number).alias("number"),
+            constant([i for i, w in enumerate(held) if 3 * len(w & held[number]) >= 2 * min(len(w), len(held[number]))], "int").alias("related"),
         ))
     return F.array(*rows)
 
 
-def _held(blocks: Column, table: Column) -> Column:
-    """The notices of which a block holds enough words: label, share, rank, number, related and block."""
+def _held(blocks: Column, text: Column, table: Column, step: int) -> Column:
+    """The notices found in each block: label, share, rank, number, related and block.
+
+    Length and prefix filters pick the notices that a block can hold. For those
+    the positional filter lines the notice up with each of its prefix words that
+    stands in the block, and counts its words in the passage where it would lie,
+    a quarter of its length more on either side.
+    """
+
+    def most_in_place(n: Column, b: Column, at: Column) -> Column:
+        spare = (n["length"] / 4).cast("int") + 1
+        block = F.sequence(at * step + 1, F.least(F.size(text), (at + 2) * step))
+
+        def counted(place: Column) -> Column:
+            stands = F.when(F.array_contains(b, place["word"]), F.filter(block, lambda i: F.get(text, i - 1) == place["word"]))
+
+            def words_at(i: Column) -> Column:
+                passage = F.slice(text, F.greatest(i - place["offset"] - spare, F.lit(1)), n["length"] + 2 * spare)
+                return F.when(F.size(F.array_except(n["named"], passage)) == 0, F.size(F.array_intersect(n["words"], passage))).otherwise(0)
+
+            return F.coalesce(F.array_max(F.transform(stands, words_at)), F.lit(0))
+
+        return F.array_max(F.transform(n["places"], counted))
 
     def in_block(b: Column, at: Column) -> Column:
-        near = F.filter(table, lambda n: (F.size(b) >= n["need"]) & F.arrays_overlap(n["first"], b))
-        counted = F.transform(near, lambda n: F.struct(n.alias("notice"), F.size(F.array_intersect(n["words"], b)).alias("held")))
-        return F.transform(F.filter(counted, lambda c: c["held"] >= c["notice"]["need"]), lambda c: F.struct(
+        near = F.filter(table, lambda n: (
+            (F.size(b) >= n["need"]) & F.arrays_overlap(n["first"], b) & (F.size(F.array_except(n["named"], b)) == 0) & (F.size(F.array_intersect(n["words"], b)) >= n["need"])
+        ))
+        placed = F.transform(near, lambda n: F.struct(n.alias("notice"), most_in_place(n, b, at).alias("held")))
+        return F.transform(F.filter(placed, lambda c: c["held"] >= c["notice"]["need"]), lambda c: F.struct(
             c["notice"]["label"].alias("label"), (c["held"] / F.size(c["notice"]["words"])).alias("share"),
             (2 * c["held"] - F.size(c["notice"]["words"])).alias("rank"), c["notice"]["number"].alias("number"), c["notice"]["related"].alias("related"), at.alias("block"),
         ))
@@ -136,20 +175,20 @@ def scan_licenses(
     phrase_labels and notice_labels (sorted) and score (1 for a phrase, else
     the best containment).
 
-    A notice is found where one block holds at least `threshold` of its
-    distinct words; of related notices at one place the most specific counts.
-    Blocks are twice as long as the longest notice and start
-    every such length, so every passage of a notice's length lies in one.
+    A notice is found where a passage little longer than itself holds at least
+    `threshold` of its distinct words, and all that name the license; of
+    related notices at one place the most specific counts. Candidates are looked
+    for in blocks twice as long as the longest notice that start every such
+    length, so every passage of a notice's length lies in one.
     Texts without any notice's rarest words are not cut into blocks. Null
     and empty texts have no words and no labels.
     """
-    wanted = [(label, notice_words(text)) for label, texts in notices.items() for text in texts]
-    vocabulary = sorted({w for _, n in wanted for w in n})
+    wanted = [(label, text) for label, texts in notices.items() for text in texts]
+    vocabulary = sorted({w for _, text in wanted for w in notice_sequence(text)})
     frequency = word_frequency(docs, vocabulary, text_col)
     rarity = sorted(vocabulary, key=lambda w: (frequency[w], w))
-    ordered = [(label, sorted(n, key=rarity.index)) for label, n in wanted]
-    starts = sorted({w for _, n in ordered for w in n[: len(n) + 1 + int(-threshold * len(n) // 1)]})
-    longest = max((len(re.findall(PLAIN_WORD, t.lower())) for texts in notices.values() for t in texts), default=1)
+    starts = sorted({w for _, text in wanted for w in first_words(sorted({*notice_sequence(text)}, key=rarity.index), threshold)})
+    longest = max((len(notice_sequence(text)) for _, text in wanted), default=1)
 
     texts = docs.select(F.col(id_col).alias("doc_id"), words(lower_ascii(F.col(text_col)), PLAIN_WORD).alias("words"))
     joined = texts.select(
@@ -166,7 +205,7 @@ def scan_licenses(
     )
     any_phrase = " (?=(?:" + "|".join(phrases) + ") )"
     blocks = joined.select(
-        "doc_id", "n_words", F.when(has_start, cut).otherwise(none).alias("blocks"), places.cast("long").alias("n_phrases"),
+        "doc_id", "n_words", "words", F.when(has_start, cut).otherwise(none).alias("blocks"), places.cast("long").alias("n_phrases"),
         F.when(places > 0, F.split("line", any_phrase)).alias("parts"),
         F.array_compact(F.array(*[F.when(F.col("line").contains(f" {p} "), F.lit(label)) for p, label in phrases.items()])).alias("phrase_labels"),
     )
@@ -179,7 +218,7 @@ def scan_licenses(
         count_words(F.element_at("parts", 1)).cast("long").alias("first_word"),
         (F.col("n_words") - count_words(F.element_at("parts", -1))).cast("long").alias("last_word"),
         F.array_sort(F.array_distinct("phrase_labels")).alias("phrase_labels"),
-        _held(F.col("blocks"), _notice_table(ordered, threshold)).alias("held"),
+        _held(F.col("blocks"), F.col("words"), _notice_table(wanted, rarity, threshold), longest).alias("held"),
     )
     return found.withColumn("notices", _most_specific(F.col("held"))).select(
         "doc_id", "n_words", "n_phrases", "first_word", "last_word", "phrase_labels",

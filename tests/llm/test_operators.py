@@ -16,7 +16,7 @@ import corpus_pipeline
 from bazaar.llm.decontamination import contamination, uncontaminated
 from bazaar.llm.html_text import extract_main_text, main_text
 from bazaar.llm.language import identify_language, language_profiles
-from bazaar.llm.licenses import scan_licenses
+from bazaar.llm.licenses import NOTICES, notice_sequence, scan_licenses
 from bazaar.llm.line_dedup import repeated_lines, without_repeated_lines
 from bazaar.llm.mixing import mix_sources, mixed_documents
 from bazaar.llm.ngram_lm import score_texts
@@ -268,12 +268,39 @@ def test_related_licenses_and_later_parts(spark):
         gnu.format("GNU Affero General"): ["agpl"],
         'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY': ["mit"],
         "Licensed under CC BY 4.0.": ["cc-by-4.0"],
-        "Licensed under the Apache License, Version 2.0.": ["apache-2.0-short"],
+        "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
+        "This file is licensed under the Mozilla Public License, version 2.0.": ["mpl-2.0"],
+        "It is licensed under the Eclipse Public License, version 2.0.": ["epl-2.0"],
+        "It is licensed under the GNU General Public License, version 2.0.": ["gpl"],
+        # Ordinary sentences with words of notices.
+        "The 4.0 release was licensed to schools by the ministry under an older plan.": [],
+        "They licensed it. " + "Some more words follow here. " * 4 + "Under the bridge lay version 2 of the Apache camp, without a license.": [],
     }
     got = {r["doc_id"]: r["notice_labels"] for r in scan_licenses(documents(spark, list(texts))).collect()}
     assert [got[i] for i in range(len(texts))] == list(texts.values())
 
 
+def test_notices_are_found_where_a_plain_search_finds_them(spark):
+    rng = random.Random(12)
+    sequences = {text: notice_sequence(text) for texts in NOTICES.values() for text in texts}
+    texts = []
+    for text, own in sequences.items():
+        for changed in (0, len(own) // 8, len(own) // 3):
+            damaged = ["damage" if i in rng.sample(range(len(own)), changed) else w for i, w in enumerate(own)]
+            texts.append(" ".join([*sentence(rng, rng.randint(0, 150)).split(), *damaged, *sentence(rng, rng.randint(0, 90)).split()]))
+
+    def holds(words, text):
+        own, named = {*sequences[text]}, {*notice_sequence(" ".join(text.split("*")[1::2]))}
+        n = len(sequences[text])
+        return any(5 * len(own & {*words[i : i + n]}) >= 4 * len(own) and named <= {*words[i : i + n]} for i in range(max(len(words) - n, 0) + 1))
+
+    got = {r["doc_id"]: set(r["notice_labels"]) for r in scan_licenses(documents(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        plain_labels = {label for label, own in NOTICES.items() if any(holds(text.split(), t) for t in own)}
+        # Of related licenses only the most specific is named.
+        assert bool(got[i]) == bool(plain_labels) and got[i] <= plain_labels, text
+
+
 def test_repeated_lines_match_all_pairs(docs, rows, empty):
     seen, removed = [], defaultdict(set)
     unique = {(r["doc_id"], r["text"]) for r in rows if r["doc_id"] is not None and r["doc_id"] != 4}
