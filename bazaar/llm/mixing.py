@@ -74,7 +74,8 @@ def source_cuts(measured: DataFrame, targets: DataFrame) -> DataFrame:
     edge = edge.select("s", (F.col("prefix") + (F.col("open") * 2 > F.col("last")).cast("int")).alias("cut"))
     return (
         plan.join(edge, F.col("source").eqNullSafe(F.col("s")), "left")
-        .select("source", "source_size", "target", "whole", F.coalesce("cut", F.lit(0)).alias("cut"))
+        # With nothing left to take, not even documents without words enter once more.
+        .select("source", "source_size", "target", "whole", F.when(F.col("open") > 0, F.coalesce("cut", F.lit(0))).otherwise(0).alias("cut"))
     )
 
 
