@@ -164,9 +164,10 @@ def run_check(name: str, star) -> DataFrame:
 def reconciliation_report(star) -> DataFrame:
     """All eight checks as one long table of (check_name, metric, value) rows.
 
-    Each check is one row; its columns are unpivoted with a stack expression
-    and the eight results are unioned, 23 rows in all.
+    Each check is one row; its columns are unpivoted and the eight results are
+    unioned, 20 rows in all. The facts that several checks read are built once.
     """
+    star = star.with_stored_facts(("order_id", "customer_key", "order_status", "price"), ("review_score", "delivery_days"))
     parts = []
     for name in CHECKS:
         df = run_check(name, star)

@@ -192,29 +192,20 @@ def customer_multi_state(order_customers: DataFrame) -> DataFrame:
 def orphan_items(order_items: DataFrame, order_header: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Items whose order, product or seller is missing from the raw tables.
 
-    Each referenced table is reduced to its distinct keys and joined with a
-    presence flag, so duplicated orders cannot multiply items.
+    The items' distinct keys are looked up first. Items then meet only the keys
+    that are missing, so a seller or product with very many items and a row of
+    its own is never gathered in one place. Repeated rows of the referenced
+    tables can't multiply items.
     """
-
-    def present(df: DataFrame, key: str, alias: str, flag: str) -> DataFrame:
-        return df.select(F.col(key).alias(alias)).distinct().withColumn(flag, F.lit(True))
-
     items = order_items.select("order_id", F.col("order_item_id").try_cast("bigint").alias("order_item_id"), "product_id", "seller_id")
-    flagged = (
-        items.join(present(order_header, "order_id", "order_id", "_o"), on="order_id", how="left")
-        .join(present(products, "product_id", "product_id", "_p"), on="product_id", how="left")
-        .join(present(sellers, "seller_id", "seller_id", "_s"), on="seller_id", how="left")
-    )
-    out = flagged.select(
-        "order_id",
-        "order_item_id",
-        "product_id",
-        "seller_id",
-        F.col("_o").isNull().alias("missing_order"),
-        F.col("_p").isNull().alias("missing_product"),
-        F.col("_s").isNull().alias("missing_seller"),
-    )
-    return out.where(F.col("missing_order") | F.col("missing_product") | F.col("missing_seller"))
+    missing = {}
+    for df, key, flag in ((order_header, "order_id", "missing_order"), (products, "product_id", "missing_product"), (sellers, "seller_id", "missing_seller")):
+        unknown = order_items.select(key).where(F.col(key).isNotNull()).distinct().join(df.select(key), on=key, how="left_anti")
+        items = items.join(unknown.withColumn(flag, F.lit(True)), on=key, how="left")
+        missing[flag] = F.col(key).isNull() | F.col(flag).isNotNull()
+    flags = list(missing)
+    out = items.select("order_id", "order_item_id", "product_id", "seller_id", *[c.alias(n) for n, c in missing.items()])
+    return out.where(F.col(flags[0]) | F.col(flags[1]) | F.col(flags[2]))
 
 
 def category_translation_gaps(products: DataFrame, category_translation: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -249,8 +240,9 @@ def fact_key_resolution(star) -> DataFrame:
     """For each fact foreign key: rows, NULL keys and keys without a dimension row.
 
     Fact keys are first counted per distinct value, so the anti join runs on
-    key-unique relations however skewed the key is.
+    key-unique relations however skewed the key is. Each fact is built once.
     """
+    star = star.with_stored_facts(*(tuple(c for f, c, *_ in FACT_KEYS if f == fact) for fact in ("fact_sales", "fact_reviews")))
     parts = []
     for fact, col, dim, dim_key in FACT_KEYS:
         f = star.relation(fact)

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.plans import dimensions, facts, staging
+from bazaar.session import cut_lineage
 from bazaar.sources.raw import RawTables
 
 STAGING_VIEWS = ("stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_sellers", "stg_reviews")
@@ -88,6 +89,15 @@ class Star:
         return facts.fact_reviews(self.stg_orders, self.stg_customers, self.stg_reviews)
 
 
+    def with_stored_facts(self, fact_sales: tuple[str, ...], fact_reviews: tuple[str, ...]) -> "Star":
+        """This star with the named columns of both facts computed once, for reports of many parts."""
+        kept = Star(self.raw)
+        kept.__dict__.update(self.__dict__)
+        kept.__dict__["fact_sales"] = cut_lineage(self.fact_sales.select(*fact_sales))
+        kept.__dict__["fact_reviews"] = cut_lineage(self.fact_reviews.select(*fact_reviews))
+        return kept
+
+
 class StoredStar(Star):
     """A star whose dimensions and facts are read from written tables.
 
@@ -100,3 +110,6 @@ class StoredStar(Star):
         super().__init__(raw)
         for name in STAR_TABLES:
             self.__dict__[name] = tables[name]
+
+    def with_stored_facts(self, fact_sales: tuple[str, ...], fact_reviews: tuple[str, ...]) -> "Star":
+        return self
