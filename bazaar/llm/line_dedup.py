@@ -73,81 +73,109 @@ def _parity(tokens: Column) -> Column:
     return F.aggregate(tokens, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), t.bitwiseAND(63).cast("int"))))
 
 
-def signatures(lines: DataFrame, rarity: list[int], similarity: float) -> DataFrame:
-    """One row per distinct set that can be similar to another: set, size, parity, half (the parity of half the words, for long sets) and first, the rarest words."""
+def distinct_sets(lines: DataFrame, rarity: list[int], similarity: float) -> DataFrame:
+    """One row per distinct set of words, numbered in the order of their earliest places.
+
+    Columns: set, number, place (the earliest), n (lines with the set), size,
+    parity, half (the parity of half the words, for long sets) and first, the
+    rarest words. first is empty for sets that are similar to equal ones only.
+    """
     size = F.size("tokens")
     half = F.when(size > LONG_SET, _parity(F.filter("tokens", lambda t: t.bitwiseAND(64) != 0))).otherwise(F.lit(0).cast("long"))
     # Similar sets share one of these: so few words can be missing.
-    first = F.slice(_rare_first(F.col("tokens"), rarity), 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
-    # Smaller sets are similar to equal ones only, which share a hash already.
-    comparable = lines.filter(size >= similarity / (1 - similarity) - 1e-9) if similarity < 1 else lines.limit(0)
-    return comparable.select("set", size.alias("size"), _parity(F.col("tokens")).alias("parity"), half.alias("half"), F.transform(first, _short).alias("first")).dropDuplicates(["set"])
+    length = size - F.ceil(size * similarity - 1e-9) + 1
+    comparable = size >= similarity / (1 - similarity) - 1e-9 if similarity < 1 else F.lit(False)
+    first = F.slice(_rare_first(F.col("tokens"), rarity), 1, F.when(comparable, length).otherwise(0).cast("int"))
+    line = F.struct("place", size.alias("size"), _parity(F.col("tokens")).alias("parity"), half.alias("half"), F.transform(first, _short).alias("first"))
+    return (
+        lines.groupBy("set").agg(F.min(line).alias("line"), F.count("*").alias("n"))
+        .select("set", "n", "line.*").orderBy("place").withColumn("number", F.monotonically_increasing_id())
+    )
 
 
-def similar_sets(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of distinct sets that may be similar; none that is similar is missing.
+def _can_match(a: str, b: str, similarity: float) -> Column:
+    """Whether two sets that share a rare word may be similar, by sizes, places of the word and parities.
 
-    sets is the result of `signatures`. Sets are joined on their rarest words
-    if their sizes fit, if enough words follow on both sides, and if their
-    parities differ in few enough bits. The smaller set, a, needs fewer of its
-    words for this: its partner is no smaller, so more words must be shared.
+    a and b are structs of number, size, parity, half and at, the place of the
+    word among the rarest. Only pairs that are not similar are refused, or
+    those that share a rarer word too. The smaller set needs fewer of its words
+    for this: its partner is no smaller, so more words must be shared.
     """
-    size = F.col("size")
-    rarest = F.slice("first", 1, (size - _needed(size, size, similarity) + 1).cast("int"))
-    a, b = (
-        sets.select(*[F.col(c).alias(f"{side}_{c}") for c in ("set", "size", "parity", "half")], F.posexplode(tokens).alias(f"{side}_at", "token"))
-        for side, tokens in (("a", rarest), ("b", F.col("first")))
-    )
-    needed = _needed(F.col("a_size"), F.col("b_size"), similarity)
-    ordered = (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a_set") < F.col("b_set")))
-    sizes = F.col("a_size") >= F.ceil(F.col("b_size") * similarity - 1e-9)
+    a_size, b_size, a_at, b_at = (F.col(f"{side}.{c}") for c in ("size", "at") for side in (a, b))
+    small, large = F.least(a_size, b_size), F.greatest(a_size, b_size)
+    needed = _needed(a_size, b_size, similarity)
     # Words shared so far, this one included, and those that can still follow.
-    reach = F.least("a_at", "b_at") + F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
-    most = F.col("a_size") + F.col("b_size") - 2 * needed
-    whole, half = (F.col(f"a_{c}").bitwiseXOR(F.col(f"b_{c}")) for c in ("parity", "half"))
-    apart = F.when(F.col("a_size") > LONG_SET, F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))).otherwise(F.bit_count(whole))
-    return a.join(b, "token").filter(ordered & sizes & (reach >= needed) & (apart <= most)).select(F.col("a_set").alias("a"), F.col("b_set").alias("b")).distinct()
+    reach = F.least(a_at, b_at) + F.least(a_size - a_at, b_size - b_at)
+    early = F.when(a_size <= b_size, a_at).otherwise(b_at) <= small - _needed(small, small, similarity)
+    whole, half = (F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")) for c in ("parity", "half"))
+    apart = F.when(small > LONG_SET, F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))).otherwise(F.bit_count(whole))
+    return (small >= F.ceil(large * similarity - 1e-9)) & early & (reach >= needed) & (apart <= a_size + b_size - 2 * needed)
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """Of the pairs (number, match) of sets, each number's first match that is similar by all words."""
+    paired = stored(pairs.select(F.explode(F.array("number", "match")).alias("number")).distinct().join(sets.select("number", "set"), "number"), "paired-lines")
+    few = broadcast_if_small(paired, paired.count())
+    words_of = stored(lines.select("set", "tokens").join(few, "set").dropDuplicates(["set"]).select("number", "tokens"), "paired-words", WORD_DICTIONARY)
+    other = words_of.select(F.col("number").alias("match"), F.col("tokens").alias("other"))
+    both = pairs.join(words_of, "number").join(other, "match")
+    similar = F.size(F.array_intersect("tokens", "other")) >= _needed(F.size("tokens"), F.size("other"), similarity)
+    return both.filter(similar).groupBy("number").agg(F.min("match").alias("match"))
+
+
+def earlier_similar_sets(sets: DataFrame, lines: DataFrame, similarity: float, earliest: bool) -> DataFrame:
+    """number and match, for every set that is similar to an earlier one: that one's number.
+
+    Sets that share a rare word form a group. Each set is first compared with
+    the earliest set of its groups alone, so a large group of similar lines
+    costs one comparison a line. Only sets that remain without a match are
+    then compared with all earlier sets of their groups. With `earliest`, match
+    is the earliest similar set, for which matched sets look on in the groups
+    that began before their match; otherwise it is any earlier one.
+    """
+    own = F.struct("number", "size", "parity", "half", "at").alias("own")
+    rare = sets.select("number", "size", "parity", "half", F.posexplode("first").alias("at", "word")).select("word", own)
+    heads = rare.groupBy("word").agg(F.min("own").alias("head"), F.count("*").alias("n")).filter("n > 1").select("word", "head")
+    groups = stored(rare.join(heads, "word"), "rare-word-groups")
+
+    begun = groups.filter(F.col("own.number") > F.col("head.number"))
+    tried = begun.filter(_can_match("own", "head", similarity)).groupBy("own.number").agg(F.min("head.number").alias("match"))
+    tried = stored(tried, "first-candidates")
+    quick = stored(_verified(tried, sets, lines, similarity), "first-matches")
+
+    members = begun.select("word", "own", F.col("head.number").alias("begin"), F.col("own.number").alias("number"))
+    if earliest:
+        open_ = members.join(quick, "number", "left").filter("match is null or begin < match")
+    else:
+        open_ = members.join(quick, "number", "left_anti").withColumn("match", F.lit(None).cast("long"))
+    partners = groups.select("word", F.col("own").alias("partner"))
+    before = F.col("partner.number") < F.coalesce("match", "number")
+    pairs = open_.join(partners, "word").filter(before & _can_match("own", "partner", similarity))
+    pairs = stored(pairs.select("number", F.col("partner.number").alias("match")).distinct(), "line-pairs")
+    rest = _verified(pairs, sets, lines, similarity)
+    return quick.union(rest).groupBy("number").agg(F.min("match").alias("match"))
 
 
 def repeated_lines(
-    docs: DataFrame, *, similarity: float = 0.8, least_words: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, *, similarity: float = 0.8, least_words: int = 1, earliest: bool = True, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Every line that matches an earlier one: place and earlier, the places of both.
 
     A place is (no_id, doc_id, k1, k2, line); places are compared in this
     order, so documents without an id come last. Lines match if the Jaccard
-    similarity of their sets of words (A to Z lower-cased) is at least
+    similarity of their sets of words (letters lower-cased) is at least
     `similarity`. Lines without words, which part paragraphs, never match, nor do
     those with fewer than least_words distinct words. Rows equal in id and text count as one document.
+    earlier is the earliest match, or any earlier one if `earliest` is false, which takes less work.
     """
     lines = stored(line_sets(docs, least_words, id_col, text_col), "line-words", WORD_DICTIONARY)
-    sets = stored(lines.groupBy("set").agg(F.min("place").alias("earliest"), F.count("*").alias("n")), "distinct-lines")
-    pairs = stored(similar_sets(signatures(lines, word_rarity(lines), similarity), similarity), "line-pairs")
-
-    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "paired-lines")
-    few = broadcast_if_small(paired, paired.count())
-    tokens = stored(lines.select("set", "tokens").join(few, "set", "left_semi").dropDuplicates(["set"]), "paired-words", WORD_DICTIONARY)
-
-    def verified(candidates: DataFrame) -> DataFrame:
-        other = tokens.select(F.col("set").alias("other"), F.col("tokens").alias("other_tokens"))
-        both = candidates.select("set", "match", F.col("match.set").alias("other")).join(tokens, "set").join(other, "other")
-        shared = F.size(F.array_intersect("tokens", "other_tokens"))
-        return both.filter(shared >= _needed(F.size("tokens"), F.size("other_tokens"), similarity)).select("set", "match")
-
-    # Words are bulky, so they travel first for the earliest partner of each
-    # set alone, and for its other partners only if that one does not match.
-    places = sets.join(few, "set", "left_semi")
-    a, b = (places.select(F.col("set").alias(side), F.struct(F.col("earliest").alias("place"), "set").alias(f"{side}_line")) for side in "ab")
-    ordered = pairs.join(a, "a").join(b, "b").select(F.greatest("a_line", "b_line")["set"].alias("set"), F.least("a_line", "b_line").alias("match"))
-    ordered = stored(ordered, "ordered-pairs")
-    quick = stored(verified(ordered.groupBy("set").agg(F.min("match").alias("match"))), "first-matches")
-    rest = verified(ordered.join(quick.select("set"), "set", "left_anti")).groupBy("set").agg(F.min("match").alias("match"))
-    matched = quick.union(rest).select("set", F.col("match.place").alias("match"))
-
-    known = sets.join(matched, "set", "left").filter("n > 1 or match is not null")
+    sets = stored(distinct_sets(lines, word_rarity(lines), similarity), "distinct-lines")
+    matched = stored(earlier_similar_sets(sets, lines, similarity, earliest), "line-matches")
+    matches = matched.join(sets.select(F.col("number").alias("match"), F.col("place").alias("similar")), "match").select("number", "similar")
+    known = sets.select("set", "number", "n", F.col("place").alias("first_place")).join(matches, "number", "left").filter("n > 1 or similar is not null")
     return (
-        lines.select("place", "set").join(known, "set")
-        .withColumn("earlier", F.coalesce(F.least("match", "earliest"), "earliest"))
+        lines.select("place", "set").join(known.select("set", "first_place", "similar"), "set")
+        .withColumn("earlier", F.coalesce(F.least("similar", "first_place"), "first_place"))
         .filter("earlier < place").select("place", "earlier")
     )
 
@@ -160,7 +188,7 @@ def without_repeated_lines(
     All rows stay, also those left with an empty text. A null text stays null.
     An input column named removed_lines is replaced.
     """
-    found = repeated_lines(docs, similarity=similarity, least_words=least_words, id_col=id_col, text_col=text_col)
+    found = repeated_lines(docs, similarity=similarity, least_words=least_words, earliest=False, id_col=id_col, text_col=text_col)
     gone = stored(found.groupBy("place.k1", "place.k2").agg(F.sort_array(F.collect_set("place.line")).alias("removed")), "removed-lines")
     numbers = gone.agg(F.coalesce(F.sum(F.size("removed")), F.lit(0)).alias("n")).first()["n"]
     k1, k2 = row_key(F.col(id_col), F.col(text_col))
