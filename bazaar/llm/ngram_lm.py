@@ -11,19 +11,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.llm.elias_fano import Sequence, encode, pack, unpack
-from bazaar.llm.text import row_key, stored
+from bazaar.llm.text import stored
 
 # Tokens a trie shard is built from, and scored with, in one task.
 SHARD_TOKENS = 2_000_000
 # A word with more than this part of a shard's tokens is spread over the shards.
 SPREAD_PART = 16
 # Bytes of text that a task tokenizes at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 8 << 20
 # Ends every text; no word holds a line break.
 END = np.uint64(xxhash.xxh64_intdigest(b"\n"))
 # Stands before the END that goes before a text's first word; no word is two line breaks.
@@ -115,12 +114,27 @@ def _shard_of(word: np.ndarray, spread: np.ndarray, one: np.ndarray, shards: int
 
 
 def _squeeze(a: np.ndarray) -> bytes:
-    return a.nbytes.to_bytes(8, "little") + pa.compress(a.tobytes(), codec="zstd", asbytes=True)
+    """An array as compressed bytes, the first byte of every number first, which compress better together."""
+    planes = np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T
+    return a.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _restore(value: pa.Scalar, kind: type) -> np.ndarray:
     data = value.as_py()
-    return np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True), kind)
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def quantise(n: np.ndarray) -> np.ndarray:
+    """Counts in 16 bits: exact below 2048, else their upper 11 bits and how many follow."""
+    shift = np.maximum(np.frexp(n.astype(np.float64))[1] - 11, 0).astype(np.int64)
+    return ((shift << 11) | (n >> shift)).astype(np.uint16)
+
+
+def restore_counts(code: np.ndarray) -> np.ndarray:
+    """The middle of each code's range of counts: at most 1 part in 2048 off."""
+    shift = (code >> 11).astype(np.int64)
+    return ((code & 2047).astype(np.int64) << shift) + ((1 << shift) >> 1)
 
 
 def _runs(*keys: np.ndarray) -> np.ndarray:
@@ -143,61 +157,54 @@ def _count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-# Distinct trigrams of a slice in one shard: places in names (numbers in the slice) and hashes.
-TRIGRAMS = {"word": np.int32, "one": np.int32, "two": np.int32, "run": np.int32, "names": np.int32, "hashes": np.uint64}
-EVENTS = "shard int, part int, events bigint, slice string, " + ", ".join(f"{c} binary" for c in [*TRIGRAMS, "text", "k1", "k2"])
+# Distinct trigrams of a slice in one shard: places in hashes, and their count in training texts.
+TRIGRAMS = {"word": np.int32, "one": np.int32, "two": np.int32, "run": np.int32, "hashes": np.uint64}
 
 
-def _events(docs: DataFrame, spread: Spread, shards: int, parts: list[int] | None) -> DataFrame:
-    """Trigrams of each slice, sent to the shards of their last words as sorted, packed columns.
+@dataclass
+class Trigrams:
+    """The distinct trigrams of a slice by shard, then in the order of their words' hashes.
 
-    parts is None for training counts. For scoring it has the number of tasks
-    that share each shard. Every token then keeps its text's number in the
-    slice, and one row of the slice has the keys of its texts.
+    The order depends on the texts alone, not on the order of the rows.
+    word, one and two are places in hashes, run counts each trigram's tokens, and
+    token_of lists all tokens, trigram by trigram.
     """
 
-    def packed(number: int, b: pa.RecordBatch) -> pa.RecordBatch:
-        t = tokenize(b.column("text"))
-        one, two = _history(t)
-        hashes = np.append(t.words, NOTHING)
-        order = _order(t.word, one, two, len(hashes))
-        word, one, two = t.word[order], one[order], two[order]
-        starts = _runs(word, one, two)
-        run = np.diff(np.append(starts, len(word)))
-        word, one, two = word[starts], one[starts], two[starts]
-        shard = _shard_of(hashes[word], (_find(spread.words, hashes) >= 0)[word], hashes[one], shards)
-        by_shard = np.argsort(shard, kind="stable")
-        shard, run, word, one, two = (x[by_shard] for x in (shard, run, word, one, two))
-        events = np.concatenate([[0], np.cumsum(run)])
-        if parts:  # the texts of all tokens in the new order
-            text = t.text[order[np.arange(len(order)) + np.repeat(starts[by_shard] - events[:-1], run)]].astype(np.int32)
-        name = f"{TaskContext.get().partitionId()}-{number}"
-        bounds = np.append(_runs(shard), len(shard))
-        place = np.zeros(len(hashes), np.int32)
-        rows = []
-        for lo, hi in zip(bounds[:-1], bounds[1:]):
-            s = int(shard[lo])
-            used = np.zeros(len(hashes), bool)
-            for x in (word, one, two):
-                used[x[lo:hi]] = True
-            names = np.flatnonzero(used)
-            place[names] = np.arange(len(names))
-            columns = [*(place[x[lo:hi]] for x in (word, one, two)), run[lo:hi].astype(np.int32), names.astype(np.int32), hashes[names]]
-            texts = [b"", b"", b""]
-            if parts:
-                keys = [_squeeze(b.column(c).to_numpy()) for c in ("k1", "k2")] if not rows else [b"", b""]
-                texts = [_squeeze(text[events[lo] : events[hi]]), *keys]
-            part = (b.column("k1")[0].as_py() + number) % parts[s] if parts else 0
-            rows.append([s, part, int(events[hi] - events[lo]), name, *map(_squeeze, columns), *texts])
-        fields = ["shard", "part", "events", "slice", *TRIGRAMS, "text", "k1", "k2"]
-        kinds = [pa.int32(), pa.int32(), pa.int64(), pa.string(), *[pa.binary()] * 9]
-        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names=fields)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, b in enumerate(slices(batches)):
-            yield packed(number, b)  # its arrays are gone before the next slice
-
-    return docs.mapInArrow(send, EVENTS)
+    tokens: Tokens
+    hashes: np.ndarray
+    shard: np.ndarray
+    word: np.ndarray
+    one: np.ndarray
+    two: np.ndarray
+    run: np.ndarray
+    token_of: np.ndarray
+
+
+def _trigrams(texts: pa.Array, spread: Spread, shards: int) -> Trigrams:
+    t = tokenize(texts)
+    hashes, place = np.unique(np.append(t.words, NOTHING), return_inverse=True)
+    word, one, two = (place[x] for x in (t.word, *_history(t)))
+    shard = _shard_of(hashes[word], (_find(spread.words, hashes) >= 0)[word], hashes[one], shards)
+    order = _order(word, one, two, len(hashes))
+    order = order[np.argsort(shard[order], kind="stable")]
+    shard, word, one, two = (x[order] for x in (shard, word, one, two))
+    starts = _runs(word, one, two)
+    return Trigrams(t, hashes, *(x[starts] for x in (shard, word, one, two)), np.diff(np.append(starts, len(word))), order)
+
+
+def _sent(rows: pa.Table, spread: Spread, shards: int) -> pa.Table:
+    """A slice's trigrams as one row of packed columns for each shard."""
+    g = _trigrams(rows.column("text").combine_chunks(), spread, shards)
+    training = rows.column("training").to_numpy()[g.tokens.text[g.token_of]].astype(np.int64)
+    run = np.add.reduceat(training, np.cumsum(g.run) - g.run)
+    bounds = np.append(_runs(g.shard), len(g.shard))
+    packed = {c: [] for c in TRIGRAMS}
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        names, places = np.unique(np.concatenate([g.word[lo:hi], g.one[lo:hi], g.two[lo:hi]]), return_inverse=True)
+        for c, x in zip(TRIGRAMS, [*np.split(places.astype(np.int32), 3), run[lo:hi].astype(np.int32), g.hashes[names]]):
+            packed[c].append(_squeeze(x))
+    slices_ = pa.array(np.full(len(bounds) - 1, rows.column("slice")[0].as_py()), pa.int64())
+    return pa.table({"slice": slices_, "shard": pa.array(g.shard[bounds[:-1]], pa.int32())} | {c: pa.array(x, pa.binary()) for c, x in packed.items()})
 
 
 def _read(blobs: pa.Table, i: int) -> dict[str, np.ndarray]:
@@ -218,13 +225,16 @@ def _level(parent: np.ndarray, child: np.ndarray, parents: int, name: str) -> di
     return encode(pointers, f"{name}.pointer") | encode(base[parent] + child.astype(np.uint64) + np.uint64(1), f"{name}.history")
 
 
-def _build(blobs: pa.Table) -> bytes:
-    """One shard's trie of counts: words, then the words before them, then those before these."""
-    read = [_read(blobs, i) for i in range(len(blobs))]
-    words = np.unique(np.concatenate([r["hashes"] for r in read]))
-    places = [np.searchsorted(words, r["hashes"]) for r in read]
-    word, one, two = (np.concatenate([at[r[c]] for at, r in zip(places, read)]) for c in ("word", "one", "two"))
-    run = np.concatenate([r["run"] for r in read]).astype(np.int64)
+def _build(read: list[dict[str, np.ndarray]]) -> bytes:
+    """One shard's trie of training counts: words, then the words before them, then those before these."""
+    learned = []
+    for r in read:
+        seen = r["run"] > 0
+        learned.append([r["hashes"][r[c][seen]] for c in ("word", "one", "two")] + [r["run"][seen].astype(np.int64)])
+    names = [np.concatenate([part[i] for part in learned]) for i in range(3)]
+    run = np.concatenate([part[3] for part in learned])
+    words = np.unique(np.concatenate([np.unique(x) for x in names]))
+    word, one, two = (np.searchsorted(words, x) for x in names)
     order = _order(word, one, two, len(words))
     word, one, two, run = word[order], one[order], two[order], run[order]
 
@@ -234,7 +244,7 @@ def _build(blobs: pa.Table) -> bytes:
     pair_of = np.searchsorted(pairs, triples, side="right") - 1
     return pack(
         encode(words, "word") | _level(word[pairs], one[pairs], len(words), "one") | _level(pair_of, two[triples], len(pairs), "two")
-        | {"word.n": counts, "one.n": np.add.reduceat(run, pairs), "two.n": np.add.reduceat(run, triples)}
+        | {"word.n": counts, "one.n": quantise(np.add.reduceat(run, pairs)), "two.n": quantise(np.add.reduceat(run, triples))}
     )
 
 
@@ -266,21 +276,23 @@ class Trie:
         return place
 
     def counts(self, level: str, place: np.ndarray) -> np.ndarray:
+        """The level's counts at the places, 0 for NONE: exact for words, codes of `quantise` below them."""
         return np.where(place >= 0, self.arrays[f"{level}.n"][place], 0)
 
 
-def _log_p(word: np.ndarray, one: np.ndarray, two: np.ndarray, counts: list[np.ndarray], size: int, n: int, v: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
+def _log_p(g: Trigrams, counts: list[np.ndarray], n: int, v: int, prior: float) -> tuple[np.ndarray, np.ndarray]:
     """Log10 of each trigram's last word's own probability, and of that after its history.
 
     All trigrams of the slice are given. A history is itself the end of the
     trigram one token before, so its count is among theirs.
     """
     own, pair, triple = counts
+    word, one, two, size = g.word, g.one, g.two, len(g.hashes)
     seen = np.zeros(size, np.int64)
     seen[word] = own
     pairs, first = np.unique(word * size + one, return_index=True)
     history = one * size + two
-    known = two < size - 1  # not NOTHING
+    known = g.hashes[two] != NOTHING
     pair_seen = np.where(known, pair[first[np.minimum(np.searchsorted(pairs, history), len(pairs) - 1)]], 0)
     base = (own + 0.5) / (n + 0.5 * (v + 1))
     p = (pair + prior * base) / (seen[one] + prior)
@@ -298,20 +310,25 @@ def score_texts(
 
     A probability is a mix of the count after the history and `prior` times
     the probability after the shorter history, so the model sums to 1. Every
-    history seen in training counts. The counts of a word's n-grams lie in one
-    shard's trie; a frequent word is spread by the word before it. Trigrams
-    travel to the shard of their last word and come back with their counts. No
-    task holds more than one shard's trie, which it maps from a file of its own
-    while it scores.
+    history seen in training counts. Counts above 2048 of word pairs and
+    trigrams are rounded to 11 bits.
+
+    Texts are dealt into slices. Each slice sends its distinct trigrams, once,
+    to the shard of their last word; a frequent word is spread by the word
+    before it. A shard builds its trie from those of training texts, maps it
+    from a file of its own and answers every slice with counts alone. The slice
+    then finds the same trigrams again and adds up its texts' probabilities.
 
     Null and empty texts have the end token only. Without training rows every
-    token is unknown. Rows equal in id and text get equal scores.
+    token is unknown. Rows equal in id and text get equal scores. docs must give
+    the same rows in the same order when read again, as stored tables do.
     """
-    k1, k2 = row_key(F.col(id_col), F.col(text_col))
-    texts = docs.select(F.col(text_col).cast("string").alias("text"), k1.alias("k1"), k2.alias("k2"), F.coalesce(training, F.lit(False)).alias("training"))
-    learned = texts.filter("training")
+    size = docs.agg(F.coalesce(F.sum(F.octet_length(F.col(text_col).cast("string"))), F.lit(0)).alias("bytes")).first()["bytes"]
+    # Numbered rows, so that copies of one row don't gather in a slice.
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(-(-size // SLICE_BYTES) or 1))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(training, F.lit(False)).alias("training"), part.alias("slice"))
 
-    words = stored(_count_words(learned), "word-counts")
+    words = stored(_count_words(docs.filter(training).select(F.col(text_col).cast("string").alias("text"))), "word-counts")
     facts = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     n, v = facts["n"], facts["v"]
     shards = max(1, -(-n // shard_tokens))
@@ -319,31 +336,22 @@ def score_texts(
     often = words.filter(F.col("n") > F.lit(shard_tokens // SPREAD_PART)).toPandas()
     keys = often["word"].to_numpy(np.int64).view(np.uint64)
     spread = Spread(np.sort(keys), often["n"].to_numpy(np.int64)[np.argsort(keys)])
+    counted = {"own": np.int64, "pair": np.uint16, "triple": np.uint16}
 
-    def build(blobs: pa.Table) -> pa.Table:
-        size = sum(blobs.column("events").to_pylist())
-        return pa.table({"shard": blobs.column("shard")[:1], "events": pa.array([size], pa.int64()), "trie": pa.array([_build(blobs)], pa.binary())})
+    def send(rows: pa.Table) -> pa.Table:
+        return _sent(rows, spread, shards)
 
-    tries = stored(_events(learned, spread, shards, None).groupBy("shard").applyInArrow(build, "shard int, events bigint, trie binary"), "tries")
-    # A pair of words that most texts share can fill a shard; several tasks then score with its trie.
-    parts = [1] * shards
-    for row in tries.select("shard", "events").collect():
-        parts[row["shard"]] = max(1, round(row["events"] / (2 * shard_tokens)))
-    copies = docs.sparkSession.createDataFrame([(s, p) for s, k in enumerate(parts) for p in range(k)], "shard int, part int")
-    passed = ["slice", "word", "one", "two", "run", "names", "text", "k1", "k2"]
-    counted = ["own", "pair", "triple"]
-
-    def score(blobs: pa.Table, trie: pa.Table) -> pa.Table:
+    def count(blobs: pa.Table) -> pa.Table:
+        read = [_read(blobs, i) for i in range(len(blobs))]
         model = None
-        if len(trie) and trie.column("trie")[0].is_valid:
+        if any(r["run"].any() for r in read):
             with tempfile.TemporaryFile() as file:
-                file.write(trie.column("trie")[0].as_py())
+                file.write(_build(read))
                 file.flush()
                 model = Trie(mmap(file.fileno(), 0, access=ACCESS_READ))
         found = {c: [] for c in counted}
-        for i in range(len(blobs)):
-            r = _read(blobs, i)
-            own, pair, triple = np.zeros(len(r["names"]), np.int64), np.zeros(len(r["word"]), np.int64), np.zeros(len(r["word"]), np.int64)
+        for r in read:
+            own, pair, triple = np.zeros(len(r["hashes"]), np.int64), np.zeros(len(r["word"]), np.int64), np.zeros(len(r["word"]), np.int64)
             if model:
                 place = model.find(r["hashes"])
                 own = model.counts("word", place)
@@ -351,29 +359,27 @@ def score_texts(
                 pair, triple = model.counts("one", node), model.counts("two", model.child("two", node, place[r["two"]]))
             at = _find(spread.words, r["hashes"])
             own[at >= 0] = spread.counts[at[at >= 0]]  # their other tokens are in other shards
-            for c, x in zip(counted, (own[r["word"]], pair, triple)):
-                found[c].append(_squeeze(x))
-        return pa.table({c: blobs.column(c) for c in passed} | {c: pa.array(x, pa.binary()) for c, x in found.items()})
-
-    def add(parts: pa.Table) -> pa.Table:
-        def joined(c: str, kind: type) -> np.ndarray:
-            return np.concatenate([_restore(x, kind) for x in parts.column(c)])
-
-        names = [_restore(x, np.int32).astype(np.int64) for x in parts.column("names")]
-        word, one, two = (np.concatenate([at[_restore(x, np.int32)] for at, x in zip(names, parts.column(c))]) for c in ("word", "one", "two"))
-        counts = [joined(c, np.int64) for c in counted]
-        size = int(two.max()) + 1  # NOTHING stands before every text and has the last number
-        base, log_p = _log_p(word, one, two, counts, size, n, v, prior)
-        text, run = joined("text", np.int32), joined("run", np.int32)
-        total = [np.bincount(text), *(np.bincount(text, np.repeat(x, run)) for x in (counts[0] > 0, base, log_p))]
-        keys = {c: next(_restore(x, kind) for x in parts.column(c) if x.as_py()) for c, kind in (("k1", np.int64), ("k2", np.int32))}
-        return pa.table({**keys, "n_tokens": total[0].astype(np.int64), "n_known": total[1].astype(np.int64), "base_score": total[2], "score": total[3]})
-
-    sent = _events(texts, spread, shards, parts).groupBy("shard", "part")
-    models = copies.join(tries, "shard", "left").groupBy("shard", "part")
-    counts = sent.cogroup(models).applyInArrow(score, "slice string, " + ", ".join(f"{c} binary" for c in [*passed[1:], *counted]))
-    scored = counts.groupBy("slice").applyInArrow(add, "k1 bigint, k2 int, n_tokens bigint, n_known bigint, base_score double, score double")
-    rows = docs.select(F.col(id_col).alias("doc_id"), k1.alias("k1"), k2.alias("k2"))
-    return rows.join(scored.dropDuplicates(["k1", "k2"]), ["k1", "k2"]).select(
-        "doc_id", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
-    )
+            for (c, kind), x in zip(counted.items(), (own[r["word"]], pair, triple)):
+                found[c].append(_squeeze(x.astype(kind)))
+        return pa.table({c: blobs.column(c) for c in ("slice", "shard")} | {c: pa.array(x, pa.binary()) for c, x in found.items()})
+
+    def add(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        g = _trigrams(rows.column("text").combine_chunks(), spread, shards)
+        answers = answers.sort_by("shard")
+        own, pair, triple = (np.concatenate([_restore(x, kind) for x in answers.column(c)]) for c, kind in counted.items())
+        if len(own) != len(g.word):
+            raise ValueError("the documents changed between two reads; store them first")
+        base, log_p = _log_p(g, [own, restore_counts(pair), restore_counts(triple)], n, v, prior)
+        text = g.tokens.text[g.token_of]
+        tokens, known, base, log_p = np.bincount(text), *(np.bincount(text, np.repeat(x, g.run)) for x in (own > 0, base, log_p))
+        return pa.table({
+            "doc_id": rows.column("doc_id"), "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64),
+            "train_tokens": np.full(len(tokens), n, np.int64), "base_score": base, "score": log_p,
+        })
+
+    packed = ", ".join(f"{c} binary" for c in TRIGRAMS)
+    sent = texts.groupBy("slice").applyInArrow(send, f"slice bigint, shard int, {packed}")
+    answers = sent.groupBy("shard").applyInArrow(count, "slice bigint, shard int, own binary, pair binary, triple binary")
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    scores = f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+    return texts.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(add, scores)
