@@ -23,10 +23,17 @@ SHARD_TOKENS = 2_000_000
 SPREAD_PART = 16
 # Bytes of text that a task tokenizes at a time.
 SLICE_BYTES = 8 << 20
+
+
+def _number(word: bytes) -> int:
+    """A word's 48-bit hash, which stands for it. Among 10^9 words, 4 in a million new ones look known."""
+    return xxhash.xxh64_intdigest(word) >> 16
+
+
 # Ends every text; no word holds a line break.
-END = np.uint64(xxhash.xxh64_intdigest(b"\n"))
+END = np.uint64(_number(b"\n"))
 # Stands before the END that goes before a text's first word; no word is two line breaks.
-NOTHING = np.uint64(xxhash.xxh64_intdigest(b"\n\n"))
+NOTHING = np.uint64(_number(b"\n\n"))
 NONE = -1
 
 
@@ -66,7 +73,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     if b"" in names:
         full = word != names.index(b"")
         word, text = word[full], text[full]
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in names), np.uint64, len(names))
+    hashes = np.fromiter((_number(w) for w in names), np.uint64, len(names))
     ends = np.cumsum(np.bincount(text, minlength=len(texts)) + 1) - 1
     all_words, all_texts = np.full(len(word) + len(texts), len(names), np.int64), np.zeros(len(word) + len(texts), np.int64)
     at = np.arange(len(word)) + text
@@ -158,6 +165,7 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 # Distinct trigrams of a slice in one shard: places in hashes, and their count in training texts.
+# The hashes rise and travel as differences.
 TRIGRAMS = {"word": np.int32, "one": np.int32, "two": np.int32, "run": np.int32, "hashes": np.uint64}
 
 
@@ -201,14 +209,15 @@ def _sent(rows: pa.Table, spread: Spread, shards: int) -> pa.Table:
     packed = {c: [] for c in TRIGRAMS}
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         names, places = np.unique(np.concatenate([g.word[lo:hi], g.one[lo:hi], g.two[lo:hi]]), return_inverse=True)
-        for c, x in zip(TRIGRAMS, [*np.split(places.astype(np.int32), 3), run[lo:hi].astype(np.int32), g.hashes[names]]):
+        for c, x in zip(TRIGRAMS, [*np.split(places.astype(np.int32), 3), run[lo:hi].astype(np.int32), np.diff(g.hashes[names], prepend=np.uint64(0))]):
             packed[c].append(_squeeze(x))
     slices_ = pa.array(np.full(len(bounds) - 1, rows.column("slice")[0].as_py()), pa.int64())
     return pa.table({"slice": slices_, "shard": pa.array(g.shard[bounds[:-1]], pa.int32())} | {c: pa.array(x, pa.binary()) for c, x in packed.items()})
 
 
 def _read(blobs: pa.Table, i: int) -> dict[str, np.ndarray]:
-    return {c: _restore(blobs.column(c)[i], kind) for c, kind in TRIGRAMS.items()}
+    read = {c: _restore(blobs.column(c)[i], kind) for c, kind in TRIGRAMS.items()}
+    return read | {"hashes": np.cumsum(read["hashes"])}
 
 
 def _level(parent: np.ndarray, child: np.ndarray, parents: int, name: str) -> dict[str, np.ndarray]:
