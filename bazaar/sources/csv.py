@@ -6,8 +6,8 @@ column is read as text and bound by its header name, never by position and
 never with type inference (inference would turn zip '01001' into 1001 and
 money into binary floating point). Casting happens in staging.
 
-Only the reviews file has quoted line breaks; multi-line parsing cannot split
-a file across tasks, so it is switched on for that file alone. A malformed
+Only the reviews file has quoted line breaks. Finding its records takes two
+passes (see bazaar.sources.records), so it is done for that file alone. A malformed
 line does not stop a load: it is kept, with the fields it lacks as NULL, so
 no row is lost and the quarantine and profile jobs can report it.
 """
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.sources.raw import RAW_COLUMNS, text_schema
+from bazaar.sources.records import read_records
 
 # Raw tables whose quoted values may span lines.
 MULTILINE_TABLES = ("order_reviews",)
@@ -26,35 +27,33 @@ MULTILINE_TABLES = ("order_reviews",)
 POSITIONAL_TABLES = ("category_translation",)
 
 
-def _reader(spark: SparkSession, multiline: bool):
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("mode", "PERMISSIVE")
-    )
+FORMAT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
+
+def _reader(spark: SparkSession):
+    return spark.read.options(**FORMAT).option("header", True).option("inferSchema", False)
 
 
 def load_csv(spark: SparkSession, path: str, table: str, multiline: bool | None = None) -> DataFrame:
     """One export as all-text columns bound by header name, in the table's column order.
 
     The files of a folder must all have the same header; reading one that
-    differs fails. A multi-line file is read by one task, so large review
-    exports should come as many files.
+    differs fails. Many tasks share a large file, also a multi-line one.
     """
     if table in POSITIONAL_TABLES:
         return load_csv_explicit_schema(spark, path, table)
     if multiline is None:
         multiline = table in MULTILINE_TABLES
-    df = _reader(spark, multiline).csv(path)
+    df = _reader(spark).csv(path)
     missing = [c for c in RAW_COLUMNS[table] if c not in df.columns]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
+    if multiline:
+        values = F.from_csv("text", ", ".join(f"`{c}` string" for c in df.columns), {**FORMAT, "multiLine": "true"})
+        return read_records(spark, path, df.columns).select(values.alias("r")).select(*[F.col(f"r.{c}") for c in RAW_COLUMNS[table]])
     # Spark binds all files of a folder by the first one's header. With this option it
     # checks every header against those names and stops at a file that differs.
-    same = _reader(spark, multiline).schema(df.schema).option("enforceSchema", False).csv(path)
+    same = _reader(spark).schema(df.schema).option("enforceSchema", False).csv(path)
     return same.select(*[F.col(c).cast("string") for c in RAW_COLUMNS[table]])
 
 
@@ -70,7 +69,7 @@ def load_csv_explicit_schema(spark: SparkSession, path: str, table: str = "categ
     and whose lines end in CRLF; a leading mark or trailing carriage return
     left on a value is removed.
     """
-    df = _reader(spark, False).schema(text_schema(table)).option("enforceSchema", True).csv(path)
+    df = _reader(spark).schema(text_schema(table)).option("enforceSchema", True).csv(path)
     return df.select(
         *[F.regexp_replace(F.col(c), "^\ufeff|\r$", "").alias(c) for c in RAW_COLUMNS[table]]
     )

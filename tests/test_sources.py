@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import uuid
 
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from bazaar.plans import build, publish
 from bazaar.plans.star import STAR_TABLES, Star
 from bazaar.sources import csv
+from bazaar.sources.raw import RAW_COLUMNS
 from tests.compare import assert_same_rows
 from tests.fixture import raw_tables
 
@@ -51,6 +53,32 @@ def test_multiline_reviews_keep_quotes_newlines_and_backslashes(spark, scratch_d
     assert rows["r1"].review_score == "5"
 
 
+def test_many_tasks_share_one_multiline_file(spark, scratch_dir):
+    # Made-up reviews: line breaks, quotes and commas in any order, and rows with a stray quote or too few fields.
+    pick = random.Random(4)
+    parts = ("a", ",", '"', "\n", "\r\n", "\n\n", "\\", '",', "é", " ", "long " * 40)
+    lines = [",".join(RAW_COLUMNS["order_reviews"])]
+    for i in range(2000):
+        title, comment = ("".join(pick.choices(parts, k=pick.randint(0, 9))).replace('"', '""') for _ in range(2))
+        lines.append(f'r{i},o{i},5,"{title}","{comment}",2017-01-01 00:00:00,')
+        if i % 50 == 0:
+            lines += [f's{i},o{i},1,27" screen,"fine, thanks",2017-01-01 00:00:00,', f"t{i},o{i}", ""]
+    plain = None
+    for end in ("\n", "\r\n"):
+        path = _file(scratch_dir, "rev.csv", (end.join(lines) + end).encode())
+        # What one task reads of the first file; line ends between records change no value.
+        plain = plain or spark.read.options(header=True, quote='"', escape='"', multiLine=True).csv(path).collect()
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        try:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+            read = csv.load_csv(spark, path, "order_reviews")
+            assert read.rdd.getNumPartitions() > 10
+            assert_same_rows(read.collect(), plain)
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert len(plain) == 2080
+
+
 def test_translation_with_byte_order_mark_and_crlf(spark, scratch_dir):
     path = _file(scratch_dir, "tr.csv", b"\xef\xbb\xbfproduct_category_name,product_category_name_english\r\na,b\r\nc_d,e_f\r\n")
     rows = sorted(tuple(r) for r in csv.load_csv_explicit_schema(spark, path).collect())
