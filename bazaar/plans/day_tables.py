@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.plans import publish
+from bazaar.session import PARQUET, stored_table
 
 DAY = "date_key"
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -39,6 +40,10 @@ def read_days(spark: SparkSession, root: str, table: str, columns: list[str] | N
     return found.select(*columns) if columns else found
 
 
+def _write_days(rows: DataFrame, folder: str) -> None:
+    rows.hint("rebalance", DAY).write.options(**PARQUET).partitionBy(DAY).parquet(folder)
+
+
 def refresh_days(spark: SparkSession, facts: dict[str, DataFrame], root: str) -> DataFrame:
     """Bring stored facts up to date, writing only days whose rows differ, and publish all facts together.
 
@@ -47,9 +52,16 @@ def refresh_days(spark: SparkSession, facts: dict[str, DataFrame], root: str) ->
     rows (after the refresh) and rewritten (whether the day had changed).
     """
     version, reports = publish.new_version(), []
-    for table, fact in facts.items():
+    for table, computed in facts.items():
+        folder, first_load = f"{root}/{table}/version={version}", not publish.current_version(spark, root, f"{table}_days")
+        # Read twice, for the digests and for the rows of changed days. A first load writes every day anyway.
+        if first_load:
+            _write_days(computed, folder)
+            fact = spark.read.schema(computed.schema).parquet(folder)
+        else:
+            fact = stored_table(computed, f"{table}-today")
         fresh = day_digests(fact)
-        if publish.current_version(spark, root, f"{table}_days"):
+        if not first_load:
             stored = publish.read_published(spark, root, f"{table}_days")
         else:
             stored = fresh.limit(0).withColumn("version", F.lit(""))
@@ -61,9 +73,9 @@ def refresh_days(spark: SparkSession, facts: dict[str, DataFrame], root: str) ->
         )
         publish.write_version(report, root, f"{table}_changes", version)
         changes = spark.read.parquet(publish.version_path(root, f"{table}_changes", version))
-        days = changes.where("rewritten and rows > 0").select(F.col(DAY).alias("changed"))
-        changed = fact.join(F.broadcast(days), on=F.col(DAY).eqNullSafe(F.col("changed")), how="left_semi")
-        changed.hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{root}/{table}/version={version}")
+        if not first_load:
+            days = changes.where("rewritten and rows > 0").select(F.col(DAY).alias("changed"))
+            _write_days(fact.join(F.broadcast(days), on=F.col(DAY).eqNullSafe(F.col("changed")), how="left_semi"), folder)
         listed = changes.where("rows > 0").withColumn("version", F.when(F.col("rewritten"), F.lit(version)).otherwise(F.col("version")))
         publish.write_version(listed.select(DAY, "rows", "digest", "version"), root, f"{table}_days", version)
         reports.append(changes.select(F.lit(table).alias("table_name"), DAY, "rows", "rewritten"))

@@ -6,12 +6,13 @@ facts builds the shared staging and order-to-person join once in its plan.
 
 from __future__ import annotations
 
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.plans import dimensions, facts, staging
-from bazaar.session import cut_lineage
+from bazaar.session import cut_lineage, stored_table
 from bazaar.sources.raw import RawTables
 
 STAGING_VIEWS = ("stg_orders", "stg_order_items", "stg_customers", "stg_products", "stg_sellers", "stg_reviews")
@@ -80,14 +81,35 @@ class Star:
     def dim_order(self) -> DataFrame:
         return dimensions.dim_order(self.stg_orders)
 
+    @cached_property
+    def valid_item_totals(self) -> DataFrame:
+        return facts.valid_item_totals(self.stg_order_items, self.stg_orders)
+
+    def with_stored_totals(self) -> "Star":
+        """This star with the totals of valid items computed once, for reports with several checks."""
+        kept = copy(self)
+        kept.__dict__["valid_item_totals"] = cut_lineage(self.valid_item_totals)
+        return kept
+
+    @cached_property
+    def buying_orders(self) -> DataFrame:
+        return facts.buying_orders(self.stg_orders, self.stg_customers)
+
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return facts.fact_sales(self.stg_order_items, self.stg_orders, self.stg_customers)
+        return facts.fact_sales(self.stg_order_items, self.buying_orders)
 
     @cached_property
     def fact_reviews(self) -> DataFrame:
-        return facts.fact_reviews(self.stg_orders, self.stg_customers, self.stg_reviews)
+        return facts.fact_reviews(self.buying_orders, self.stg_reviews)
 
+    def with_stored_orders(self) -> "Star":
+        """This star with its buying orders joined and written once, for jobs that write both facts."""
+        kept = Star(self.raw)
+        kept.__dict__.update(self.__dict__)
+        needed = ("order_id", "customer_key", "order_status", "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date")
+        kept.__dict__["buying_orders"] = stored_table(self.buying_orders.select(*needed), "buying-orders")
+        return kept
 
     def with_stored_facts(self, fact_sales: tuple[str, ...], fact_reviews: tuple[str, ...]) -> "Star":
         """This star with the named columns of both facts computed once, for reports of many parts."""

@@ -12,6 +12,7 @@ from bazaar.plans import publish
 from bazaar.plans.day_tables import read_days, refresh_days
 from bazaar.plans.star import Star
 from tests.compare import assert_same_rows
+from tests.counting import counted
 
 
 def test_refresh_writes_changed_days_only(spark, data_dir, scratch_dir, monkeypatch):
@@ -45,3 +46,12 @@ def test_refresh_writes_changed_days_only(spark, data_dir, scratch_dir, monkeypa
         with pytest.raises(KeyboardInterrupt):
             refresh_days(spark, {"sales": before}, root)
     assert_same_rows(read_days(spark, root, "sales", fact.columns).collect(), today.collect())
+
+
+def test_refresh_computes_a_fact_once(spark, data_dir, scratch_dir):
+    fact = Star.from_parquet(spark, f"{data_dir}/sf0.001").fact_sales.cache()
+    root = os.path.join(scratch_dir, f"days-{uuid.uuid4().hex}")
+    for today in (fact.where("date_key < '2018-05-01'"), fact):
+        rows, seen = counted(today)
+        refresh_days(spark, {"sales": rows}, root)
+        assert seen.value == today.count()
