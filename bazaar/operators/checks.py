@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.rounding import half_up_mean, half_up_ratio, round_money
-from bazaar.plans.dimensions import valid_orders
+from bazaar.plans.facts import valid_item_totals
 from bazaar.plans.rules import UNKNOWN_CATEGORY, is_realized
 from bazaar.plans.star_sql import money_out, ratio_sql, with_star
 
@@ -34,26 +34,24 @@ def check_excluded_orders(stg_orders: DataFrame) -> DataFrame:
     )
 
 
-def _valid_item_pairs(stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
-    items = stg_order_items.select("order_id", "price")
-    orders = valid_orders(stg_orders).select("order_id")
-    return items.join(orders, on="order_id", how="inner")
-
-
 def check_fanout(fact_sales: DataFrame, stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Sales fact rows against item rows of valid orders; equal when no join fanned out or lost rows."""
+    return _fanout(fact_sales, valid_item_totals(stg_order_items, stg_orders))
+
+
+def _fanout(fact_sales: DataFrame, item_totals: DataFrame) -> DataFrame:
     left = fact_sales.agg(F.count(F.lit(1)).cast("bigint").alias("fact_sales_rows"))
-    right = _valid_item_pairs(stg_order_items, stg_orders).agg(
-        F.count(F.lit(1)).cast("bigint").alias("expected_item_rows")
-    )
-    return left.crossJoin(right)
+    return left.crossJoin(item_totals.select(F.col("rows").alias("expected_item_rows")))
 
 
 def check_revenue_reconciliation(fact_sales: DataFrame, stg_order_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
     """Unrounded price total of the sales fact against staged items of valid orders."""
+    return _revenue_reconciliation(fact_sales, valid_item_totals(stg_order_items, stg_orders))
+
+
+def _revenue_reconciliation(fact_sales: DataFrame, item_totals: DataFrame) -> DataFrame:
     left = fact_sales.agg(F.sum("price").alias("a"))
-    right = _valid_item_pairs(stg_order_items, stg_orders).agg(F.sum("price").alias("b"))
-    return left.crossJoin(right).select(
+    return left.crossJoin(item_totals.select(F.col("price").alias("b"))).select(
         F.col("a").cast("double").alias("fact_revenue_all_valid"),
         F.col("b").cast("double").alias("raw_revenue_valid"),
     )
@@ -145,9 +143,9 @@ def run_check(name: str, star) -> DataFrame:
     if name == "check_excluded_orders":
         return check_excluded_orders(star.stg_orders)
     if name == "check_fanout":
-        return check_fanout(star.fact_sales, star.stg_order_items, star.stg_orders)
+        return _fanout(star.fact_sales, star.valid_item_totals)
     if name == "check_revenue_reconciliation":
-        return check_revenue_reconciliation(star.fact_sales, star.stg_order_items, star.stg_orders)
+        return _revenue_reconciliation(star.fact_sales, star.valid_item_totals)
     if name == "check_revenue_split":
         return check_revenue_split(star.fact_sales)
     if name == "check_category_coverage":
@@ -165,9 +163,10 @@ def reconciliation_report(star) -> DataFrame:
     """All eight checks as one long table of (check_name, metric, value) rows.
 
     Each check is one row; its columns are unpivoted and the eight results are
-    unioned, 20 rows in all. The facts that several checks read are built once.
+    unioned, 20 rows in all. What several checks read is built once.
     """
     star = star.with_stored_facts(("order_id", "customer_key", "order_status", "price"), ("review_score", "delivery_days"))
+    star = star.with_stored_totals()
     parts = []
     for name in CHECKS:
         df = run_check(name, star)

@@ -136,6 +136,7 @@ def build_star_schema(
     star = Star(raw)
     publish.write_version(star.stg_orders, target, "_stg_orders", version)
     star.__dict__["stg_orders"] = spark.read.parquet(publish.version_path(target, "_stg_orders", version))
+    star = star.with_stored_orders()
     for table in STAR_TABLES:
         write_table(star.relation(table), target, table, version, partition_facts_by_day)
     written = {

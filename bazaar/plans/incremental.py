@@ -30,6 +30,7 @@ from bazaar.operators.checks import reconciliation_report
 from bazaar.plans import dimensions, publish, staging
 from bazaar.plans.build import read_table, write_table
 from bazaar.plans.star import STAR_TABLES, Star, StoredStar
+from bazaar.session import stored_table
 from bazaar.sources.raw import RawTables
 
 # Raw tables whose new rows the merge accepts.
@@ -68,6 +69,10 @@ def affected_products(raw_all: RawTables, new: dict[str, DataFrame]) -> DataFram
     return reduce(lambda a, b: a.unionByName(b), ids).where(F.col("product_id").isNotNull()).distinct()
 
 
+def _calendar(dim_order: DataFrame) -> DataFrame:
+    return dimensions.calendar(dim_order.where(F.col("purchase_date").isNotNull()), "purchase_date")
+
+
 def merge_star(
     spark: SparkSession, current: dict[str, DataFrame], raw_all: RawTables, new: dict[str, DataFrame]
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
@@ -76,8 +81,9 @@ def merge_star(
     `current` holds the seven published star tables, `raw_all` the raw
     tables including the new rows, `new` the newly arrived rows by table.
     """
-    orders = affected_orders(raw_all, new)
-    header = raw_all.order_header.join(orders, on="order_id", how="left_semi")
+    # Every table is merged by these keys, so they are found once.
+    orders = stored_table(affected_orders(raw_all, new), "affected-orders")
+    header = stored_table(raw_all.order_header.join(orders, on="order_id", how="left_semi"), "affected-headers")
     buyer_ids = header.select("customer_id").distinct()
     touched = RawTables.from_frames(
         {
@@ -87,7 +93,7 @@ def merge_star(
             "order_customers": raw_all.order_customers.join(buyer_ids, on="customer_id", how="left_semi"),
         }
     )
-    part = Star(touched)
+    part = Star(touched).with_stored_orders()
 
     def replace(table: str, key: str, keys: DataFrame, fresh: DataFrame) -> DataFrame:
         kept = current[table].join(keys.withColumnRenamed(keys.columns[0], key), on=key, how="left_anti")
@@ -102,6 +108,7 @@ def merge_star(
     }
     products = affected_products(raw_all, new)
     if products is not None:
+        products = stored_table(products, "affected-products")
         their_products = raw_all.products.join(products, on="product_id", how="left_semi")
         merged["dim_product"] = replace(
             "dim_product",
@@ -111,6 +118,7 @@ def merge_star(
         )
     if "sellers" in new:
         seller_ids = new["sellers"].select("seller_id").where(F.col("seller_id").isNotNull()).distinct()
+        seller_ids = stored_table(seller_ids, "affected-sellers")
         their_sellers = raw_all.sellers.join(seller_ids, on="seller_id", how="left_semi")
         merged["dim_seller"] = replace(
             "dim_seller", "seller_id", seller_ids, dimensions.dim_seller(staging.stg_sellers(their_sellers))
@@ -120,11 +128,12 @@ def merge_star(
         if "order_customers" in new
         else current["dim_customer"].select("customer_unique_id").limit(0)
     )
+    people = stored_table(people, "affected-people")
     their_rows = raw_all.order_customers.join(people, on="customer_unique_id", how="left_semi")
     merged["dim_customer"] = replace(
         "dim_customer", "customer_unique_id", people, dimensions.dim_customer(Star(RawTables.from_frames({"order_customers": their_rows})).stg_customers)
     )
-    merged["dim_date"] = dimensions.calendar(merged["dim_order"].where(F.col("purchase_date").isNotNull()), "purchase_date")
+    merged["dim_date"] = _calendar(merged["dim_order"])
     keys = {"orders": orders, "people": people}
     if products is not None:
         keys["products"] = products
@@ -144,7 +153,10 @@ def merge_into_published(spark: SparkSession, raw_all: RawTables, new: dict[str,
     current = publish.read_published_together(spark, target, tuple(STAR_TABLES))
     merged, keys = merge_star(spark, current, raw_all, new)
     version = publish.new_version()
-    for t in STAR_TABLES:
+    # The calendar comes last: it follows the orders as written.
+    for t in sorted(STAR_TABLES, key=lambda t: t == "dim_date"):
+        if t == "dim_date":
+            merged[t] = _calendar(read_table(spark, target, "dim_order", version, merged["dim_order"].columns))
         write_table(merged[t], target, t, version, publish.is_partitioned(spark, target, t))
     written = StoredStar(raw_all, {t: read_table(spark, target, t, version, merged[t].columns) for t in STAR_TABLES})
     publish.write_version(reconciliation_report(written), target, "reconciliation_report", version)
