@@ -35,13 +35,10 @@ def unpack(buffer) -> tuple[dict[str, np.ndarray], dict[str, int]]:
     return {n: np.frombuffer(buffer, kind, length, start + at) for n, (kind, length, at) in head["arrays"].items()}, head["facts"]
 
 
-def _select_table() -> np.ndarray:
-    """For each byte and k, the place of its k-th set bit."""
-    table = np.zeros((256, 8), np.uint8)
-    for byte in range(256):
-        places = [i for i in range(8) if byte >> i & 1]
-        table[byte, : len(places)] = places
-    return table
+def _places(bits: np.ndarray, kind: type) -> np.ndarray:
+    """For each set bit the number of clear ones before it."""
+    found = np.flatnonzero(bits).astype(kind)
+    return found - np.arange(len(found), dtype=kind)
 
 
 def encode(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
@@ -68,38 +65,36 @@ class Sequence:
     def __init__(self, arrays: dict[str, np.ndarray], name: str):
         self.high, self.low = arrays[f"{name}.high"], arrays[f"{name}.low"]
         self.n, self.bits = (int(x) for x in arrays[f"{name}.shape"])
-        ones = np.bitwise_count(self.high).astype(np.int64)
-        self.ones = np.concatenate([[0], np.cumsum(ones)])
-        self.zeros = np.arange(len(self.ones)) * 8 - self.ones
-        # The byte of each set and each clear bit, so that no search is needed.
-        at = np.arange(len(self.high), dtype=np.int32)
-        self.one_byte, self.zero_byte = np.repeat(at, ones), np.repeat(at, 8 - ones)
-        self.select = _select_table()
+        # Each value's upper bits, and how many values come before each clear bit, so that no search is needed.
+        bits = np.unpackbits(self.high, bitorder="little").view(bool)
+        kind = np.int32 if len(bits) < 1 << 31 else np.int64
+        self.upper = _places(bits, kind)
+        self.before = _places(~bits, kind)
+        # Eight bytes from every byte on.
+        self.eight = np.ndarray(len(self.low) - 7, "<u8", self.low, strides=(1,))
 
     def _lows(self, i: np.ndarray) -> np.ndarray:
         at = i * self.bits
-        out = np.zeros(len(i), np.uint64)
         if not self.bits:
-            return out
+            return np.zeros(len(i), np.uint64)
         byte, shift = at >> 3, (at & 7).astype(np.uint64)
-        for k in range((self.bits + 14) // 8):
-            part = self.low[byte + k].astype(np.uint64)
-            out |= (part << np.uint64(8 * k)) >> shift if k < 8 else part << (np.uint64(64) - shift)
+        out = self.eight[byte] >> shift
+        if self.bits > 57:
+            ninth = self.low[byte + 8].astype(np.uint64)
+            out |= np.where(shift > 0, ninth << (np.uint64(64) - np.maximum(shift, np.uint64(1))), np.uint64(0))
         return out & np.uint64((1 << self.bits) - 1)
 
     def __getitem__(self, i: np.ndarray) -> np.ndarray:
         """The values at the places i."""
-        byte = self.one_byte[i]
-        place = byte.astype(np.int64) * 8 + self.select[self.high[byte], i - self.ones[byte]]
-        return ((place - i).astype(np.uint64) << np.uint64(self.bits)) | self._lows(i)
+        return (self.upper[i].astype(np.uint64) << np.uint64(self.bits)) | self._lows(i)
 
     def _before(self, upper: np.ndarray) -> np.ndarray:
         """How many values have smaller upper bits than `upper`."""
-        last = int(self.zeros[-1])
-        k = np.clip(upper - 1, 0, max(last - 1, 0))  # the zero that ends the bucket before
-        byte = self.zero_byte[k] if last else np.zeros(len(k), np.int64)
-        place = byte.astype(np.int64) * 8 + self.select[~self.high[byte], k - self.zeros[byte]]
-        return np.where(upper <= 0, 0, np.where(upper > last, self.n, np.minimum(place - k, self.n)))
+        last = len(self.before)
+        if not last:
+            return np.where(upper <= 0, 0, self.n)
+        k = np.clip(upper - 1, 0, last - 1)  # the clear bit that ends the bucket before
+        return np.where(upper <= 0, 0, np.where(upper > last, self.n, self.before[k]))
 
     def successor(self, x: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The first place in [start, end) whose value is at least x, else end.

@@ -25,15 +25,12 @@ SPREAD_PART = 16
 SLICE_BYTES = 8 << 20
 
 
-def _number(word: bytes) -> int:
-    """A word's 48-bit hash, which stands for it. Among 10^9 words, 4 in a million new ones look known."""
-    return xxhash.xxh64_intdigest(word) >> 16
-
-
+# The upper 48 bits of its hash stand for a word. Among 10^9 words, 4 in a million new ones look known.
+UNUSED_BITS = np.uint64(16)
 # Ends every text; no word holds a line break.
-END = np.uint64(_number(b"\n"))
+END = np.uint64(xxhash.xxh64_intdigest(b"\n")) >> UNUSED_BITS
 # Stands before the END that goes before a text's first word; no word is two line breaks.
-NOTHING = np.uint64(_number(b"\n\n"))
+NOTHING = np.uint64(xxhash.xxh64_intdigest(b"\n\n")) >> UNUSED_BITS
 NONE = -1
 
 
@@ -73,7 +70,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     if b"" in names:
         full = word != names.index(b"")
         word, text = word[full], text[full]
-    hashes = np.fromiter((_number(w) for w in names), np.uint64, len(names))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, names), np.uint64, len(names)) >> UNUSED_BITS
     ends = np.cumsum(np.bincount(text, minlength=len(texts)) + 1) - 1
     all_words, all_texts = np.full(len(word) + len(texts), len(names), np.int64), np.zeros(len(word) + len(texts), np.int64)
     at = np.arange(len(word)) + text
@@ -122,8 +119,10 @@ def _shard_of(word: np.ndarray, spread: np.ndarray, one: np.ndarray, shards: int
 
 def _squeeze(a: np.ndarray) -> bytes:
     """An array as compressed bytes, the first byte of every number first, which compress better together."""
-    planes = np.ascontiguousarray(a).view(np.uint8).reshape(-1, a.itemsize).T
-    return a.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+    planes = np.empty((a.itemsize, len(a)), np.uint8)
+    for i, plane in enumerate(planes):
+        plane[:] = (a >> a.dtype.type(8 * i)).astype(np.uint8)
+    return a.nbytes.to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
 def _restore(value: pa.Scalar, kind: type) -> np.ndarray:
@@ -194,7 +193,8 @@ def _trigrams(texts: pa.Array, spread: Spread, shards: int) -> Trigrams:
     word, one, two = (place[x] for x in (t.word, *_history(t)))
     shard = _shard_of(hashes[word], (_find(spread.words, hashes) >= 0)[word], hashes[one], shards)
     order = _order(word, one, two, len(hashes))
-    order = order[np.argsort(shard[order], kind="stable")]
+    # Numpy sorts short integers by their digits, in one pass or two.
+    order = order[np.argsort(shard[order].astype(np.min_scalar_type(shards)), kind="stable")]
     shard, word, one, two = (x[order] for x in (shard, word, one, two))
     starts = _runs(word, one, two)
     return Trigrams(t, hashes, *(x[starts] for x in (shard, word, one, two)), np.diff(np.append(starts, len(word))), order)
@@ -207,9 +207,13 @@ def _sent(rows: pa.Table, spread: Spread, shards: int) -> pa.Table:
     run = np.add.reduceat(training, np.cumsum(g.run) - g.run)
     bounds = np.append(_runs(g.shard), len(g.shard))
     packed = {c: [] for c in TRIGRAMS}
+    place = np.empty(len(g.hashes), np.int32)
     for lo, hi in zip(bounds[:-1], bounds[1:]):
-        names, places = np.unique(np.concatenate([g.word[lo:hi], g.one[lo:hi], g.two[lo:hi]]), return_inverse=True)
-        for c, x in zip(TRIGRAMS, [*np.split(places.astype(np.int32), 3), run[lo:hi].astype(np.int32), np.diff(g.hashes[names], prepend=np.uint64(0))]):
+        used = [x[lo:hi] for x in (g.word, g.one, g.two)]
+        names = np.sort(np.concatenate(used))
+        names = names[_runs(names)]
+        place[names] = np.arange(len(names))
+        for c, x in zip(TRIGRAMS, [*(place[x] for x in used), run[lo:hi].astype(np.int32), np.diff(g.hashes[names], prepend=np.uint64(0))]):
             packed[c].append(_squeeze(x))
     slices_ = pa.array(np.full(len(bounds) - 1, rows.column("slice")[0].as_py()), pa.int64())
     return pa.table({"slice": slices_, "shard": pa.array(g.shard[bounds[:-1]], pa.int32())} | {c: pa.array(x, pa.binary()) for c, x in packed.items()})
@@ -236,14 +240,20 @@ def _level(parent: np.ndarray, child: np.ndarray, parents: int, name: str) -> di
 
 def _build(read: list[dict[str, np.ndarray]]) -> bytes:
     """One shard's trie of training counts: words, then the words before them, then those before these."""
-    learned = []
+    learned, names = [], []
     for r in read:
         seen = r["run"] > 0
-        learned.append([r["hashes"][r[c][seen]] for c in ("word", "one", "two")] + [r["run"][seen].astype(np.int64)])
-    names = [np.concatenate([part[i] for part in learned]) for i in range(3)]
+        learned.append([r[c][seen] for c in ("word", "one", "two")] + [r["run"][seen].astype(np.int64)])
+        used = np.zeros(len(r["hashes"]), bool)
+        for x in learned[-1][:3]:
+            used[x] = True
+        names.append(r["hashes"][used])
+    words = np.sort(np.concatenate(names))
+    words = words[_runs(words)]
+    # A slice lists each word once, so few are searched for.
+    places = [np.searchsorted(words, r["hashes"]) for r in read]
+    word, one, two = (np.concatenate([at[part[i]] for at, part in zip(places, learned)]) for i in range(3))
     run = np.concatenate([part[3] for part in learned])
-    words = np.unique(np.concatenate([np.unique(x) for x in names]))
-    word, one, two = (np.searchsorted(words, x) for x in names)
     order = _order(word, one, two, len(words))
     word, one, two, run = word[order], one[order], two[order], run[order]
 
@@ -364,7 +374,10 @@ def score_texts(
             if model:
                 place = model.find(r["hashes"])
                 own = model.counts("word", place)
-                node = model.child("one", place[r["word"]], place[r["one"]])
+                # Trigrams with the same last two words stand together and share a node.
+                pairs = _runs(r["word"], r["one"])
+                node = model.child("one", place[r["word"][pairs]], place[r["one"][pairs]])
+                node = np.repeat(node, np.diff(pairs, append=len(r["word"])))
                 pair, triple = model.counts("one", node), model.counts("two", model.child("two", node, place[r["two"]]))
             at = _find(spread.words, r["hashes"])
             own[at >= 0] = spread.counts[at[at >= 0]]  # their other tokens are in other shards
