@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.text import broadcast_if_small, row_key, stored, words
+from bazaar.llm.text import broadcast_if_small, row_key, stored_alone, words
 
 # Words are counted in 2**16 hash buckets; the counts order words by rarity.
 BUCKET_BITS = 16
 # A word's key is its rarity level in the upper 8 bits and its hash in the others.
 HASH_BITS = 56
 # Longer sets get a second parity: the bits of one fill up.
-LONG_SET = 64
+LONG_SET = 24
+# Groups are joined in so many parts, one after another: all at once take several times the disk.
+WORD_PARTS = 4
 # Lets Parquet keep word hashes as numbers in a dictionary, a third of their size.
 WORD_DICTIONARY = {"parquet.dictionary.page.size": 16 << 20}
 
@@ -94,29 +97,26 @@ def distinct_sets(lines: DataFrame, rarity: list[int], similarity: float) -> Dat
 
 
 def _can_match(a: str, b: str, similarity: float) -> Column:
-    """Whether two sets that share a rare word may be similar, by sizes, places of the word and parities.
+    """Whether two sets may be similar whose first common word, in order of rarity, is this one.
 
     a and b are structs of number, size, parity, half and at, the place of the
-    word among the rarest. Only pairs that are not similar are refused, or
-    those that share a rarer word too. The smaller set needs fewer of its words
-    for this: its partner is no smaller, so more words must be shared.
+    word among the rarest. Sets that share a rarer word too may be refused
+    here: that word brings them together as well.
     """
     a_size, b_size, a_at, b_at = (F.col(f"{side}.{c}") for c in ("size", "at") for side in (a, b))
-    small, large = F.least(a_size, b_size), F.greatest(a_size, b_size)
     needed = _needed(a_size, b_size, similarity)
-    # Words shared so far, this one included, and those that can still follow.
-    reach = F.least(a_at, b_at) + F.least(a_size - a_at, b_size - b_at)
-    early = F.when(a_size <= b_size, a_at).otherwise(b_at) <= small - _needed(small, small, similarity)
     whole, half = (F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")) for c in ("parity", "half"))
-    apart = F.when(small > LONG_SET, F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))).otherwise(F.bit_count(whole))
-    return (small >= F.ceil(large * similarity - 1e-9)) & early & (reach >= needed) & (apart <= a_size + b_size - 2 * needed)
+    # Only if both sets are long do both have the second parity.
+    apart = F.when(F.least(a_size, b_size) > LONG_SET, F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half))).otherwise(F.bit_count(whole))
+    # All common words follow from this one on.
+    return (F.least(a_size - a_at, b_size - b_at) >= needed) & (apart <= a_size + b_size - 2 * needed)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
     """Of the pairs (number, match) of sets, each number's first match that is similar by all words."""
-    paired = stored(pairs.select(F.explode(F.array("number", "match")).alias("number")).distinct().join(sets.select("number", "set"), "number"), "paired-lines")
+    paired = stored_alone(pairs.select(F.explode(F.array("number", "match")).alias("number")).distinct().join(sets.select("number", "set"), "number"), "paired-lines")
     few = broadcast_if_small(paired, paired.count())
-    words_of = stored(lines.select("set", "tokens").join(few, "set").dropDuplicates(["set"]).select("number", "tokens"), "paired-words", WORD_DICTIONARY)
+    words_of = stored_alone(lines.select("set", "tokens").join(few, "set").dropDuplicates(["set"]).select("number", "tokens"), "paired-words", WORD_DICTIONARY)
     other = words_of.select(F.col("number").alias("match"), F.col("tokens").alias("other"))
     both = pairs.join(words_of, "number").join(other, "match")
     similar = F.size(F.array_intersect("tokens", "other")) >= _needed(F.size("tokens"), F.size("other"), similarity)
@@ -130,28 +130,32 @@ def earlier_similar_sets(sets: DataFrame, lines: DataFrame, similarity: float, e
     the earliest set of its groups alone, so a large group of similar lines
     costs one comparison a line. Only sets that remain without a match are
     then compared with all earlier sets of their groups. With `earliest`, match
-    is the earliest similar set, for which matched sets look on in the groups
-    that began before their match; otherwise it is any earlier one.
+    is the earliest similar set, for which matched sets look on among the sets
+    before their match; otherwise it is any earlier one.
     """
-    own = F.struct("number", "size", "parity", "half", "at").alias("own")
-    rare = sets.select("number", "size", "parity", "half", F.posexplode("first").alias("at", "word")).select("word", own)
-    heads = rare.groupBy("word").agg(F.min("own").alias("head"), F.count("*").alias("n")).filter("n > 1").select("word", "head")
-    groups = stored(rare.join(heads, "word"), "rare-word-groups")
-
-    begun = groups.filter(F.col("own.number") > F.col("head.number"))
-    tried = begun.filter(_can_match("own", "head", similarity)).groupBy("own.number").agg(F.min("head.number").alias("match"))
-    tried = stored(tried, "first-candidates")
-    quick = stored(_verified(tried, sets, lines, similarity), "first-matches")
-
-    members = begun.select("word", "own", F.col("head.number").alias("begin"), F.col("own.number").alias("number"))
-    if earliest:
-        open_ = members.join(quick, "number", "left").filter("match is null or begin < match")
-    else:
-        open_ = members.join(quick, "number", "left_anti").withColumn("match", F.lit(None).cast("long"))
-    partners = groups.select("word", F.col("own").alias("partner"))
-    before = F.col("partner.number") < F.coalesce("match", "number")
-    pairs = open_.join(partners, "word").filter(before & _can_match("own", "partner", similarity))
-    pairs = stored(pairs.select("number", F.col("partner.number").alias("match")).distinct(), "line-pairs")
+    def by_word(numbered: DataFrame, *more: str) -> DataFrame:
+        """A row for each rare word of a set: word and own, a struct of what is compared and the columns `more`."""
+        each = numbered.select("number", "size", "parity", "half", *more, F.posexplode("first").alias("at", "word"))
+        return each.select("word", F.struct("number", "size", "parity", "half", "at", *more).alias("own"))
+
+    group = Window.partitionBy("word").orderBy("own.number").rowsBetween(Window.unboundedPreceding, 0)
+    begun = by_word(sets).withColumn("head", F.first("own").over(group))
+    tried = begun.filter((F.col("head.number") < F.col("own.number")) & _can_match("own", "head", similarity))
+    tried = stored_alone(tried.groupBy("own.number").agg(F.min("head.number").alias("match")), "first-candidates")
+    quick = stored_alone(_verified(tried, sets, lines, similarity), "first-matches")
+
+    # Partners of a set are sought among the numbers below `before`.
+    before = F.coalesce("match", "number") if earliest else F.when(F.col("match").isNull(), F.col("number")).otherwise(-1)
+    open_ = sets.join(broadcast_if_small(quick, quick.count()), "number", "left").withColumn("before", before).filter("before > 0")
+
+    def pairs_in(part: int) -> DataFrame:
+        """Candidate pairs that share a word of one part of the vocabulary."""
+        own, partners = (side.filter(F.pmod("word", F.lit(WORD_PARTS)) == part) for side in (by_word(open_, "before"), by_word(sets)))
+        both = own.join(partners.withColumnRenamed("own", "partner"), "word")
+        found = both.filter((F.col("partner.number") < F.col("own.before")) & _can_match("own", "partner", similarity))
+        return stored_alone(found.select("own.number", F.col("partner.number").alias("match")).distinct(), "line-pairs")
+
+    pairs = reduce(DataFrame.union, map(pairs_in, range(WORD_PARTS)))
     rest = _verified(pairs, sets, lines, similarity)
     return quick.union(rest).groupBy("number").agg(F.min("match").alias("match"))
 
@@ -168,9 +172,9 @@ def repeated_lines(
     those with fewer than least_words distinct words. Rows equal in id and text count as one document.
     earlier is the earliest match, or any earlier one if `earliest` is false, which takes less work.
     """
-    lines = stored(line_sets(docs, least_words, id_col, text_col), "line-words", WORD_DICTIONARY)
-    sets = stored(distinct_sets(lines, word_rarity(lines), similarity), "distinct-lines")
-    matched = stored(earlier_similar_sets(sets, lines, similarity, earliest), "line-matches")
+    lines = stored_alone(line_sets(docs, least_words, id_col, text_col), "line-words", WORD_DICTIONARY)
+    sets = stored_alone(distinct_sets(lines, word_rarity(lines), similarity), "distinct-lines")
+    matched = stored_alone(earlier_similar_sets(sets, lines, similarity, earliest), "line-matches")
     matches = matched.join(sets.select(F.col("number").alias("match"), F.col("place").alias("similar")), "match").select("number", "similar")
     known = sets.select("set", "number", "n", F.col("place").alias("first_place")).join(matches, "number", "left").filter("n > 1 or similar is not null")
     return (
@@ -189,7 +193,7 @@ def without_repeated_lines(
     An input column named removed_lines is replaced.
     """
     found = repeated_lines(docs, similarity=similarity, least_words=least_words, earliest=False, id_col=id_col, text_col=text_col)
-    gone = stored(found.groupBy("place.k1", "place.k2").agg(F.sort_array(F.collect_set("place.line")).alias("removed")), "removed-lines")
+    gone = stored_alone(found.groupBy("place.k1", "place.k2").agg(F.sort_array(F.collect_set("place.line")).alias("removed")), "removed-lines")
     numbers = gone.agg(F.coalesce(F.sum(F.size("removed")), F.lit(0)).alias("n")).first()["n"]
     k1, k2 = row_key(F.col(id_col), F.col(text_col))
     keyed = docs.select(F.struct("*").alias("document"), k1.alias("k1"), k2.alias("k2"))

@@ -44,6 +44,21 @@ def stored(df: DataFrame, label: str, options: dict | None = None) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(df: DataFrame, label: str, options: dict | None = None) -> DataFrame:
+    """Like `stored`, but the shuffle files of the query go as soon as the table is written.
+
+    Otherwise they stay until the application collects its garbage, and a
+    job of many steps fills the disks with them.
+    """
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        return stored(df, label, options)
+    finally:
+        conf.set(setting, before)
+
+
 class RewrittenTable:
     """A table in the shared folder that each step of a loop writes anew from the one before.
 

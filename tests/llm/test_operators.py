@@ -17,7 +17,7 @@ from bazaar.llm.decontamination import contamination, uncontaminated
 from bazaar.llm.html_text import extract_main_text, main_text
 from bazaar.llm.language import identify_language, language_profiles
 from bazaar.llm.licenses import NOTICES, notice_sequence, scan_licenses
-from bazaar.llm.line_dedup import repeated_lines, without_repeated_lines
+from bazaar.llm.line_dedup import _can_match, distinct_sets, line_sets, repeated_lines, without_repeated_lines
 from bazaar.llm.mixing import mix_sources, mixed_documents
 from bazaar.llm.ngram_lm import score_texts
 from bazaar.llm.quality import certified_cutoffs, good_documents, judge_quality, log_binomial_tail
@@ -355,6 +355,32 @@ def test_long_lines_near_the_threshold_match_their_earliest_partner(spark):
     assert any(e >= 3 for e in expected.values()) and len(expected) < len(lines) - 3
 
 
+def test_line_deduplication_removes_its_shuffle_files(spark, docs):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ")
+        return set(re.findall(r"/shuffle_(\d+)_", files))
+
+    docs.count()
+    before = shuffles()
+    found = repeated_lines(docs)
+    # Only the count of words and three counts of rows, all of them small, may leave theirs.
+    assert len(shuffles() - before) <= 4
+    assert found.count() > 0
+
+
+def test_variants_of_a_line_make_few_candidates(spark):
+    # Made-up lines of 40 words that share 32, so that no two are similar.
+    common = " ".join(f"w{i}" for i in range(32))
+    texts = [f"{common} " + " ".join(f"x{n}y{i}" for i in range(8)) for n in range(150)]
+    lines = line_sets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 1).cache()
+    sets = distinct_sets(lines, [0] * (1 << 16), 0.8).cache()
+    words = sets.select(F.posexplode("first").alias("at", "word"), "number", "size", "parity", "half")
+    a, b = (words.select("word", F.struct("number", "size", "parity", "half", "at").alias(side)) for side in "ab")
+    met = a.join(b, "word").filter("a.number < b.number")
+    assert met.count() > 5000
+    assert met.filter(_can_match("a", "b", 0.8)).count() < 500
+
+
 def test_scores_match_a_plain_trigram_model(docs, rows, empty):
     training = F.col("doc_id") % 3 != 0
     prior = 20.0
